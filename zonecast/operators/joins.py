@@ -1,0 +1,31 @@
+"""Joins of fact rows with small tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup may have to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def fits_broadcast(small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``small`` has at most ``row_limit`` rows (counts at most limit + 1)."""
+    return small.limit(row_limit + 1).count() <= row_limit
+
+
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    on,
+    how: str = "left",
+    row_limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``facts`` with a lookup, broadcasting the lookup when its size allows.
+
+    The lookup's row count is checked first; above ``row_limit`` the join is
+    left to the planner (a shuffled sort-merge join, or AQE's own runtime
+    choice), so a lookup that grows never breaks the job.
+    """
+    side = F.broadcast(lookup) if fits_broadcast(lookup, row_limit) else lookup
+    return facts.join(side, on=on, how=how)
