@@ -9,6 +9,7 @@ from zonecast import schemas
 from zonecast.operators import baseline as base
 from zonecast.operators import evaluate, splits
 from zonecast.plans import ingest
+from zonecast.plans.sql_parts import BASELINE_CTES, MONTH, hour_errors, hourly, zone_errors
 from zonecast.plans.workspace import BASELINE_PREDICTIONS, DEFAULT_MONTH, HOURLY, Workspace
 from zonecast.sources.error_tables import write_error_csv
 from zonecast.sources.store import write_text
@@ -146,3 +147,45 @@ def baseline_errors_by_hour(spark: SparkSession, source: str, month: str = DEFAU
     """Baseline errors per weekday and hour over month ``month``'s test rows."""
     preds = stored_baseline(Workspace(spark, source), month).where(F.col("pred").isNotNull())
     return evaluate.errors_by_hour(preds, keys=())
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+_BASE = f"WITH {hourly(MONTH)}, {BASELINE_CTES}"
+_PREDICTED = "predicted AS (SELECT * FROM scored WHERE pred IS NOT NULL)"
+
+FRACTION_SPLIT_SQL = f"{_BASE} SELECT zone_id, datetime_hour, pickups, side FROM split"
+
+SEASONAL_MEANS_SQL = f"{_BASE} SELECT zone_id, hour_of_week, seasonal_pred AS pred FROM seasonal"
+
+ZONE_MEANS_SQL = f"{_BASE} SELECT zone_id, zone_mean FROM zone_mean"
+
+BASELINE_FORECAST_JOB_SQL = f"{_BASE} SELECT zone_id, datetime_hour, pickups, pred FROM scored"
+
+_METRICS = """count(*)::BIGINT AS test_rows, count(pred)::BIGINT AS predicted_rows,
+       count(*) FILTER (WHERE is_fallback)::BIGINT AS fallback_rows,
+       avg(abs(pickups - pred)) AS mae, sqrt(avg((pickups - pred) * (pickups - pred))) AS rmse"""
+
+BASELINE_OVERALL_METRICS_SQL = f"{_BASE} SELECT '{MONTH}' AS month, {_METRICS} FROM scored"
+
+ALL_MONTHS_BASELINE_METRICS_SQL = (
+    f"WITH {hourly(None)}, {BASELINE_CTES} SELECT month, {_METRICS} FROM scored GROUP BY month"
+)
+
+BASELINE_ZONE_MAE_SQL = f"{_BASE} SELECT zone_id, avg(abs(pickups - pred)) AS mae FROM scored GROUP BY zone_id"
+
+TOP_BASELINE_ZONES_SQL = f"""{_BASE}, zone_mae AS (
+  SELECT zone_id, avg(abs(pickups - pred)) AS mae FROM scored GROUP BY zone_id)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY mae DESC NULLS LAST, zone_id)::INT AS rank, zone_id, mae FROM zone_mae)
+WHERE rank <= 10"""
+
+BASELINE_ERRORS_BY_ZONE_SQL = f"""{_BASE}, {_PREDICTED}, {zone_errors('predicted')}
+SELECT '{MONTH}' AS month, * FROM by_zone"""
+
+BASELINE_WORST_ZONES_REPORT_SQL = f"""{_BASE}, {_PREDICTED}, {zone_errors('predicted')}
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY mae DESC, zone_id)::INT AS rank, * FROM by_zone)
+WHERE rank <= 15"""
+
+BASELINE_ERRORS_BY_HOUR_SQL = f"{_BASE}, {_PREDICTED}, {hour_errors('predicted')} SELECT * FROM by_hour"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from zonecast import schemas
 from zonecast.operators import explore
 from zonecast.plans import baseline, ingest
+from zonecast.plans.sql_parts import BASELINE_CTES, MONTH, hourly
 from zonecast.plans.workspace import BASELINE_PREDICTIONS, DEFAULT_MONTH, HOURLY, Workspace
 
 DEFAULT_ZONE = 161
@@ -60,3 +61,29 @@ def available_months(spark: SparkSession, source: str) -> DataFrame:
     scored = baseline.scored_rows(hourly, keys=("month",))
     ws.store.write_months(scored.select("month", "zone_id", "datetime_hour", "pickups", "pred"), BASELINE_PREDICTIONS)
     return explore.available_months(ws.store.read(BASELINE_PREDICTIONS, schemas.BASELINE_PREDICTIONS))
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+_SERIES = f"WITH {hourly(MONTH)}, {BASELINE_CTES}"
+
+LOAD_SERIES_TABLE_SQL = f"{_SERIES} SELECT zone_id, datetime_hour, pickups, pred FROM scored"
+
+ZONE_SERIES_SQL = f"{_SERIES} SELECT zone_id, datetime_hour, pickups, pred FROM scored WHERE zone_id = {DEFAULT_ZONE}"
+
+ZONE_KPIS_SQL = f"""{_SERIES}
+SELECT '{MONTH}' AS month, {DEFAULT_ZONE}::INT AS zone_id,
+       avg(abs(pickups - pred)) AS overall_mae, sqrt(avg((pickups - pred) * (pickups - pred))) AS overall_rmse,
+       avg(abs(pickups - pred)) FILTER (WHERE zone_id = {DEFAULT_ZONE}) AS zone_mae,
+       sqrt(avg((pickups - pred) * (pickups - pred)) FILTER (WHERE zone_id = {DEFAULT_ZONE})) AS zone_rmse
+FROM scored WHERE pred IS NOT NULL"""
+
+ACTUAL_VS_PREDICTED_SQL = f"""{_SERIES}
+SELECT zone_id, datetime_hour, 'pickups' AS series, pickups::DOUBLE AS value FROM scored WHERE zone_id = {DEFAULT_ZONE}
+UNION ALL
+SELECT zone_id, datetime_hour, 'pred' AS series, pred AS value FROM scored WHERE zone_id = {DEFAULT_ZONE}"""
+
+AVAILABLE_MONTHS_SQL = f"""WITH {hourly(None)}, {BASELINE_CTES}
+SELECT DISTINCT month FROM scored
+UNION ALL
+SELECT '2024-01' AS month WHERE NOT EXISTS (SELECT 1 FROM scored)"""

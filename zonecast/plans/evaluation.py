@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from zonecast import schemas
 from zonecast.operators import evaluate, explore
+from zonecast.plans import sql_parts as sql
 from zonecast.plans.workspace import Workspace
 from zonecast.sources.error_tables import CSV_OPTIONS, read_error_csv, write_error_csv
 from zonecast.sources.inputs import read_external_predictions
@@ -203,3 +204,78 @@ def zone_catalog(spark: SparkSession, source: str, run_id: int | None = None) ->
 def zone_labels(spark: SparkSession, source: str, run_id: int | None = None) -> DataFrame:
     """Display label per zone of one forecast run's picker."""
     return explore.zone_labels(zone_catalog(spark, source, run_id))
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+_EVAL = f"WITH {sql.ZONES}, {sql.NORMALIZED_CTE}"
+
+NORMALIZE_PREDICTIONS_SQL = f"{_EVAL} SELECT * FROM norm"
+
+ROW_ERRORS_SQL = f"""{_EVAL}
+SELECT *, abs(pickups - pred) AS abs_err, (pickups - pred) * (pickups - pred) AS sq_err FROM norm"""
+
+OVERALL_METRICS_SQL = f"""{_EVAL}
+SELECT run_id, count(*)::BIGINT AS n, avg(abs(pickups - pred)) AS mae,
+       sqrt(avg((pickups - pred) * (pickups - pred))) AS rmse
+FROM norm GROUP BY run_id"""
+
+ERRORS_BY_HOUR_SQL = f"{_EVAL}, {sql.hour_errors('norm', 'run_id')} SELECT * FROM by_hour"
+
+FORECAST_EVALUATION_JOB_SQL = f"{_EVAL}, {sql.zone_errors('norm', 'run_id')} SELECT * FROM by_zone"
+
+ERROR_CSV_ROUNDTRIP_SQL = FORECAST_EVALUATION_JOB_SQL
+
+_TOP_ZONES = f"""{_EVAL}, {sql.zone_errors('norm', 'run_id')},
+top AS (
+  SELECT * FROM (
+    SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY mae DESC, zone_id)::INT AS rank,
+           zone_id, n, mae, rmse, avg_pickups, p95_pickups, borough, zone_name, service_zone, mae_perc_of_avg
+    FROM by_zone)
+  WHERE rank <= 15)"""
+
+TOP_ZONES_BY_MAE_SQL = f"{_TOP_ZONES} SELECT * FROM top"
+
+TOP_ZONES_BY_RELATIVE_ERROR_SQL = f"""{_EVAL}, {sql.zone_errors('norm', 'run_id')}
+SELECT * FROM (
+  SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY mae_perc_of_avg DESC, zone_id)::INT AS rank,
+         zone_id, borough, zone_name, n, mae, avg_pickups, mae_perc_of_avg
+  FROM by_zone WHERE mae_perc_of_avg IS NOT NULL AND mae_perc_of_avg::VARCHAR <> 'nan' AND NOT isinf(mae_perc_of_avg))
+WHERE rank <= 10"""
+
+WORST_HOURS_SQL = f"""{_EVAL}, {sql.hour_errors('norm', 'run_id')}
+SELECT * FROM (
+  SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY mae DESC, day_of_week, hour)::INT AS rank,
+         day_of_week, hour, n, mae, rmse
+  FROM by_hour)
+WHERE rank <= 15"""
+
+REPORT_COLUMNS_SQL = f"""{_TOP_ZONES}
+SELECT run_id, rank, zone_id, borough, zone_name, n, printf('%.3f', mae) AS mae, printf('%.3f', rmse) AS rmse,
+       printf('%.2f', avg_pickups) AS avg_pickups, printf('%.2f', p95_pickups) AS p95_pickups
+FROM top"""
+
+PREDICTIONS_WITH_ZONES_SQL = f"""WITH {sql.ZONES}
+SELECT f.run_id, f.PULocationID::INT AS zone_id, {sql.parse_text('f.datetime_hour')} AS datetime_hour,
+       f.y_true::BIGINT AS pickups, f.y_pred::DOUBLE AS pred, f.zone_name, z.borough, z.service_zone
+FROM external_forecasts f LEFT JOIN zones z ON z.zone_id = f.PULocationID
+WHERE f.PULocationID IS NOT NULL AND f.y_true IS NOT NULL AND f.y_pred IS NOT NULL AND f.y_pred::VARCHAR <> 'nan'"""
+
+_CATALOG = f"""WITH {sql.ZONES},
+labelled AS (
+  SELECT f.run_id, f.PULocationID::INT AS zone_id, z.borough, f.zone_name
+  FROM external_forecasts f LEFT JOIN zones z ON z.zone_id = f.PULocationID
+  WHERE f.PULocationID IS NOT NULL AND f.y_true IS NOT NULL AND f.y_pred IS NOT NULL AND f.y_pred::VARCHAR <> 'nan'),
+chosen AS (SELECT DISTINCT zone_id, borough, zone_name FROM labelled
+           WHERE run_id = (SELECT min(run_id) FROM labelled)),
+catalog AS (
+  SELECT row_number() OVER (ORDER BY borough ASC NULLS LAST, zone_name ASC NULLS LAST, zone_id)::INT AS position,
+         zone_id, borough, zone_name
+  FROM chosen)"""
+
+ZONE_CATALOG_SQL = f"{_CATALOG} SELECT * FROM catalog"
+
+ZONE_LABELS_SQL = f"""{_CATALOG}
+SELECT zone_id, arg_max(zone_id::VARCHAR || ' — ' || coalesce(borough, 'nan') || ' — ' || coalesce(zone_name, 'nan'),
+                        position) AS label
+FROM catalog GROUP BY zone_id"""

@@ -9,6 +9,7 @@ from zonecast import schemas
 from zonecast.operators import features as feats
 from zonecast.operators import splits
 from zonecast.plans import ingest
+from zonecast.plans.sql_parts import FEATURE_COLUMNS, FEATURE_CTES, HOLDOUT_CTE, MONTH, hourly
 from zonecast.plans.workspace import DEFAULT_MONTH, FEATURE_RETENTION, FEATURES, HOURLY, Workspace
 from zonecast.sources.store import write_text
 
@@ -86,3 +87,25 @@ def split_summary(spark: SparkSession, source: str, month: str = DEFAULT_MONTH)
     labelled = last_days_split(spark, source, month)
     summary = splits.split_summary(labelled)
     return summary.select(F.lit(month).alias("month"), *summary.columns)
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+FEATURE_TABLE_JOB_SQL = f"WITH {hourly(MONTH)}, {FEATURE_CTES} SELECT {FEATURE_COLUMNS} FROM features"
+
+ALL_MONTHS_FEATURES_SQL = f"WITH {hourly(None)}, {FEATURE_CTES} SELECT {FEATURE_COLUMNS} FROM features"
+
+FEATURE_RETENTION_SQL = f"""WITH {hourly(MONTH)}, {FEATURE_CTES}
+SELECT '{MONTH}' AS month, (SELECT count(*) FROM hourly)::BIGINT AS rows_before,
+       (SELECT count(*) FROM features)::BIGINT AS rows_after,
+       (SELECT count(*) FROM features) / nullif((SELECT count(*) FROM hourly), 0) AS share_kept,
+       (SELECT count(*) FROM features WHERE has_lag_168 = 1)::BIGINT AS weekly_rows"""
+
+LAST_DAYS_SPLIT_SQL = f"WITH {hourly(MONTH)}, {FEATURE_CTES}, {HOLDOUT_CTE} SELECT zone_id, datetime_hour, pickups, side FROM holdout"
+
+SPLIT_SUMMARY_SQL = f"""WITH {hourly(MONTH)}, {FEATURE_CTES}, {HOLDOUT_CTE}
+SELECT '{MONTH}' AS month, max(datetime_hour) FILTER (WHERE side = 'train') AS last_train_hour,
+       min(datetime_hour) FILTER (WHERE side = 'test') AS first_test_hour,
+       count(*) FILTER (WHERE side = 'train')::BIGINT AS train_rows,
+       count(*) FILTER (WHERE side = 'test')::BIGINT AS test_rows
+FROM holdout"""

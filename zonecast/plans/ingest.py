@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from zonecast import schemas
 from zonecast.functions.time import floor_to_hour
 from zonecast.operators import cleaning, demand
+from zonecast.plans.sql_parts import CLEAN_RULE, DURATION, MONTH, ZONES, hourly
 from zonecast.plans.workspace import DEFAULT_MONTH, HOURLY, INGEST_PROFILE, Workspace
 from zonecast.sources.inputs import raw_column_count, read_trips
 
@@ -112,3 +113,44 @@ def stage_month_rewrite(spark: SparkSession, source: str, months: tuple[str, ...
     for month in months:
         ws.store.write_month(hourly_for_month(ws, month).drop("month"), HOURLY, month)
     return ws.store.read(HOURLY, schemas.HOURLY)
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+
+ZONE_LOOKUP_SQL = f"WITH {ZONES} SELECT * FROM zones"
+
+CLEAN_TRIPS_SQL = f"""
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID AS zone_id, trip_distance,
+       {DURATION} AS duration_min, date_trunc('hour', tpep_pickup_datetime) AS datetime_hour
+FROM taxi_trips WHERE source_month = '{MONTH}' AND {CLEAN_RULE}"""
+
+REJECTED_TRIPS_SQL = f"""
+SELECT * FROM (
+  SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID, trip_distance,
+    CASE
+      WHEN tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL OR PULocationID IS NULL THEN 'missing_field'
+      WHEN NOT ({DURATION} > 0 AND {DURATION} < 240) THEN 'bad_duration'
+      WHEN trip_distance IS NULL OR trip_distance::VARCHAR = 'nan' OR NOT trip_distance > 0 THEN 'bad_distance'
+    END AS reason
+  FROM taxi_trips WHERE source_month = '{MONTH}')
+WHERE reason IS NOT NULL"""
+
+_PROFILE = f"""
+  SELECT source_month AS month, count(*)::BIGINT AS raw_rows, 15 AS raw_columns,
+         count(*) FILTER (WHERE {CLEAN_RULE})::BIGINT AS clean_rows,
+         count(*) FILTER (WHERE {CLEAN_RULE}) / count(*) AS share_kept,
+         count(DISTINCT CASE WHEN {CLEAN_RULE} THEN (PULocationID, date_trunc('hour', tpep_pickup_datetime)) END)::BIGINT
+           AS hourly_rows,
+         count(DISTINCT CASE WHEN {CLEAN_RULE} THEN PULocationID END)::BIGINT AS zones
+  FROM taxi_trips"""
+
+INGEST_PROFILE_SQL = f"{_PROFILE} WHERE source_month = '{MONTH}' GROUP BY source_month"
+
+INGEST_PROFILE_ALL_MONTHS_SQL = f"{_PROFILE} GROUP BY source_month"
+
+HOURLY_DEMAND_JOB_SQL = f"WITH {hourly(MONTH)} SELECT * FROM hourly"
+
+ALL_MONTHS_HOURLY_DEMAND_SQL = f"WITH {hourly(None)} SELECT * FROM hourly"
+
+STAGE_MONTH_REWRITE_SQL = ALL_MONTHS_HOURLY_DEMAND_SQL

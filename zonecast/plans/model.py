@@ -18,6 +18,7 @@ from zonecast import schemas
 from zonecast.operators import evaluate, splits
 from zonecast.operators import model as gbt
 from zonecast.plans import baseline, features
+from zonecast.plans.sql_parts import FEATURE_CTES, MONTH, hourly
 from zonecast.plans.workspace import DEFAULT_MONTH, FEATURES, MODEL_PREDICTIONS, Workspace
 from zonecast.sources.error_tables import write_error_csv
 from zonecast.sources.store import path_exists, read_text, write_text
@@ -202,3 +203,14 @@ def labelled_zone_report_job(spark: SparkSession, source: str, month: str = DEFA
         "\n".join(f"{r['rank']}. zone {r['zone_id']} ({r['borough']}, {r['zone_name']}): mae {r['mae']}" for r in top) + "\n",
     )
     return table
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+ASSEMBLE_FEATURES_SQL = f"""WITH {hourly(MONTH)}, {FEATURE_CTES}
+SELECT zone_id, datetime_hour, pickups::DOUBLE AS label, zone_id::DOUBLE AS zone, hour::DOUBLE AS hour,
+       day_of_week::DOUBLE AS day_of_week, is_weekend::DOUBLE AS is_weekend, hour_of_week::DOUBLE AS hour_of_week,
+       lag_1, lag_2, lag_24, coalesce(lag_168, -1.0) AS lag_168, roll_mean_3, roll_mean_6, roll_mean_24,
+       coalesce(roll_mean_168, -1.0) AS roll_mean_168, has_lag_168::DOUBLE AS has_lag_168,
+       has_roll_168::DOUBLE AS has_roll_168
+FROM features"""

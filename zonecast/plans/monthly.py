@@ -16,6 +16,7 @@ from zonecast import schemas
 from zonecast.operators import model as gbt
 from zonecast.plans import baseline, evaluation, features, ingest
 from zonecast.plans import model as model_jobs
+from zonecast.plans.sql_parts import BASELINE_CTES, FEATURE_CTES, HOLDOUT_CTE, MONTH, hourly
 from zonecast.plans.workspace import DEFAULT_MONTH, Workspace
 from zonecast.sources.error_tables import read_error_csv
 
@@ -47,3 +48,15 @@ def monthly_forecast_run(spark: SparkSession, source: str, month: str = DEFAULT_
         )
         counts = row if counts is None else counts.unionByName(row)
     return counts
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+MONTHLY_FORECAST_RUN_SQL = f"""WITH {hourly(MONTH)}, {FEATURE_CTES}, {HOLDOUT_CTE}, {BASELINE_CTES},
+test AS (SELECT * FROM holdout WHERE side = 'test')
+SELECT 'hourly' AS stage, '{MONTH}' AS month, (SELECT count(*) FROM hourly)::BIGINT AS row_count
+UNION ALL SELECT 'features', '{MONTH}', (SELECT count(*) FROM features)::BIGINT
+UNION ALL SELECT 'baseline_predictions', '{MONTH}', (SELECT count(*) FROM scored)::BIGINT
+UNION ALL SELECT 'model_predictions', '{MONTH}', (SELECT count(*) FROM test)::BIGINT
+UNION ALL SELECT 'errors_by_zone', '{MONTH}', (SELECT count(DISTINCT zone_id) FROM test)::BIGINT
+UNION ALL SELECT 'errors_by_hour', '{MONTH}', (SELECT count(DISTINCT (day_of_week, hour)) FROM test)::BIGINT"""

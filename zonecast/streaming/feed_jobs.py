@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.operators.demand import with_zone_labels
+from zonecast.plans.sql_parts import FEED_CTES, ZONES
 from zonecast.plans.workspace import Workspace
 from zonecast.sources.inputs import read_feed_stream
 from zonecast.sources.store import path_exists
@@ -204,3 +205,30 @@ def late_feed_records(spark: SparkSession, source: str) -> DataFrame:
     ws = Workspace(spark, source)
     paths = run_feed_stream(ws)
     return read_table(ws, paths, "late", LATE_SCHEMA)
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+_FEED = f"WITH {ZONES}, {FEED_CTES}"
+
+STREAM_CLEAN_TRIPS_SQL = f"{_FEED} SELECT * FROM clean"
+
+REJECTED_FEED_RECORDS_SQL = f"""{_FEED}
+SELECT record_id, received_at, pickup_text AS tpep_pickup_datetime, dropoff_text AS tpep_dropoff_datetime,
+       PULocationID, trip_distance, reason
+FROM checked WHERE reason IS NOT NULL"""
+
+STREAM_HOURLY_DEMAND_SQL = f"""{_FEED}
+SELECT c.zone_id, c.datetime_hour, c.pickups, z.borough, z.zone_name
+FROM (SELECT zone_id, datetime_hour, count(*)::BIGINT AS pickups FROM clean GROUP BY ALL) c
+LEFT JOIN zones z USING (zone_id)"""
+
+_ON_TIME = "received_at <= datetime_hour + INTERVAL 25 HOUR"
+
+STREAM_HOURLY_DEMAND_FINAL_SQL = f"""{_FEED}
+SELECT zone_id, datetime_hour, count(*)::BIGINT AS pickups FROM clean WHERE {_ON_TIME} GROUP BY ALL"""
+
+LATE_FEED_RECORDS_SQL = f"""{_FEED}
+SELECT record_id, zone_id, datetime_hour, received_at,
+       (epoch_us(received_at) - epoch_us(datetime_hour + INTERVAL 1 HOUR))::DOUBLE / 3600000000.0 AS hours_late
+FROM clean WHERE NOT ({_ON_TIME})"""

@@ -17,6 +17,7 @@ from zonecast import schemas
 from zonecast.operators import cleaning, demand
 from zonecast.plans import features as feature_jobs
 from zonecast.plans import ingest
+from zonecast.plans.sql_parts import FEATURE_COLUMNS, FEATURE_CTES, FEED_CTES, MONTH, hourly
 from zonecast.plans.workspace import DEFAULT_MONTH, FEATURES, HOURLY, Workspace
 from zonecast.sources.inputs import read_feed
 from zonecast.sources.store import path_exists
@@ -111,3 +112,23 @@ def incremental_feature_refresh(spark: SparkSession, source: str, month: str = D
     merge_feed(ws, month, read_feed(spark, ws.feed_path))
     return refresh_features(ws, month).checkpoint(eager=True)
 
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------
+
+_MERGED = f"""WITH {hourly(MONTH)}, {FEED_CTES},
+feed_counts AS (
+  SELECT zone_id, datetime_hour, count(*)::BIGINT AS pickups FROM clean
+  WHERE strftime(datetime_hour, '%Y-%m') = '{MONTH}' GROUP BY ALL),
+merged_counts AS (
+  SELECT zone_id, datetime_hour, sum(pickups)::BIGINT AS pickups
+  FROM (SELECT zone_id, datetime_hour, pickups FROM hourly UNION ALL SELECT * FROM feed_counts) GROUP BY ALL),
+merged AS (
+  SELECT '{MONTH}' AS month, m.zone_id, m.datetime_hour, m.pickups, z.borough, z.zone_name
+  FROM merged_counts m LEFT JOIN zones z USING (zone_id))"""
+
+HOURLY_DEMAND_UPSERT_SQL = f"{_MERGED} SELECT * FROM merged"
+
+INCREMENTAL_FEATURE_REFRESH_SQL = (
+    f"{_MERGED}, {FEATURE_CTES.replace('FROM hourly', 'FROM merged')} SELECT {FEATURE_COLUMNS} FROM features"
+)
