@@ -16,7 +16,7 @@ from zonecast import schemas
 from zonecast.operators import evaluate, explore
 from zonecast.plans import sql_parts as sql
 from zonecast.plans.workspace import Workspace
-from zonecast.sources.error_tables import CSV_OPTIONS, read_error_csv, write_error_csv
+from zonecast.sources.error_tables import WRITE_OPTIONS, read_error_csv, write_error_csv
 from zonecast.sources.inputs import read_external_predictions
 from zonecast.sources.store import write_text
 
@@ -49,7 +49,7 @@ def _write_per_key(df: DataFrame, path: str, keys: tuple[str, ...], order: list)
         .write.mode("overwrite")
         .partitionBy(*keys)
     )
-    for key, value in CSV_OPTIONS.items():
+    for key, value in WRITE_OPTIONS.items():
         writer = writer.option(key, value)
     writer.csv(path)
 
@@ -92,7 +92,8 @@ def evaluate_predictions(
         ("Zones with highest relative error (MAE / avg_pickups)", relative),
         ("Worst (day_of_week, hour) segments by MAE", worst),
     ):
-        lines += [f"## {title}", "", _markdown(table.orderBy(*keys, *( ["rank"] if "rank" in table.columns else []))), ""]
+        order = [*keys, *(["rank"] if "rank" in table.columns else [])]
+        lines += [f"## {title}", "", _markdown(table.orderBy(*order) if order else table), ""]
     write_text(spark, f"{out_dir}/report.md", "\n".join(lines))
     return {"by_zone": by_zone, "by_hour": by_hour, "overall": overall}
 

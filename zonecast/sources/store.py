@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 WAREHOUSE_CONF = "zonecast.warehouse.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+LOCAL_CHECKPOINT_CONF = "zonecast.checkpoint.dir"
 
 
 def _conf(spark: SparkSession, key: str) -> str | None:
@@ -32,10 +33,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Only when it is unset and Spark runs in local mode does this pick a folder
-    of its own; on a cluster an unset checkpoint folder is an error, because a
-    machine-local folder would not survive the loss of an executor.
+    of its own (kept in ``zonecast.checkpoint.dir`` for the session); on a
+    cluster an unset checkpoint folder is an error, because a machine-local
+    folder would not survive the loss of an executor.
     """
-    root = _conf(spark, CHECKPOINT_CONF)
+    root = _conf(spark, CHECKPOINT_CONF) or _conf(spark, LOCAL_CHECKPOINT_CONF)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -43,7 +45,7 @@ def checkpoint_root(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints"
             )
         root = os.path.join(tempfile.gettempdir(), f"zonecast-{os.getuid()}")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        spark.conf.set(LOCAL_CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
@@ -54,11 +56,14 @@ def warehouse_root(spark: SparkSession, source: str) -> str:
 
     ``zonecast.warehouse.dir`` wins when set; otherwise the tables live under
     the checkpoint folder. Each input folder gets its own subfolder, so jobs
-    over different inputs never share a table.
+    over different inputs, or written by another version of this package,
+    never share a table.
     """
     base = _conf(spark, WAREHOUSE_CONF) or checkpoint_root(spark) + "/warehouse"
     checkpoint_root(spark)
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    from zonecast import __version__
+
+    key = hashlib.sha1(f"{os.path.abspath(source)}|{__version__}".encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/{key}"
 
 
