@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from zonecast.operators import cleaning, demand, features
 from zonecast.plans import ingest
@@ -35,6 +36,6 @@ def test_feature_windows_are_partitioned_by_series(spark, small_dir):
     hourly = demand.hourly_demand(cleaning.clean_trips(trips))
     plan = plan_text(features.build_features(hourly))
     assert "Window" in plan
-    assert "hashpartitioning(zone_id" in plan
-    assert plan.count("Exchange hashpartitioning(zone_id") == 1
+    by_zone = re.findall(r"hashpartitioning\(zone_id#\d+, \d+\)", plan)
+    assert len(by_zone) == 1
     assert "SinglePartition" not in plan
