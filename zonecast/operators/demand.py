@@ -26,23 +26,38 @@ def with_zone_labels(hourly: DataFrame, zones: DataFrame) -> DataFrame:
     return lookup_join(hourly, labels, on="zone_id", how="left")
 
 
-def ingest_profile(trips: DataFrame, raw_columns: int, by_month: bool = False) -> DataFrame:
-    """Raw rows, clean rows, share kept, zone-hour rows and distinct zones.
+def trip_outcomes(trips: DataFrame, by_month: bool = False) -> DataFrame:
+    """Trips counted per (month, clean, zone, hour): one scan feeds both the
+    hourly counts and the ingest profile.
 
-    One scan of the trips: rows are first counted per (month, clean, zone,
-    hour), which collapses the table to at most one row per zone-hour, and
-    the profile is taken over that small table. Without ``by_month`` the whole
-    input gives exactly one row, also when it is empty (the share is then
-    null); with it, one row per ``source_month``.
+    Clean rows are counted per zone and pickup hour; rejected rows collapse
+    into one row (per month) with null zone and hour. Partial counts are
+    combined map-side, so the shuffle carries at most one row per zone-hour
+    and task.
     """
     clean = clean_condition(trips)
     keys = [F.col("source_month").alias("month")] if by_month else []
-    grouped = trips.groupBy(
+    return trips.groupBy(
         *keys,
         clean.alias("is_clean"),
         F.when(clean, F.col("PULocationID")).alias("zone_id"),
         F.when(clean, floor_to_hour(F.col("tpep_pickup_datetime"))).alias("datetime_hour"),
     ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def hourly_from_outcomes(outcomes: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The clean zone-hours of :func:`trip_outcomes` as hourly counts."""
+    return outcomes.where(F.col("is_clean")).select(
+        *keys, "zone_id", "datetime_hour", F.col("rows").alias("pickups")
+    )
+
+
+def profile_from_outcomes(outcomes: DataFrame, raw_columns: int, by_month: bool = False) -> DataFrame:
+    """Raw rows, clean rows, share kept, zone-hour rows and distinct zones.
+
+    Without ``by_month`` the result is exactly one row, also for an empty
+    input (the share is then null); with it, one row per month.
+    """
     measures = [
         F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("raw_rows"),
         F.lit(raw_columns).cast("int").alias("raw_columns"),
@@ -51,9 +66,9 @@ def ingest_profile(trips: DataFrame, raw_columns: int, by_month: bool = False) -
         F.count_distinct(F.when(F.col("is_clean"), F.col("zone_id"))).cast("bigint").alias("zones"),
     ]
     if by_month:
-        profile = grouped.groupBy("month").agg(*measures)
+        profile = outcomes.groupBy("month").agg(*measures)
     else:
-        profile = grouped.agg(*measures)
+        profile = outcomes.agg(*measures)
     share = F.try_divide(F.col("clean_rows").cast("double"), F.col("raw_rows").cast("double"))
     return profile.select(
         *(["month"] if by_month else []),
@@ -64,3 +79,13 @@ def ingest_profile(trips: DataFrame, raw_columns: int, by_month: bool = False) -
         "hourly_rows",
         "zones",
     )
+
+
+def ingest_profile(trips: DataFrame, raw_columns: int, by_month: bool = False) -> DataFrame:
+    """Raw rows, clean rows, share kept, zone-hour rows and distinct zones.
+
+    One scan of the trips: rows are first counted per (month, clean, zone,
+    hour), which collapses the table to at most one row per zone-hour, and
+    the profile is taken over that small table.
+    """
+    return profile_from_outcomes(trip_outcomes(trips, by_month), raw_columns, by_month)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonecast import schemas
 from zonecast.operators import baseline as base
 from zonecast.operators import evaluate, splits
-from zonecast.plans import ingest
+from zonecast.plans import ingest, markers
 from zonecast.plans.sql_parts import BASELINE_CTES, MONTH, hour_errors, hourly, zone_errors
 from zonecast.plans.workspace import BASELINE_PREDICTIONS, DEFAULT_MONTH, HOURLY, Workspace
 from zonecast.sources.error_tables import write_error_csv
@@ -40,6 +40,7 @@ def run_baseline(ws: Workspace, month: str) -> DataFrame:
     the overall MAE/RMSE and the 10 worst zones go to the month's report.
     """
     hourly = ws.store.read_month(HOURLY, month, schemas.HOURLY).drop("month")
+    source_marker = markers.read_marker(ws, HOURLY, month) or ""
     scored = scored_rows(hourly)
     ws.store.write_month(scored.select("zone_id", "datetime_hour", "pickups", "pred"), BASELINE_PREDICTIONS, month)
     stored = ws.store.read_month(BASELINE_PREDICTIONS, month, schemas.BASELINE_PREDICTIONS)
@@ -49,14 +50,34 @@ def run_baseline(ws: Workspace, month: str) -> DataFrame:
              f"## Top {TOP_BASELINE_ZONES} zones by mean absolute error", ""]
     lines += [f"- zone_id {r['zone_id']}: {r['mae']}" for r in worst]
     write_text(ws.spark, ws.report_path(f"baseline_report_{month}.md"), "\n".join(lines) + "\n")
+    markers.write_marker(ws, BASELINE_PREDICTIONS, month, markers.digest("baseline", source_marker))
     return stored
 
 
 def ensure_baseline(ws: Workspace, month: str) -> DataFrame:
-    ingest.run_hourly_demand(ws, month)
+    """Month ``month``'s baseline predictions, rebuilt only when the hourly month changed."""
+    ingest.ensure_hourly(ws, month)
+    expected = markers.digest("baseline", markers.read_marker(ws, HOURLY, month) or "")
+    if markers.is_current(ws, BASELINE_PREDICTIONS, month, expected):
+        return ws.store.read_month(BASELINE_PREDICTIONS, month, schemas.BASELINE_PREDICTIONS)
     return run_baseline(ws, month)
 
 
+def write_all_months_baseline(ws: Workspace) -> DataFrame:
+    """Backtest every month on its own and write every month's predictions.
+
+    Returns the scored test rows (with ``month`` and ``is_fallback``).
+    """
+    months = ingest.write_all_months_hourly(ws)
+    hourly = ws.store.read(HOURLY, schemas.HOURLY).where(F.col("month").isin(months))
+    scored = scored_rows(hourly, keys=("month",))
+    ws.store.write_months(scored.select("month", "zone_id", "datetime_hour", "pickups", "pred"), BASELINE_PREDICTIONS)
+    for month in months:
+        marker = markers.digest("baseline", markers.read_marker(ws, HOURLY, month) or "")
+        markers.write_marker(ws, BASELINE_PREDICTIONS, month, marker)
+    return scored
+
+
 def stored_baseline(ws: Workspace, month: str) -> DataFrame:
     """Month ``month``'s baseline predictions after (re)running the baseline job."""
     return ensure_baseline(ws, month).drop("month")
@@ -92,7 +113,9 @@ def zone_means(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) ->
 
 def baseline_forecast_job(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Seasonal baseline of month ``month``: written predictions of the test quarter."""
-    return stored_baseline(Workspace(spark, source), month)
+    ws = Workspace(spark, source)
+    ingest.ensure_hourly(ws, month)
+    return run_baseline(ws, month).drop("month")
 
 
 def baseline_overall_metrics(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
@@ -109,11 +132,7 @@ def all_months_baseline_metrics(spark: SparkSession, source: str) -> DataFrame:
     rows inform another's forecast. Every month of the prediction table is
     written.
     """
-    ws = Workspace(spark, source)
-    ws.store.write_months(ingest.hourly_all_months(ws), HOURLY)
-    hourly = ws.store.read(HOURLY, schemas.HOURLY)
-    scored = scored_rows(hourly, keys=("month",))
-    ws.store.write_months(scored.select("month", "zone_id", "datetime_hour", "pickups", "pred"), BASELINE_PREDICTIONS)
+    scored = write_all_months_baseline(Workspace(spark, source))
     return base.baseline_metrics(scored, keys=("month",))
 
 

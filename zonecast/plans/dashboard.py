@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from zonecast import schemas
 from zonecast.operators import explore
-from zonecast.plans import baseline, ingest
+from zonecast.plans import baseline
 from zonecast.plans.sql_parts import BASELINE_CTES, MONTH, hourly
-from zonecast.plans.workspace import BASELINE_PREDICTIONS, DEFAULT_MONTH, HOURLY, Workspace
+from zonecast.plans.workspace import BASELINE_PREDICTIONS, DEFAULT_MONTH, Workspace
 
 DEFAULT_ZONE = 161
 
@@ -56,10 +56,7 @@ def available_months(spark: SparkSession, source: str) -> DataFrame:
     The baseline runs first for every monthly file, each month on its own.
     """
     ws = Workspace(spark, source)
-    ws.store.write_months(ingest.hourly_all_months(ws), HOURLY)
-    hourly = ws.store.read(HOURLY, schemas.HOURLY)
-    scored = baseline.scored_rows(hourly, keys=("month",))
-    ws.store.write_months(scored.select("month", "zone_id", "datetime_hour", "pickups", "pred"), BASELINE_PREDICTIONS)
+    baseline.write_all_months_baseline(ws)
     return explore.available_months(ws.store.read(BASELINE_PREDICTIONS, schemas.BASELINE_PREDICTIONS))
 
 

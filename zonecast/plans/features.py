@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonecast import schemas
 from zonecast.operators import features as feats
 from zonecast.operators import splits
-from zonecast.plans import ingest
+from zonecast.plans import ingest, markers
 from zonecast.plans.sql_parts import FEATURE_COLUMNS, FEATURE_CTES, HOLDOUT_CTE, MONTH, hourly
 from zonecast.plans.workspace import DEFAULT_MONTH, FEATURE_RETENTION, FEATURES, HOURLY, Workspace
 from zonecast.sources.store import write_text
@@ -26,6 +26,7 @@ def run_features(ws: Workspace, month: str) -> DataFrame:
     warm-up filter are recorded in the retention table and a report.
     """
     hourly = ws.store.read_month(HOURLY, month, schemas.HOURLY)
+    source_marker = markers.read_marker(ws, HOURLY, month) or ""
     ws.store.write_month(feature_rows(hourly).drop("month"), FEATURES, month)
     stored = ws.store.read_month(FEATURES, month, schemas.FEATURES)
     ws.store.write_month(feats.feature_retention(hourly, stored), FEATURE_RETENTION, month)
@@ -36,15 +37,16 @@ def run_features(ws: Workspace, month: str) -> DataFrame:
         f"# Features ({month})\n\n- rows before warm-up: {retention['rows_before']}\n"
         f"- rows after warm-up: {retention['rows_after']}\n- share kept: {retention['share_kept']}\n",
     )
+    markers.write_marker(ws, FEATURES, month, markers.digest("features", source_marker))
     return stored
 
 
-def ensure_hourly(ws: Workspace, month: str) -> DataFrame:
-    return ingest.run_hourly_demand(ws, month)
-
-
 def ensure_features(ws: Workspace, month: str) -> DataFrame:
-    ensure_hourly(ws, month)
+    """Month ``month``'s features, rebuilt only when its hourly month changed."""
+    ingest.ensure_hourly(ws, month)
+    expected = markers.digest("features", markers.read_marker(ws, HOURLY, month) or "")
+    if markers.is_current(ws, FEATURES, month, expected):
+        return ws.store.read_month(FEATURES, month, schemas.FEATURES)
     return run_features(ws, month)
 
 
@@ -54,10 +56,12 @@ def ensure_features(ws: Workspace, month: str) -> DataFrame:
 def feature_table_job(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Hourly table of month ``month`` -> feature table of month ``month``.
 
-    The hourly month is (re)built first so the job runs from the raw inputs;
-    ``run_features`` alone reads an existing hourly month.
+    The hourly month is built first unless it is current; the feature month
+    itself is always rebuilt.
     """
-    return ensure_features(Workspace(spark, source), month)
+    ws = Workspace(spark, source)
+    ingest.ensure_hourly(ws, month)
+    return run_features(ws, month)
 
 
 def feature_retention(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
@@ -71,8 +75,12 @@ def feature_retention(spark: SparkSession, source: str, month: str = DEFAULT_MON
 def all_months_features(spark: SparkSession, source: str) -> DataFrame:
     """Features of every month in one job; no series reaches across months."""
     ws = Workspace(spark, source)
-    ws.store.write_months(feature_rows(ingest.hourly_all_months(ws)), FEATURES)
-    return ws.store.read(FEATURES, schemas.FEATURES)
+    months = ingest.write_all_months_hourly(ws)
+    hourly = ws.store.read(HOURLY, schemas.HOURLY).where(F.col("month").isin(months))
+    ws.store.write_months(feature_rows(hourly), FEATURES)
+    for month in months:
+        markers.write_marker(ws, FEATURES, month, markers.digest("features", markers.read_marker(ws, HOURLY, month) or ""))
+    return ws.store.read(FEATURES, schemas.FEATURES).where(F.col("month").isin(months))
 
 
 def last_days_split(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:

@@ -14,16 +14,11 @@ from pyspark.sql import functions as F
 from zonecast import schemas
 from zonecast.functions.time import floor_to_hour
 from zonecast.operators import cleaning, demand
+from zonecast.plans import markers
 from zonecast.plans.sql_parts import CLEAN_RULE, DURATION, MONTH, ZONES, hourly
 from zonecast.plans.workspace import DEFAULT_MONTH, HOURLY, INGEST_PROFILE, Workspace
 from zonecast.sources.inputs import raw_column_count, read_trips
 
-PROFILE_SCHEMA = (
-    "month string, raw_rows bigint, raw_columns int, clean_rows bigint, "
-    "share_kept double, hourly_rows bigint, zones bigint"
-)
-
-
 def month_trips(ws: Workspace, month: str) -> DataFrame:
     return read_trips(ws.spark, ws.trips_path, month)
 
@@ -50,12 +45,44 @@ def hourly_all_months(ws: Workspace) -> DataFrame:
 
 
 def run_hourly_demand(ws: Workspace, month: str) -> DataFrame:
-    """Write month ``month`` of the hourly table and of the ingest profile."""
-    ws.store.write_month(hourly_for_month(ws, month).drop("month"), HOURLY, month)
-    ws.store.write_month(profile_for_month(ws, month).drop("month"), INGEST_PROFILE, month)
+    """Write month ``month`` of the hourly table and of the ingest profile.
+
+    Both come from one scan of the month's trips (see
+    ``demand.trip_outcomes``); the per zone-hour outcome table is cached for
+    the two writes.
+    """
+    outcomes = demand.trip_outcomes(month_trips(ws, month)).persist()
+    try:
+        hourly = demand.with_zone_labels(demand.hourly_from_outcomes(outcomes), ws.zones)
+        ws.store.write_month(hourly.select("zone_id", "datetime_hour", "pickups", "borough", "zone_name"), HOURLY, month)
+        profile = demand.profile_from_outcomes(outcomes, raw_column_count(ws.spark, ws.trips_path))
+        ws.store.write_month(profile, INGEST_PROFILE, month)
+    finally:
+        outcomes.unpersist()
+    markers.write_marker(ws, HOURLY, month, markers.trips_inputs(ws, month))
     return ws.store.read_month(HOURLY, month, schemas.HOURLY)
 
 
+def ensure_hourly(ws: Workspace, month: str) -> DataFrame:
+    """Month ``month``'s hourly rows, rebuilt only when its inputs changed."""
+    if markers.is_current(ws, HOURLY, month, markers.trips_inputs(ws, month)):
+        return ws.store.read_month(HOURLY, month, schemas.HOURLY)
+    return run_hourly_demand(ws, month)
+
+
+def write_all_months_hourly(ws: Workspace) -> list[str]:
+    """Write every month of the hourly table in one job; returns the months."""
+    hourly = hourly_all_months(ws).persist()
+    try:
+        ws.store.write_months(hourly, HOURLY)
+        months = sorted(r["month"] for r in hourly.select("month").distinct().collect())
+    finally:
+        hourly.unpersist()
+    for month in months:
+        markers.write_marker(ws, HOURLY, month, markers.trips_inputs(ws, month))
+    return months
+
+
 def profile_for_month(ws: Workspace, month: str) -> DataFrame:
     profile = demand.ingest_profile(month_trips(ws, month), raw_column_count(ws.spark, ws.trips_path))
     return profile.select(F.lit(month).alias("month"), *profile.columns)
@@ -99,8 +126,8 @@ def hourly_demand_job(spark: SparkSession, source: str, month: str = DEFAULT_MON
 def all_months_hourly_demand(spark: SparkSession, source: str) -> DataFrame:
     """Hourly demand of every monthly file, written by month in one job."""
     ws = Workspace(spark, source)
-    ws.store.write_months(hourly_all_months(ws), HOURLY)
-    return ws.store.read(HOURLY, schemas.HOURLY)
+    months = write_all_months_hourly(ws)
+    return ws.store.read(HOURLY, schemas.HOURLY).where(F.col("month").isin(months))
 
 
 def stage_month_rewrite(spark: SparkSession, source: str, months: tuple[str, ...] = ("2025-03", "2025-04", "2025-04")) -> DataFrame:
@@ -111,7 +138,7 @@ def stage_month_rewrite(spark: SparkSession, source: str, months: tuple[str, ...
     """
     ws = Workspace(spark, source)
     for month in months:
-        ws.store.write_month(hourly_for_month(ws, month).drop("month"), HOURLY, month)
+        run_hourly_demand(ws, month)
     return ws.store.read(HOURLY, schemas.HOURLY)
 
 

@@ -24,10 +24,14 @@ STAGES = ("hourly", "features", "baseline_predictions", "model_predictions", "er
 
 
 def run_month(ws: Workspace, month: str, settings: gbt.TreeSettings = gbt.TreeSettings()) -> dict[str, DataFrame]:
-    """Run every stage for ``month`` and return each stage's stored month."""
-    hourly = ingest.run_hourly_demand(ws, month)
-    feats = features.run_features(ws, month)
-    base = baseline.run_baseline(ws, month)
+    """Run every stage for ``month`` and return each stage's stored month.
+
+    Stages whose stored month is current are kept (this is how a run resumes
+    after a stop); the evaluation tables are always rewritten.
+    """
+    hourly = ingest.ensure_hourly(ws, month)
+    feats = features.ensure_features(ws, month)
+    base = baseline.ensure_baseline(ws, month)
     preds = model_jobs.run_gbt(ws, month, settings)
     out_dir = ws.path("evaluation", f"month={month}")
     evaluation.evaluate_predictions(ws.spark, preds.drop("month"), ws.zones, out_dir, keys=())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from zonecast import schemas
 from zonecast.operators import cleaning, demand
 from zonecast.plans import features as feature_jobs
-from zonecast.plans import ingest
+from zonecast.plans import ingest, markers
 from zonecast.plans.sql_parts import FEATURE_COLUMNS, FEATURE_CTES, FEED_CTES, MONTH, hourly
 from zonecast.plans.workspace import DEFAULT_MONTH, FEATURES, HOURLY, Workspace
 from zonecast.sources.inputs import read_feed
@@ -65,6 +65,8 @@ def merge_feed(ws: Workspace, month: str, feed: DataFrame) -> DataFrame:
         "zone_id", "datetime_hour", "pickups", "borough", "zone_name"
     )
     ws.store.write_month(labelled, HOURLY, month)
+    merged_inputs = markers.digest("merged", markers.trips_inputs(ws, month), markers.listing(ws, ws.store.path(LEDGER)))
+    markers.write_marker(ws, HOURLY, month, merged_inputs)
     return ws.store.read_month(HOURLY, month, schemas.HOURLY)
 
 
@@ -90,6 +92,7 @@ def refresh_features(ws: Workspace, month: str) -> DataFrame:
         kept = feature_jobs.feature_rows(hourly.join(zones, on="zone_id", how="left_anti"))
     fresh = rebuilt.unionByName(kept).checkpoint(eager=True)
     ws.store.write_month(fresh.drop("month"), FEATURES, month)
+    markers.write_marker(ws, FEATURES, month, markers.digest("features", markers.read_marker(ws, HOURLY, month) or ""))
     return ws.store.read_month(FEATURES, month, schemas.FEATURES)
 
 
@@ -99,7 +102,6 @@ def refresh_features(ws: Workspace, month: str) -> DataFrame:
 def hourly_demand_upsert(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Month ``month``'s hourly table after merging the feed's clean trips."""
     ws = Workspace(spark, source)
-    ingest.run_hourly_demand(ws, month)
     merged = merge_feed(ws, month, read_feed(spark, ws.feed_path))
     return merged.checkpoint(eager=True)
 
