@@ -67,7 +67,8 @@ def evaluate_predictions(
     hours, ``errors_by_hour`` under ``out_dir`` as CSV with a header, one file
     per key value, at full precision; and a Markdown report with the overall
     MAE and RMSE, the 15 worst zones, the 10 worst by relative error and the
-    15 worst weekday-hours per key value. Returns the computed tables.
+    15 worst weekday-hours per key value. Returns the computed tables; the
+    two error tables (one row per zone or weekday-hour and key) stay cached.
     """
     preds = preds.persist()
     by_zone = evaluate.errors_by_zone(preds, zones, keys=keys).persist()
@@ -95,6 +96,7 @@ def evaluate_predictions(
         order = [*keys, *(["rank"] if "rank" in table.columns else [])]
         lines += [f"## {title}", "", _markdown(table.orderBy(*order) if order else table), ""]
     write_text(spark, f"{out_dir}/report.md", "\n".join(lines))
+    preds.unpersist()
     return {"by_zone": by_zone, "by_hour": by_hour, "overall": overall}
 
 

@@ -12,6 +12,7 @@ micro-batch's new records to a sink that writes, for that batch:
 - ``late``: clean records that arrived after their hour was final;
 - ``on_time_counts``: on-time records counted per zone and hour;
 - ``progress``: the latest arrival time seen up to the batch;
+- ``pending``: on-time counts of zone-hours not final yet, after the batch;
 - ``final``: zone-hours that became final in the batch, emitted once.
 
 Every table is partitioned by ``batch_id`` and a batch overwrites only its
@@ -32,11 +33,12 @@ from pyspark.sql import functions as F
 from zonecast.operators.demand import with_zone_labels
 from zonecast.plans.sql_parts import FEED_CTES, ZONES
 from zonecast.plans.workspace import Workspace
-from zonecast.sources.inputs import read_feed_stream
+from zonecast.functions.time import hours_between
+from zonecast.sources.inputs import read_feed, read_feed_stream
 from zonecast.sources.store import path_exists
 from zonecast.streaming import feed as ops
 
-TABLES = ("clean", "rejected", "counts", "late", "on_time_counts", "progress", "final")
+TABLES = ("clean", "rejected", "counts", "late", "on_time_counts", "progress", "pending", "final")
 
 
 @dataclass(frozen=True)
@@ -65,14 +67,37 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
+def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The partition of the latest batch before ``batch_id`` written to ``path``.
+
+    Only that one partition is read, so the cost does not grow with the
+    number of batches the stream has processed.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
         return None
-    return spark.read.parquet(path).where(F.col("batch_id") < F.lit(batch_id))
+    earlier = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            number = int(name.split("=", 1)[1])
+            if number < batch_id:
+                earlier.append(number)
+    if not earlier:
+        return None
+    return spark.read.parquet(f"{path}/batch_id={max(earlier)}")
 
 
 class FeedSink:
-    """``foreachBatch`` sink writing every feed table for one micro-batch."""
+    """``foreachBatch`` sink writing every feed table for one micro-batch.
+
+    Besides the per-batch tables it carries two small pieces of state from
+    batch to batch, each read from the previous batch's partition only: the
+    latest arrival time seen (``progress``) and the on-time counts of hours
+    that are not final yet (``pending``, at most 25 hours of zone-hours).
+    """
 
     def __init__(self, paths: FeedPaths):
         self.paths = paths
@@ -87,33 +112,38 @@ class FeedSink:
         _write_batch(ops.rejected_records(checked), self.paths.table("rejected"), batch_id)
         _write_batch(ops.zone_hour_counts(clean), self.paths.table("counts"), batch_id)
         _write_batch(ops.late_records(clean), self.paths.table("late"), batch_id)
-        _write_batch(ops.zone_hour_counts(clean.where(on_time)), self.paths.table("on_time_counts"), batch_id)
+        on_time_counts = ops.zone_hour_counts(clean.where(on_time))
+        _write_batch(on_time_counts, self.paths.table("on_time_counts"), batch_id)
 
-        before = _earlier(spark, self.paths.table("progress"), batch_id)
-        previous = before.agg(F.max("latest_received_at")).first()[0] if before is not None else None
+        before = _latest_before(spark, self.paths.table("progress"), batch_id)
+        previous = before.first()["latest_received_at"] if before is not None else None
         latest = batch.agg(F.max("received_at")).first()[0]
         if previous is not None and (latest is None or previous > latest):
             latest = previous
         progress = spark.createDataFrame([(latest,)], "latest_received_at timestamp_ntz")
         _write_batch(progress, self.paths.table("progress"), batch_id)
-        self._emit_final(spark, batch_id, previous, latest)
+        self._emit_final(spark, batch_id, on_time_counts, latest)
         checked.unpersist()
         clean.unpersist()
         batch.unpersist()
 
-    def _emit_final(self, spark: SparkSession, batch_id: int, previous, latest) -> None:
-        """Write the zone-hours whose deadline passed between ``previous`` and ``latest``."""
-        if latest is None:
-            return
-        counts = spark.read.parquet(self.paths.table("on_time_counts")).where(F.col("batch_id") <= F.lit(batch_id))
-        deadline = ops.final_deadline(F.col("datetime_hour"))
-        newly_final = deadline < F.lit(latest)
-        if previous is not None:
-            newly_final = newly_final & (deadline >= F.lit(previous))
-        final = counts.where(newly_final).groupBy("zone_id", "datetime_hour").agg(
-            F.sum("pickups").cast("bigint").alias("pickups")
+    def _emit_final(self, spark: SparkSession, batch_id: int, on_time_counts: DataFrame, latest) -> None:
+        """Emit zone-hours whose deadline has passed; keep the rest pending."""
+        pending = _latest_before(spark, self.paths.table("pending"), batch_id)
+        if pending is not None:
+            on_time_counts = pending.drop("batch_id").unionByName(on_time_counts)
+        combined = (
+            on_time_counts.groupBy("zone_id", "datetime_hour")
+            .agg(F.sum("pickups").cast("bigint").alias("pickups"))
+            .persist()
         )
-        _write_batch(final, self.paths.table("final"), batch_id)
+        if latest is None:
+            is_final = F.lit(False)
+        else:
+            is_final = ops.final_deadline(F.col("datetime_hour")) < F.lit(latest)
+        _write_batch(combined.where(is_final), self.paths.table("final"), batch_id)
+        _write_batch(combined.where(~is_final), self.paths.table("pending"), batch_id)
+        combined.unpersist()
 
 
 def run_feed_stream(ws: Workspace, feed_path: str | None = None, max_files_per_trigger: int | None = None):
@@ -196,7 +226,12 @@ def stream_hourly_demand_final(spark: SparkSession, source: str) -> DataFrame:
     """
     ws = Workspace(spark, source)
     paths = run_feed_stream(ws)
-    counts = read_table(ws, paths, "on_time_counts", COUNTS_SCHEMA)
+    counts = read_table(ws, paths, "final", COUNTS_SCHEMA)
+    still_open = _latest_before(spark, paths.table("pending"), 2**62)
+    if still_open is not None:
+        counts = counts.unionByName(still_open.drop("batch_id"))
+    # A record delivered out of arrival order after its hour was emitted is
+    # emitted again as a correction; summing keeps one count per zone-hour.
     return counts.groupBy("zone_id", "datetime_hour").agg(F.sum("pickups").cast("bigint").alias("pickups"))
 
 
@@ -207,6 +242,31 @@ def late_feed_records(spark: SparkSession, source: str) -> DataFrame:
     return read_table(ws, paths, "late", LATE_SCHEMA)
 
 
+LATENESS_BUCKETS = ((1.0, "under_1h"), (6.0, "1h_to_6h"), (24.0, "6h_to_24h"))
+LATEST_BUCKET = "over_24h"
+
+
+def feed_lateness_profile(spark: SparkSession, source: str) -> DataFrame:
+    """How late clean feed records arrive, per pickup day: to size the lateness limit.
+
+    Each record counts once, from its first delivery. Lateness is the time
+    from the end of the pickup hour to the arrival, in hours; records over
+    24 hours late are the ones the final hourly counts leave out.
+    """
+    ws = Workspace(spark, source)
+    feed = read_feed(spark, ws.feed_path)
+    clean = ops.clean_records(ops.with_feed_checks(ops.first_delivery_static(feed)))
+    hour_end = F.col("datetime_hour") + F.make_dt_interval(F.lit(0), F.lit(1))
+    late = hours_between(hour_end, F.col("received_at"))
+    bucket = F.lit(LATEST_BUCKET)
+    for limit, name in reversed(LATENESS_BUCKETS):
+        bucket = F.when(late <= F.lit(limit), F.lit(name)).otherwise(bucket)
+    return clean.groupBy(F.to_date("datetime_hour").alias("pickup_date"), bucket.alias("lateness")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("records"),
+        F.max(late).alias("max_hours_late"),
+    )
+
+
 # Reference SQL (DuckDB) ------------------------------------------------------
 
 _FEED = f"WITH {ZONES}, {FEED_CTES}"
@@ -232,3 +292,13 @@ LATE_FEED_RECORDS_SQL = f"""{_FEED}
 SELECT record_id, zone_id, datetime_hour, received_at,
        (epoch_us(received_at) - epoch_us(datetime_hour + INTERVAL 1 HOUR))::DOUBLE / 3600000000.0 AS hours_late
 FROM clean WHERE NOT ({_ON_TIME})"""
+
+FEED_LATENESS_PROFILE_SQL = f"""{_FEED},
+aged AS (
+  SELECT *, (epoch_us(received_at) - epoch_us(datetime_hour + INTERVAL 1 HOUR))::DOUBLE / 3600000000.0 AS late
+  FROM clean)
+SELECT datetime_hour::DATE AS pickup_date,
+       CASE WHEN late <= 1 THEN 'under_1h' WHEN late <= 6 THEN '1h_to_6h' WHEN late <= 24 THEN '6h_to_24h'
+            ELSE 'over_24h' END AS lateness,
+       count(*)::BIGINT AS records, max(late) AS max_hours_late
+FROM aged GROUP BY ALL"""
