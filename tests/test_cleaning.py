@@ -101,3 +101,9 @@ def test_zone_lookup_keeps_text_and_collapses_copies(spark, text_trips):
     assert len(zones) == 6 and ws.zones.count() == 6
     assert zones[264]["zone_name"] is None and zones[264]["borough"] == "Unknown"
     assert zones[265]["borough"] is None and zones[265]["service_zone"] is None
+
+
+def test_step_filters_compose_to_the_cleaning(spark, text_trips):
+    trips = read_trips(spark, f"{text_trips}/taxi_trips.parquet")
+    stepwise = cleaning.filter_distance(cleaning.filter_duration(cleaning.drop_incomplete_trips(trips)))
+    assert stepwise.count() == cleaning.clean_trips(trips).count() == 6

@@ -47,6 +47,22 @@ def failed_rule(
     )
 
 
+def drop_incomplete_trips(trips: DataFrame) -> DataFrame:
+    """Drop rows without a pickup time, a drop-off time or a pickup zone."""
+    return trips.dropna(subset=["tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID"])
+
+
+def filter_duration(trips: DataFrame, lo: float = MIN_DURATION_MIN, hi: float = MAX_DURATION_MIN) -> DataFrame:
+    """Keep trips lasting more than ``lo`` and less than ``hi`` minutes."""
+    duration = minutes_between(F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"))
+    return trips.where(duration_ok(duration, lo, hi))
+
+
+def filter_distance(trips: DataFrame, lo: float = MIN_DISTANCE) -> DataFrame:
+    """Keep trips longer than ``lo`` miles; null and NaN distances fail."""
+    return trips.where(distance_ok(F.col("trip_distance"), lo))
+
+
 def with_cleaning(trips: DataFrame) -> DataFrame:
     """Add ``duration_min`` and ``reason`` (null for clean rows)."""
     pickup = F.col("tpep_pickup_datetime")

@@ -75,12 +75,18 @@ def feature_retention(spark: SparkSession, source: str, month: str = DEFAULT_MON
 def all_months_features(spark: SparkSession, source: str) -> DataFrame:
     """Features of every month in one job; no series reaches across months."""
     ws = Workspace(spark, source)
+    months = write_all_months_features(ws)
+    return ws.store.read(FEATURES, schemas.FEATURES).where(F.col("month").isin(months))
+
+
+def write_all_months_features(ws: Workspace) -> list[str]:
+    """Write every month of the hourly and feature tables; returns the months."""
     months = ingest.write_all_months_hourly(ws)
     hourly = ws.store.read(HOURLY, schemas.HOURLY).where(F.col("month").isin(months))
     ws.store.write_months(feature_rows(hourly), FEATURES)
     for month in months:
         markers.write_marker(ws, FEATURES, month, markers.digest("features", markers.read_marker(ws, HOURLY, month) or ""))
-    return ws.store.read(FEATURES, schemas.FEATURES).where(F.col("month").isin(months))
+    return months
 
 
 def last_days_split(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:

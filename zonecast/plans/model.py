@@ -135,8 +135,7 @@ def gbt_forecast_all_months(spark: SparkSession, source: str) -> DataFrame:
     ordinary distributed MLlib job on the shared session.
     """
     ws = Workspace(spark, source)
-    months = [r["month"] for r in spark.read.parquet(ws.trips_path).select(F.col("source_month").alias("month")).distinct().collect()]
-    features.all_months_features(spark, source)
+    months = features.write_all_months_features(ws)
     with ThreadPoolExecutor(max_workers=max(1, len(months))) as pool:
         list(pool.map(lambda m: run_gbt(ws, m), sorted(months)))
     return ws.store.read(MODEL_PREDICTIONS, schemas.MODEL_PREDICTIONS).where(F.col("month").isin(months))

@@ -18,7 +18,7 @@ from zonecast.plans import baseline, evaluation, features, ingest
 from zonecast.plans import model as model_jobs
 from zonecast.plans.sql_parts import BASELINE_CTES, FEATURE_CTES, HOLDOUT_CTE, MONTH, hourly
 from zonecast.plans.workspace import DEFAULT_MONTH, Workspace
-from zonecast.sources.error_tables import read_error_csv
+from zonecast.sources.error_tables import read_error_tables
 
 STAGES = ("hourly", "features", "baseline_predictions", "model_predictions", "errors_by_zone", "errors_by_hour")
 
@@ -35,8 +35,7 @@ def run_month(ws: Workspace, month: str, settings: gbt.TreeSettings = gbt.TreeSe
     preds = model_jobs.run_gbt(ws, month, settings)
     out_dir = ws.path("evaluation", f"month={month}")
     evaluation.evaluate_predictions(ws.spark, preds.drop("month"), ws.zones, out_dir, keys=())
-    by_zone = read_error_csv(ws.spark, f"{out_dir}/{evaluation.ZONE_TABLE}", schemas.ERRORS_BY_ZONE)
-    by_hour = read_error_csv(ws.spark, f"{out_dir}/{evaluation.HOUR_TABLE}", schemas.ERRORS_BY_HOUR)
+    by_zone, by_hour = read_error_tables(ws.spark, out_dir, schemas.ERRORS_BY_ZONE, schemas.ERRORS_BY_HOUR)
     if by_hour is None:
         by_hour = ws.spark.createDataFrame([], schemas.ERRORS_BY_HOUR)
     return dict(zip(STAGES, (hourly, feats, base, preds, by_zone, by_hour)))

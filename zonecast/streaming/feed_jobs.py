@@ -38,6 +38,10 @@ from zonecast.sources.inputs import read_feed, read_feed_stream
 from zonecast.sources.store import path_exists
 from zonecast.streaming import feed as ops
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 TABLES = ("clean", "rejected", "counts", "late", "on_time_counts", "progress", "pending", "final")
 
 
@@ -157,13 +161,23 @@ def run_feed_stream(ws: Workspace, feed_path: str | None = None, max_files_per_t
     spark = ws.spark
     paths = feed_paths(ws)
     stream = ops.first_delivery_stream(read_feed_stream(spark, feed_path or ws.feed_path, max_files_per_trigger))
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(FeedSink(paths))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    # The per-record state grows with the feed: keep it in RocksDB (on local
+    # disk, checkpointed) rather than in executor memory, unless the session
+    # names another provider. A resumed query keeps the provider recorded in
+    # its checkpoint.
+    provider = spark.conf.get(STATE_STORE_CONF)
+    if provider == IN_MEMORY_STATE_STORE:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set(STATE_STORE_CONF, provider)
     query.awaitTermination()
     return paths
 
