@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+import logging
+
 from zonecast import schemas
 from zonecast.operators import baseline as base
 from zonecast.operators import evaluate, splits
@@ -15,6 +17,7 @@ from zonecast.sources.error_tables import write_error_csv
 from zonecast.sources.store import write_text
 
 TOP_BASELINE_ZONES = 10
+log = logging.getLogger(__name__)
 
 
 def scored_rows(hourly: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -51,6 +54,7 @@ def run_baseline(ws: Workspace, month: str) -> DataFrame:
     lines += [f"- zone_id {r['zone_id']}: {r['mae']}" for r in worst]
     write_text(ws.spark, ws.report_path(f"baseline_report_{month}.md"), "\n".join(lines) + "\n")
     markers.write_marker(ws, BASELINE_PREDICTIONS, month, markers.digest("baseline", source_marker))
+    log.info("baseline %s: MAE=%s RMSE=%s", month, metrics["mae"], metrics["rmse"])
     return stored
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import logging
+
 from zonecast import schemas
 from zonecast.operators import features as feats
 from zonecast.operators import splits
@@ -14,6 +16,9 @@ from zonecast.plans.workspace import DEFAULT_MONTH, FEATURE_RETENTION, FEATURES,
 from zonecast.sources.store import write_text
 
 
+log = logging.getLogger(__name__)
+
+
 def feature_rows(hourly: DataFrame) -> DataFrame:
     """Feature rows of hourly rows carrying ``month``; each (month, zone) is a series."""
     return feats.build_features(hourly, series_keys=("month", "zone_id")).select(*schemas.FEATURES.names)
@@ -38,6 +43,7 @@ def run_features(ws: Workspace, month: str) -> DataFrame:
         f"- rows after warm-up: {retention['rows_after']}\n- share kept: {retention['share_kept']}\n",
     )
     markers.write_marker(ws, FEATURES, month, markers.digest("features", source_marker))
+    log.info("features %s: kept %s of %s rows", month, retention["rows_after"], retention["rows_before"])
     return stored
 
 

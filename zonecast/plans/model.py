@@ -9,6 +9,7 @@ features or the settings changes the fingerprint and forces a new fit.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from zonecast.plans.workspace import DEFAULT_MONTH, FEATURES, MODEL_PREDICTIONS,
 from zonecast.sources.error_tables import write_error_csv
 from zonecast.sources.store import path_exists, read_text, write_text
 
+log = logging.getLogger(__name__)
 PREDICTION_COLUMNS = ("zone_id", "zone_name", "borough", "datetime_hour", "pickups", "pred")
 
 
@@ -99,6 +101,11 @@ def write_report(ws: Workspace, month: str, rows: DataFrame) -> None:
     ]
     lines += [f"- {r['feature']}: {r['splits']}" for r in counts]
     write_text(ws.spark, ws.report_path(f"gbt_report_{month}.md"), "\n".join(lines) + "\n")
+    log.info(
+        "gbt %s: last train hour %s, first test hour %s, sizes %s/%s, MAE=%s RMSE=%s",
+        month, summary["last_train_hour"], summary["first_test_hour"], summary["train_rows"],
+        summary["test_rows"], metrics["mae"], metrics["rmse"],
+    )
 
 
 def ensure_gbt(ws: Workspace, month: str, settings: gbt.TreeSettings = gbt.TreeSettings()) -> DataFrame:
@@ -114,6 +121,23 @@ def _labels_path(ws: Workspace, name: str, month: str) -> str:
     return ws.report_path(f"{name}_{month}.csv")
 
 
+def labelled_zone_report(spark: SparkSession, predictions: DataFrame, out_path: str, report_path: str) -> DataFrame:
+    """Errors by zone and label of a prediction table, written to ``out_path``.
+
+    The CSV (mae descending) and the top-15 report go to their own paths, not
+    to the canonical zone error table.
+    """
+    table = evaluate.errors_by_labelled_zone(predictions)
+    write_error_csv(table, out_path, [F.desc("mae"), F.asc("zone_id")])
+    top = evaluate.top_k(table, 15, [F.desc_nulls_last("mae"), F.asc("zone_id")]).orderBy("rank").collect()
+    write_text(
+        spark,
+        report_path,
+        "\n".join(f"{r['rank']}. zone {r['zone_id']} ({r['borough']}, {r['zone_name']}): mae {r['mae']}" for r in top) + "\n",
+    )
+    return table
+
+
 # Queries -------------------------------------------------------------------
 
 
@@ -193,15 +217,12 @@ def model_vs_baseline_accuracy(spark: SparkSession, source: str, month: str = DE
 def labelled_zone_report_job(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Errors by zone and label of the model predictions, to its own CSV path."""
     ws = Workspace(spark, source)
-    table = evaluate.errors_by_labelled_zone(model_predictions(ws, month))
-    write_error_csv(table, _labels_path(ws, "labelled_zone_errors", month), [F.desc("mae"), F.asc("zone_id")])
-    top = evaluate.top_k(table, 15, [F.desc_nulls_last("mae"), F.asc("zone_id")]).orderBy("rank").collect()
-    write_text(
-        ws.spark,
+    return labelled_zone_report(
+        spark,
+        model_predictions(ws, month),
+        _labels_path(ws, "labelled_zone_errors", month),
         ws.report_path(f"labelled_zone_report_{month}.md"),
-        "\n".join(f"{r['rank']}. zone {r['zone_id']} ({r['borough']}, {r['zone_name']}): mae {r['mae']}" for r in top) + "\n",
     )
-    return table
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------
