@@ -43,14 +43,21 @@ TARGET = "pickups"
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Boosting settings. 64 leaves are reached as a depth-6 level-wise tree."""
+    """Boosting settings.
+
+    800 trees at rate 0.05 with 80% of the inputs per split and seed 42. MLlib
+    grows trees level by level, so the leaf cap is a depth: depth 4 gives at
+    most 16 leaves, within the 64-leaf limit, and with at least 50 rows per
+    leaf it is the setting that beat the constant training mean on the
+    holdout of sparse months, where depth 6 overfits single pickups.
+    """
 
     trees: int = 800
     learning_rate: float = 0.05
-    max_depth: int = 6
+    max_depth: int = 4
     input_fraction: float = 0.8
     row_fraction: float = 1.0
-    min_rows_per_leaf: int = 20
+    min_rows_per_leaf: int = 50
     min_bins: int = 255
     seed: int = 42
     checkpoint_interval: int = 10
