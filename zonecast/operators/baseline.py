@@ -8,7 +8,7 @@ Means are over observed rows only: an empty hour is not a zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.measures import abs_error, mae, rmse, squared_error
@@ -36,18 +36,25 @@ def baseline_forecast(split: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame
     """Predict the test rows of a labelled split.
 
     Returns the test rows with ``pred`` and ``is_fallback`` (true when the
-    zone mean stood in for a missing seasonal slot). Both mean tables are
-    bounded by zones x 168 slots; the planner (AQE) broadcasts them when their
-    measured size allows and shuffles otherwise.
+    zone mean stood in for a missing seasonal slot). Both means are window
+    averages of the training rows' pickups over the zone's series (the slot
+    and the whole zone), so the labelled split is computed once and shuffled
+    once by zone; a zone's series is bounded by the hours in the month.
     """
-    train = split.where(F.col("side") == F.lit(TRAIN))
-    test = with_hour_of_week(split.where(F.col("side") == F.lit(TEST)))
-    seasonal = seasonal_means(train, keys).withColumnRenamed("pred", "seasonal_pred")
-    fallback = zone_means(train, keys)
-    scored = test.join(seasonal, on=[*keys, "zone_id", "hour_of_week"], how="left").join(
-        fallback, on=[*keys, "zone_id"], how="left"
+    is_train = F.col("side") == F.lit(TRAIN)
+    train_pickups = F.when(is_train, F.col("pickups"))
+    zone_w = Window.partitionBy(*keys, "zone_id")
+    slot_w = Window.partitionBy(*keys, "zone_id", "hour_of_week")
+    scored = with_hour_of_week(split).select(
+        *keys,
+        "zone_id",
+        "datetime_hour",
+        "pickups",
+        "side",
+        F.avg(train_pickups).over(slot_w).alias("seasonal_pred"),
+        F.avg(train_pickups).over(zone_w).alias("zone_mean"),
     )
-    return scored.select(
+    return scored.where(F.col("side") == F.lit(TEST)).select(
         *keys,
         "zone_id",
         "datetime_hour",
