@@ -60,7 +60,7 @@ def available_months(spark: SparkSession, source: str) -> DataFrame:
     return explore.available_months(ws.store.read(BASELINE_PREDICTIONS, schemas.BASELINE_PREDICTIONS))
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Result SQL (DuckDB) ------------------------------------------------------
 
 _SERIES = f"WITH {hourly(MONTH)}, {BASELINE_CTES}"
 

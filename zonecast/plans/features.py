@@ -109,7 +109,7 @@ def split_summary(spark: SparkSession, source: str, month: str = DEFAULT_MONTH)
     return summary.select(F.lit(month).alias("month"), *summary.columns)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Result SQL (DuckDB) ------------------------------------------------------
 
 FEATURE_TABLE_JOB_SQL = f"WITH {hourly(MONTH)}, {FEATURE_CTES} SELECT {FEATURE_COLUMNS} FROM features"
 

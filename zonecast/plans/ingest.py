@@ -142,7 +142,7 @@ def stage_month_rewrite(spark: SparkSession, source: str, months: tuple[str, ...
     return ws.store.read(HOURLY, schemas.HOURLY)
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Result SQL (DuckDB) ------------------------------------------------------
 
 
 ZONE_LOOKUP_SQL = f"WITH {ZONES} SELECT * FROM zones"

@@ -225,7 +225,7 @@ def labelled_zone_report_job(spark: SparkSession, source: str, month: str = DEFA
     )
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Result SQL (DuckDB) ------------------------------------------------------
 
 ASSEMBLE_FEATURES_SQL = f"""WITH {hourly(MONTH)}, {FEATURE_CTES}
 SELECT zone_id, datetime_hour, pickups::DOUBLE AS label, zone_id::DOUBLE AS zone, hour::DOUBLE AS hour,

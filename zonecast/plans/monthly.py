@@ -53,7 +53,7 @@ def monthly_forecast_run(spark: SparkSession, source: str, month: str = DEFAULT_
     return counts
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Result SQL (DuckDB) ------------------------------------------------------
 
 MONTHLY_FORECAST_RUN_SQL = f"""WITH {hourly(MONTH)}, {FEATURE_CTES}, {HOLDOUT_CTE}, {BASELINE_CTES},
 test AS (SELECT * FROM holdout WHERE side = 'test')

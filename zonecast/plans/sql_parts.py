@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL (DuckDB dialect) kept beside the queries.
+"""Building blocks of the result SQL (DuckDB dialect) kept beside the queries.
 
 Each query module states what its queries return as plain SQL over the input
 tables registered as views (``taxi_trips``, ``taxi_zones``, ``trip_feed``,

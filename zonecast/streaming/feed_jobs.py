@@ -281,7 +281,7 @@ def feed_lateness_profile(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Result SQL (DuckDB) ------------------------------------------------------
 
 _FEED = f"WITH {ZONES}, {FEED_CTES}"
 

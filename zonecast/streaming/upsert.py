@@ -116,7 +116,7 @@ def incremental_feature_refresh(spark: SparkSession, source: str, month: str = D
 
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------
+# Result SQL (DuckDB) ------------------------------------------------------
 
 _MERGED = f"""WITH {hourly(MONTH)}, {FEED_CTES},
 feed_counts AS (
