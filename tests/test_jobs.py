@@ -41,3 +41,20 @@ def test_features_need_a_stored_hourly_month(spark, small_dir, scratch_dir):
     ws = Workspace(spark, small_dir, root=f"{scratch_dir}/warehouse")
     with pytest.raises(FileNotFoundError):
         features.run_features(ws, "2031-01")
+
+
+def test_monthly_run_with_few_trees_matches_stage_counts(spark, small_dir, scratch_dir):
+    from compare import duckdb_rows
+    from zonecast.operators.model import TreeSettings
+    from zonecast.plans import model, monthly
+
+    ws = Workspace(spark, small_dir, root=f"{scratch_dir}/warehouse")
+    few = TreeSettings(trees=5, learning_rate=0.3)
+    tables = monthly.run_month(ws, "2025-04", settings=few)
+    counts = {stage: tables[stage].count() for stage in monthly.STAGES}
+    _, expected = duckdb_rows(small_dir, monthly.MONTHLY_FORECAST_RUN_SQL)
+    assert counts == {stage: n for stage, _, n in expected}
+    preds = tables["model_predictions"].collect()
+    assert all(r["pred"] == r["pred"] and abs(r["pred"]) < float("inf") for r in preds)
+    again = model.run_gbt(ws, "2025-04", few)
+    assert again.count() == counts["model_predictions"]
