@@ -70,11 +70,12 @@ def ensure_baseline(ws: Workspace, month: str) -> DataFrame:
 def write_all_months_baseline(ws: Workspace) -> DataFrame:
     """Backtest every month on its own and write every month's predictions.
 
-    Returns the scored test rows (with ``month`` and ``is_fallback``).
+    Returns the scored test rows (with ``month`` and ``is_fallback``), cached:
+    they are at most a quarter of the hourly rows.
     """
     months = ingest.write_all_months_hourly(ws)
     hourly = ws.store.read(HOURLY, schemas.HOURLY).where(F.col("month").isin(months))
-    scored = scored_rows(hourly, keys=("month",))
+    scored = scored_rows(hourly, keys=("month",)).persist()
     ws.store.write_months(scored.select("month", "zone_id", "datetime_hour", "pickups", "pred"), BASELINE_PREDICTIONS)
     for month in months:
         marker = markers.digest("baseline", markers.read_marker(ws, HOURLY, month) or "")
@@ -137,7 +138,9 @@ def all_months_baseline_metrics(spark: SparkSession, source: str) -> DataFrame:
     written.
     """
     scored = write_all_months_baseline(Workspace(spark, source))
-    return base.baseline_metrics(scored, keys=("month",))
+    metrics = base.baseline_metrics(scored, keys=("month",)).checkpoint(eager=True)
+    scored.unpersist()
+    return metrics
 
 
 def baseline_zone_mae(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:

@@ -56,7 +56,7 @@ def available_months(spark: SparkSession, source: str) -> DataFrame:
     The baseline runs first for every monthly file, each month on its own.
     """
     ws = Workspace(spark, source)
-    baseline.write_all_months_baseline(ws)
+    baseline.write_all_months_baseline(ws).unpersist()
     return explore.available_months(ws.store.read(BASELINE_PREDICTIONS, schemas.BASELINE_PREDICTIONS))
 
 
