@@ -58,3 +58,14 @@ def test_monthly_run_with_few_trees_matches_stage_counts(spark, small_dir, scrat
     assert all(r["pred"] == r["pred"] and abs(r["pred"]) < float("inf") for r in preds)
     again = model.run_gbt(ws, "2025-04", few)
     assert again.count() == counts["model_predictions"]
+
+
+def test_monthly_run_on_odd_tables(spark, odd_dir, scratch_dir):
+    from zonecast.operators.model import TreeSettings
+    from zonecast.plans import monthly
+
+    ws = Workspace(spark, odd_dir, root=f"{scratch_dir}/warehouse")
+    tables = monthly.run_month(ws, "2025-03", settings=TreeSettings(trees=3, learning_rate=0.3))
+    preds = tables["model_predictions"]
+    assert preds.count() > 0
+    assert preds.where("pred IS NULL OR isnan(pred)").count() == 0

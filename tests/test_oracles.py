@@ -73,3 +73,8 @@ def test_matches_sql_small(spark, small_dir, query, sql):
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=IDS)
 def test_matches_sql_odd(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
+
+
+@pytest.mark.parametrize(("query", "sql"), CASES, ids=IDS)
+def test_matches_sql_medium(spark, medium_dir, query, sql):
+    assert_same(query(spark, medium_dir), medium_dir, sql)
