@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from zonecast.plans import baseline, dashboard, evaluation, features, ingest, model, monthly
+from zonecast.plans import baseline, dashboard, evaluation, features, ingest, model
 from zonecast.streaming import feed_jobs, upsert
 
 CASES = [
