@@ -18,6 +18,7 @@ ZONES = "zone_id int, borough string, zone_name string, service_zone string"
 
 @pytest.fixture
 def zones(spark):
+    # Made-up zone labels for the tests.
     return spark.createDataFrame(
         [(1, "Northside", "Alder Park", "Inner Ring"), (2, "Northside", "Birch Hill", "Inner Ring"), (264, "Unknown", None, None)],
         ZONES,

@@ -53,6 +53,7 @@ def test_zone_series_kpis_and_long_form(series):
 
 
 def test_catalog_order_and_labels(spark):
+    # Made-up zone labels for the tests.
     rows = [(3, "Bronx", "b"), (1, None, "a"), (2, "Bronx", None), (4, "Astoria", "z"), (3, "Bronx", "a")]
     labelled = spark.createDataFrame(rows, "zone_id int, borough string, zone_name string")
     catalog = explore.zone_catalog(labelled).collect()
@@ -62,6 +63,7 @@ def test_catalog_order_and_labels(spark):
 
 
 def test_predictions_keep_their_zone_name(spark):
+    # Made-up zone labels for the tests.
     preds = spark.createDataFrame([(1, "Own name"), (2, None)], "zone_id int, zone_name string")
     zones = spark.createDataFrame(
         [(1, "Bronx", "Lookup name", "Inner Ring"), (2, "Queens", "Other", "Outer Ring")],

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.time import floor_to_hour, minutes_between
 
+# Cleaning bounds: trip duration in minutes (both ends excluded) and distance
+# in miles (must be greater).
 MIN_DURATION_MIN = 0.0
 MAX_DURATION_MIN = 240.0
 MIN_DISTANCE = 0.0

@@ -11,6 +11,7 @@ from zonecast.functions.time import to_timestamp_ntz
 from zonecast.operators.joins import lookup_join
 
 SERIES_COLUMNS = ("datetime_hour", "zone_id", "pickups", "pred")
+# Month listed when no predictions are saved yet.
 DEFAULT_MONTH = "2024-01"
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.time import day_of_week
 
+# Row offsets of the lags and row counts of the trailing means.
 LAG_OFFSETS = (1, 2, 24, 168)
 ROLLING_SIZES = (3, 6, 24, 168)
 # Features a row must have to be kept; weekly ones may stay null.

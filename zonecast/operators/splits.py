@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 TRAIN = "train"
 TEST = "test"
+# Share of rows that train in the positional split; length of the holdout.
 TRAIN_FRACTION = 0.75
 HOLDOUT_DAYS = 7
 
