@@ -97,3 +97,24 @@ def test_many_small_batches_match_one_batch(spark, feed_source):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
     final_many = feed_jobs.read_table(many, feed_jobs.feed_paths(many), "final", feed_jobs.COUNTS_SCHEMA)
     assert final_many.groupBy("zone_id", "datetime_hour").count().where(F.col("count") > 1).count() == 0
+
+
+def test_hours_are_emitted_once_across_many_batches(spark, feed_source):
+    # Made-up deliveries: a late arrival that closes every open hour, then a new hour.
+    write_feed_file(f"{feed_source}/trip_feed.parquet", "part-1.parquet", SECOND_FILE)
+    write_feed_file(f"{feed_source}/trip_feed.parquet", "part-2.parquet", [rec(20, 200.0, "2025-04-12 09:00:00", "2025-04-12 09:10:00")])
+    write_feed_file(f"{feed_source}/trip_feed.parquet", "part-3.parquet", [rec(21, 201.0, "2025-04-18 16:00:00", "2025-04-18 16:10:00")])
+    ws = Workspace(spark, feed_source, root=f"{feed_source}/batches")
+    feed_jobs.run_feed_stream(ws, max_files_per_trigger=1)
+    paths = feed_jobs.feed_paths(ws)
+    final = feed_jobs.read_table(ws, paths, "final", feed_jobs.COUNTS_SCHEMA)
+    assert final.groupBy("zone_id", "datetime_hour").count().where(F.col("count") > 1).count() == 0
+    on_time = feed_jobs.read_table(ws, paths, "on_time_counts", feed_jobs.COUNTS_SCHEMA)
+    expected = {(r["zone_id"], r["datetime_hour"]): r["p"] for r in on_time.groupBy("zone_id", "datetime_hour").agg(F.sum("pickups").alias("p")).collect()}
+    emitted = {(r["zone_id"], r["datetime_hour"]): r["pickups"] for r in final.collect()}
+    last = feed_jobs._latest_before(spark, paths.table("progress"), 2**62)[1].first()
+    assert last["pending_batch"] is not None
+    pending = spark.read.parquet(f"{paths.table('pending')}/batch_id={last['pending_batch']}").collect()
+    emitted.update({(r["zone_id"], r["datetime_hour"]): r["pickups"] for r in pending})
+    assert emitted == expected
+    assert (1, datetime(2025, 4, 18, 16)) in emitted

@@ -71,8 +71,8 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The partition of the latest batch before ``batch_id`` written to ``path``.
+def _latest_before(spark: SparkSession, path: str, batch_id: int) -> tuple[int, DataFrame] | None:
+    """The latest batch before ``batch_id`` written to ``path``, and its partition.
 
     Only that one partition is read, so the cost does not grow with the
     number of batches the stream has processed.
@@ -91,16 +91,23 @@ def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame |
                 earlier.append(number)
     if not earlier:
         return None
-    return spark.read.parquet(f"{path}/batch_id={max(earlier)}")
+    latest = max(earlier)
+    return latest, spark.read.parquet(f"{path}/batch_id={latest}")
+
+
+PROGRESS_SCHEMA = "latest_received_at timestamp_ntz, pending_batch bigint"
 
 
 class FeedSink:
     """``foreachBatch`` sink writing every feed table for one micro-batch.
 
     Besides the per-batch tables it carries two small pieces of state from
-    batch to batch, each read from the previous batch's partition only: the
-    latest arrival time seen (``progress``) and the on-time counts of hours
-    that are not final yet (``pending``, at most 25 hours of zone-hours).
+    batch to batch: the on-time counts of hours that are not final yet
+    (``pending``, at most 25 hours of zone-hours) and a ``progress`` row with
+    the latest arrival time seen and the batch whose ``pending`` partition is
+    current (null when no hour is open). The progress row is written last, so
+    it points only at complete state; each batch reads one progress partition
+    and at most one pending partition.
     """
 
     def __init__(self, paths: FeedPaths):
@@ -120,22 +127,27 @@ class FeedSink:
         _write_batch(on_time_counts, self.paths.table("on_time_counts"), batch_id)
 
         before = _latest_before(spark, self.paths.table("progress"), batch_id)
-        previous = before.first()["latest_received_at"] if before is not None else None
+        previous = before[1].first() if before is not None else None
         latest = batch.agg(F.max("received_at")).first()[0]
-        if previous is not None and (latest is None or previous > latest):
-            latest = previous
-        progress = spark.createDataFrame([(latest,)], "latest_received_at timestamp_ntz")
+        if previous is not None and previous["latest_received_at"] is not None:
+            if latest is None or previous["latest_received_at"] > latest:
+                latest = previous["latest_received_at"]
+        pending_batch = previous["pending_batch"] if previous is not None else None
+        still_open = self._emit_final(spark, batch_id, on_time_counts, latest, pending_batch)
+        progress = spark.createDataFrame([(latest, batch_id if still_open else None)], PROGRESS_SCHEMA)
         _write_batch(progress, self.paths.table("progress"), batch_id)
-        self._emit_final(spark, batch_id, on_time_counts, latest)
         checked.unpersist()
         clean.unpersist()
         batch.unpersist()
 
-    def _emit_final(self, spark: SparkSession, batch_id: int, on_time_counts: DataFrame, latest) -> None:
-        """Emit zone-hours whose deadline has passed; keep the rest pending."""
-        pending = _latest_before(spark, self.paths.table("pending"), batch_id)
-        if pending is not None:
-            on_time_counts = pending.drop("batch_id").unionByName(on_time_counts)
+    def _emit_final(self, spark: SparkSession, batch_id: int, on_time_counts: DataFrame, latest, pending_batch) -> bool:
+        """Emit zone-hours whose deadline has passed; keep the rest pending.
+
+        Returns whether any hour stays open.
+        """
+        if pending_batch is not None:
+            pending = spark.read.parquet(f"{self.paths.table('pending')}/batch_id={pending_batch}")
+            on_time_counts = pending.unionByName(on_time_counts)
         combined = (
             on_time_counts.groupBy("zone_id", "datetime_hour")
             .agg(F.sum("pickups").cast("bigint").alias("pickups"))
@@ -146,8 +158,12 @@ class FeedSink:
         else:
             is_final = ops.final_deadline(F.col("datetime_hour")) < F.lit(latest)
         _write_batch(combined.where(is_final), self.paths.table("final"), batch_id)
-        _write_batch(combined.where(~is_final), self.paths.table("pending"), batch_id)
+        open_hours = combined.where(~is_final).persist()
+        _write_batch(open_hours, self.paths.table("pending"), batch_id)
+        still_open = open_hours.limit(1).count() > 0
+        open_hours.unpersist()
         combined.unpersist()
+        return still_open
 
 
 def run_feed_stream(ws: Workspace, feed_path: str | None = None, max_files_per_trigger: int | None = None):
@@ -241,9 +257,10 @@ def stream_hourly_demand_final(spark: SparkSession, source: str) -> DataFrame:
     ws = Workspace(spark, source)
     paths = run_feed_stream(ws)
     counts = read_table(ws, paths, "final", COUNTS_SCHEMA)
-    still_open = _latest_before(spark, paths.table("pending"), 2**62)
-    if still_open is not None:
-        counts = counts.unionByName(still_open.drop("batch_id"))
+    last = _latest_before(spark, paths.table("progress"), 2**62)
+    pending_batch = last[1].first()["pending_batch"] if last is not None else None
+    if pending_batch is not None:
+        counts = counts.unionByName(spark.read.parquet(f"{paths.table('pending')}/batch_id={pending_batch}"))
     # A record delivered out of arrival order after its hour was emitted is
     # emitted again as a correction; summing keeps one count per zone-hour.
     return counts.groupBy("zone_id", "datetime_hour").agg(F.sum("pickups").cast("bigint").alias("pickups"))
