@@ -125,3 +125,12 @@ def test_error_csv_round_trip(spark, scratch_dir):
     back = read_error_csv(spark, path, schemas.ERRORS_BY_ZONE)
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in df.orderBy(F.desc("mae")).collect()]
     assert read_error_csv(spark, f"{scratch_dir}/never_written", schemas.ERRORS_BY_ZONE) is None
+
+
+def test_project_predictions_puts_labels_after_the_zone(spark):
+    df = spark.createDataFrame(
+        [(1, "2025-04-01 00:00:00", 3, 2.5, "Queens", "Made-up name", 7)],
+        "zone_id int, datetime_hour string, pickups bigint, pred double, borough string, zone_name string, extra int",
+    )
+    assert evaluate.project_predictions(df).columns == ["zone_id", "zone_name", "borough", "datetime_hour", "pickups", "pred"]
+    assert evaluate.project_predictions(df.drop("borough", "zone_name")).columns == ["zone_id", "datetime_hour", "pickups", "pred"]

@@ -33,6 +33,7 @@ def load_series_table(df: DataFrame) -> DataFrame:
     ).orderBy("zone_id", "datetime_hour")
 
 
+
 def predictions_with_zones(preds: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``borough`` and ``service_zone`` from the lookup.
 

@@ -45,7 +45,7 @@ def run_baseline(ws: Workspace, month: str) -> DataFrame:
     hourly = ws.store.read_month(HOURLY, month, schemas.HOURLY).drop("month")
     source_marker = markers.read_marker(ws, HOURLY, month) or ""
     scored = scored_rows(hourly)
-    ws.store.write_month(scored.select("zone_id", "datetime_hour", "pickups", "pred"), BASELINE_PREDICTIONS, month)
+    ws.store.write_month(evaluate.project_predictions(scored), BASELINE_PREDICTIONS, month)
     stored = ws.store.read_month(BASELINE_PREDICTIONS, month, schemas.BASELINE_PREDICTIONS)
     metrics = evaluate.overall_metrics(stored, keys=()).first()
     worst = top_zones(zone_mae(stored)).collect()

@@ -75,7 +75,7 @@ def run_gbt(ws: Workspace, month: str, settings: gbt.TreeSettings = gbt.TreeSett
         model = gbt.fit_model(train, settings)
         train.unpersist()
         gbt.save_model(model, model_dir)
-        scored = gbt.forecast(model, test).select(*PREDICTION_COLUMNS)
+        scored = evaluate.project_predictions(gbt.forecast(model, test))
         ws.store.write_month(scored, MODEL_PREDICTIONS, month)
         write_text(ws.spark, fp_path, mark)
         write_report(ws, month, rows)
