@@ -60,6 +60,7 @@ CASES = [
     (upsert.hourly_demand_upsert, upsert.HOURLY_DEMAND_UPSERT_SQL),
     (upsert.incremental_feature_refresh, upsert.INCREMENTAL_FEATURE_REFRESH_SQL),
     (baseline.zone_demand_profile, baseline.ZONE_DEMAND_PROFILE_SQL),
+    (baseline.zone_error_drift, baseline.ZONE_ERROR_DRIFT_SQL),
     (feed_jobs.feed_lateness_profile, feed_jobs.FEED_LATENESS_PROFILE_SQL),
 ]
 IDS = [fn.__name__ for fn, _ in CASES]
