@@ -69,3 +69,18 @@ def test_monthly_run_on_odd_tables(spark, odd_dir, scratch_dir):
     preds = tables["model_predictions"]
     assert preds.count() > 0
     assert preds.where("pred IS NULL OR isnan(pred)").count() == 0
+
+
+def test_common_row_comparison_matches_brute_force(spark):
+    from datetime import datetime
+
+    from zonecast.plans import model
+
+    t = datetime(2025, 4, 1)
+    cols = "zone_id int, datetime_hour timestamp_ntz, pickups bigint, pred double"
+    model_rows = spark.createDataFrame([(1, t, 4, 3.0), (2, t, 2, 2.5), (3, t, 7, 1.0)], cols)
+    base_rows = spark.createDataFrame([(1, t, 4, 5.0), (2, t, 2, None), (4, t, 1, 1.0)], cols)
+    row = model.compare_on_common_rows(model_rows, base_rows).first()
+    assert row["rows"] == 1
+    assert (row["model_mae"], row["baseline_mae"]) == (1.0, 1.0)
+    assert row["model_rmse"] == 1.0 and row["baseline_rmse"] == 1.0

@@ -225,6 +225,39 @@ def labelled_zone_report_job(spark: SparkSession, source: str, month: str = DEFA
     )
 
 
+def compare_on_common_rows(model_rows: DataFrame, baseline_rows: DataFrame) -> DataFrame:
+    """MAE and RMSE of both forecasts over the zone-hours both predicted.
+
+    An inner join on (zone_id, datetime_hour): both sides hold at most one
+    row per zone-hour of the month.
+    """
+    m = model_rows.select("zone_id", "datetime_hour", "pickups", F.col("pred").alias("model_pred"))
+    b = baseline_rows.where(F.col("pred").isNotNull()).select(
+        "zone_id", "datetime_hour", F.col("pred").alias("baseline_pred")
+    )
+    both = m.join(b, on=["zone_id", "datetime_hour"], how="inner")
+    model_err = F.col("pickups").cast("double") - F.col("model_pred")
+    base_err = F.col("pickups").cast("double") - F.col("baseline_pred")
+    return both.agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.avg(F.abs(model_err)).alias("model_mae"),
+        F.sqrt(F.avg(model_err * model_err)).alias("model_rmse"),
+        F.avg(F.abs(base_err)).alias("baseline_mae"),
+        F.sqrt(F.avg(base_err * base_err)).alias("baseline_rmse"),
+    )
+
+
+def model_vs_baseline_same_rows(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Model and baseline accuracy on the holdout rows the baseline also predicts.
+
+    The 7-day holdout and the last quarter of the rows overlap; on the
+    overlap the two forecasts are directly comparable.
+    """
+    ws = Workspace(spark, source)
+    table = compare_on_common_rows(model_predictions(ws, month), baseline.ensure_baseline(ws, month))
+    return table.select(F.lit(month).alias("month"), *table.columns)
+
+
 # Result SQL (DuckDB) ------------------------------------------------------
 
 ASSEMBLE_FEATURES_SQL = f"""WITH {hourly(MONTH)}, {FEATURE_CTES}
