@@ -9,9 +9,19 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+# Size checks already made in this process, by query plan: a lookup read the
+# same way is counted once, not at every join.
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def fits_broadcast(small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether ``small`` has at most ``row_limit`` rows (counts at most limit + 1)."""
-    return small.limit(row_limit + 1).count() <= row_limit
+    key = (small.semanticHash(), row_limit)
+    if key not in _checked:
+        if len(_checked) > 256:
+            _checked.clear()
+        _checked[key] = small.limit(row_limit + 1).count() <= row_limit
+    return _checked[key]
 
 
 def lookup_join(
