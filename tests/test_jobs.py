@@ -84,3 +84,20 @@ def test_common_row_comparison_matches_brute_force(spark):
     assert row["rows"] == 1
     assert (row["model_mae"], row["baseline_mae"]) == (1.0, 1.0)
     assert row["model_rmse"] == 1.0 and row["baseline_rmse"] == 1.0
+
+
+def test_trip_files_partitioned_by_month_give_the_same_hours(spark, small_dir, scratch_dir):
+    source = f"{scratch_dir}/partitioned"
+    spark.read.parquet(f"{small_dir}/taxi_trips.parquet").write.partitionBy("source_month").parquet(
+        f"{source}/taxi_trips.parquet"
+    )
+    flat = Workspace(spark, small_dir, root=f"{scratch_dir}/flat")
+    split = Workspace(spark, source, root=f"{scratch_dir}/split", zones_path=f"{small_dir}/taxi_zones.parquet")
+    a = ingest.hourly_for_month(flat, "2025-04")
+    b = ingest.hourly_for_month(split, "2025-04")
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    first = ingest.ensure_hourly(split, "2025-04").count()
+    assert ingest.ensure_hourly(split, "2025-04").count() == first
+    from zonecast.plans import markers
+
+    assert markers.is_current(split, HOURLY, "2025-04", markers.trips_inputs(split, "2025-04"))

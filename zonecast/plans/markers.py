@@ -55,8 +55,15 @@ def write_marker(ws: Workspace, stage: str, month: str, value: str) -> None:
 
 
 def trips_inputs(ws: Workspace, month: str) -> str:
-    """What a month's hourly rows are built from: the trip and zone files."""
-    return digest("hourly", month, listing(ws, ws.trips_path), listing(ws, ws.zones_path))
+    """What a month's hourly rows are built from: the trip and zone files.
+
+    When the trip files are stored partitioned by ``source_month``, only the
+    month's own folder is listed, so the check stays cheap however many
+    months the dataset holds.
+    """
+    month_folder = f"{ws.trips_path}/source_month={month}"
+    trips = month_folder if path_exists(ws.spark, month_folder) else ws.trips_path
+    return digest("hourly", month, listing(ws, trips), listing(ws, ws.zones_path))
 
 
 def is_current(ws: Workspace, stage: str, month: str, expected: str) -> bool:
