@@ -111,10 +111,8 @@ def test_hours_are_emitted_once_across_many_batches(spark, feed_source):
     assert final.groupBy("zone_id", "datetime_hour").count().where(F.col("count") > 1).count() == 0
     on_time = feed_jobs.read_table(ws, paths, "on_time_counts", feed_jobs.COUNTS_SCHEMA)
     expected = {(r["zone_id"], r["datetime_hour"]): r["p"] for r in on_time.groupBy("zone_id", "datetime_hour").agg(F.sum("pickups").alias("p")).collect()}
-    emitted = {(r["zone_id"], r["datetime_hour"]): r["pickups"] for r in final.collect()}
-    last = feed_jobs._latest_before(spark, paths.table("progress"), 2**62)[1].first()
-    assert last["pending_batch"] is not None
-    pending = spark.read.parquet(f"{paths.table('pending')}/batch_id={last['pending_batch']}").collect()
-    emitted.update({(r["zone_id"], r["datetime_hour"]): r["pickups"] for r in pending})
+    pending = feed_jobs.open_hours(ws, paths)
+    assert pending is not None
+    emitted = {(r["zone_id"], r["datetime_hour"]): r["pickups"] for r in feed_jobs.final_counts(ws, paths).collect()}
     assert emitted == expected
     assert (1, datetime(2025, 4, 18, 16)) in emitted

@@ -218,6 +218,26 @@ COUNTS_SCHEMA = "zone_id int, datetime_hour timestamp_ntz, pickups bigint"
 LATE_SCHEMA = "record_id bigint, zone_id int, datetime_hour timestamp_ntz, received_at timestamp_ntz, hours_late double"
 
 
+def open_hours(ws: Workspace, paths: FeedPaths) -> DataFrame | None:
+    """On-time counts of the zone-hours not final yet, or ``None`` when none is open."""
+    last = _latest_before(ws.spark, paths.table("progress"), 2**62)
+    pending_batch = last[1].first()["pending_batch"] if last is not None else None
+    if pending_batch is None:
+        return None
+    return ws.spark.read.parquet(f"{paths.table('pending')}/batch_id={pending_batch}")
+
+
+def final_counts(ws: Workspace, paths: FeedPaths) -> DataFrame:
+    """On-time counts per zone-hour: the emitted final hours plus the open ones."""
+    counts = read_table(ws, paths, "final", COUNTS_SCHEMA)
+    still_open = open_hours(ws, paths)
+    if still_open is not None:
+        counts = counts.unionByName(still_open)
+    # A record delivered out of arrival order after its hour was emitted is
+    # emitted again as a correction; summing keeps one count per zone-hour.
+    return counts.groupBy("zone_id", "datetime_hour").agg(F.sum("pickups").cast("bigint").alias("pickups"))
+
+
 def running_counts(ws: Workspace, paths: FeedPaths) -> DataFrame:
     counts = read_table(ws, paths, "counts", COUNTS_SCHEMA)
     return counts.groupBy("zone_id", "datetime_hour").agg(F.sum("pickups").cast("bigint").alias("pickups"))
@@ -256,14 +276,7 @@ def stream_hourly_demand_final(spark: SparkSession, source: str) -> DataFrame:
     """
     ws = Workspace(spark, source)
     paths = run_feed_stream(ws)
-    counts = read_table(ws, paths, "final", COUNTS_SCHEMA)
-    last = _latest_before(spark, paths.table("progress"), 2**62)
-    pending_batch = last[1].first()["pending_batch"] if last is not None else None
-    if pending_batch is not None:
-        counts = counts.unionByName(spark.read.parquet(f"{paths.table('pending')}/batch_id={pending_batch}"))
-    # A record delivered out of arrival order after its hour was emitted is
-    # emitted again as a correction; summing keeps one count per zone-hour.
-    return counts.groupBy("zone_id", "datetime_hour").agg(F.sum("pickups").cast("bigint").alias("pickups"))
+    return final_counts(ws, paths)
 
 
 def late_feed_records(spark: SparkSession, source: str) -> DataFrame:
