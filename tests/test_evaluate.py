@@ -134,3 +134,17 @@ def test_project_predictions_puts_labels_after_the_zone(spark):
     )
     assert evaluate.project_predictions(df).columns == ["zone_id", "zone_name", "borough", "datetime_hour", "pickups", "pred"]
     assert evaluate.project_predictions(df.drop("borough", "zone_name")).columns == ["zone_id", "datetime_hour", "pickups", "pred"]
+
+
+def test_error_quantiles_by_hour_are_row_errors_within_rank_error(spark):
+    rng = np.random.default_rng(11)
+    ts = datetime(2025, 4, 7, 9)
+    rows = [(1, 5, ts, int(a), float(a) + float(e)) for a, e in zip(rng.integers(0, 50, 300), rng.normal(0, 3, 300))]
+    df = spark.createDataFrame(rows, "run_id bigint, zone_id int, datetime_hour timestamp_ntz, pickups bigint, pred double")
+    row = evaluate.error_quantiles_by_hour(df).first()
+    errors = sorted(abs(a - p) for _, _, _, a, p in rows)
+    n = len(errors)
+    assert (row["day_of_week"], row["hour"], row["n"]) == (0, 9, n)
+    for q, value in ((0.5, row["p50_abs_err"]), (0.95, row["p95_abs_err"])):
+        ranks = [j + 1 for j, v in enumerate(errors) if v == value]
+        assert ranks and min(abs(j - math.ceil(q * n)) for j in ranks) <= max(1, 0.01 * n)

@@ -182,6 +182,11 @@ def approx_p95_by_zone(spark: SparkSession, source: str) -> DataFrame:
     return evaluate.approx_errors_by_zone(normalized(Workspace(spark, source)))
 
 
+def error_quantiles_by_hour(spark: SparkSession, source: str) -> DataFrame:
+    """Per run, weekday and hour: MAE with sketched median and p95 of the absolute error."""
+    return evaluate.error_quantiles_by_hour(normalized(Workspace(spark, source)))
+
+
 ROUNDTRIP_SCHEMA = schemas.with_leading(schemas.ERRORS_BY_ZONE, T.StructField("run_id", T.LongType()))
 
 
