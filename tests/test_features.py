@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from zonecast.functions.time import ntz_literal
 from zonecast.operators.features import build_features, feature_retention
 
 START = datetime(2024, 1, 1)
@@ -57,10 +58,10 @@ def test_calendar_fields(ramp):
 def test_changing_a_target_never_changes_its_own_or_earlier_features(spark, ramp):
     changed = ramp.withColumn(
         "pickups",
-        F.when((F.col("zone_id") == 1) & (F.col("datetime_hour") == F.lit(START + timedelta(hours=100))), F.lit(999)).otherwise(F.col("pickups")),
+        F.when((F.col("zone_id") == 1) & (F.col("datetime_hour") == ntz_literal(START + timedelta(hours=100))), F.lit(999)).otherwise(F.col("pickups")),
     )
     cols = ["lag_1", "lag_2", "lag_24", "lag_168", "roll_mean_3", "roll_mean_6", "roll_mean_24", "roll_mean_168"]
-    cut = F.lit(START + timedelta(hours=100))
+    cut = ntz_literal(START + timedelta(hours=100))
     before = build_features(ramp).where(F.col("datetime_hour") <= cut).select("zone_id", "datetime_hour", *cols)
     after = build_features(changed).where(F.col("datetime_hour") <= cut).select("zone_id", "datetime_hour", *cols)
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0

@@ -116,3 +116,15 @@ def test_hours_are_emitted_once_across_many_batches(spark, feed_source):
     emitted = {(r["zone_id"], r["datetime_hour"]): r["pickups"] for r in feed_jobs.final_counts(ws, paths).collect()}
     assert emitted == expected
     assert (1, datetime(2025, 4, 18, 16)) in emitted
+
+
+def test_final_emission_ignores_the_session_time_zone(spark, feed_source):
+    # The hour 2025-04-10 08:00 becomes final once a record arrives after
+    # 2025-04-11 09:00 wall-clock time; a zoned literal would move that by hours.
+    write_feed_file(f"{feed_source}/trip_feed.parquet", "part-1.parquet", [rec(30, 25.5, "2025-04-10 10:00:00", "2025-04-10 10:05:00")])
+    ws = Workspace(spark, feed_source, root=f"{feed_source}/zones-of-time")
+    feed_jobs.run_feed_stream(ws, max_files_per_trigger=1)
+    paths = feed_jobs.feed_paths(ws)
+    final = {(r["zone_id"], r["datetime_hour"]) for r in feed_jobs.read_table(ws, paths, "final", feed_jobs.COUNTS_SCHEMA).collect()}
+    assert (1, datetime(2025, 4, 10, 8)) in final
+    assert (1, datetime(2025, 4, 10, 10)) not in final

@@ -7,6 +7,8 @@ expressions here never pass through the session time zone, so a pickup at
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,18 @@ def parse_time_text(col: Column) -> Column:
     )
 
 
+def ntz_literal(value: datetime | None) -> Column:
+    """A wall-clock ``TIMESTAMP_NTZ`` literal.
+
+    ``F.lit`` turns a Python datetime into a zoned ``TIMESTAMP``, which the
+    session time zone then shifts when it meets a ``TIMESTAMP_NTZ`` column;
+    going through text keeps the wall-clock value.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def to_timestamp_ntz(col: Column, strict: bool = False) -> Column:
     """Convert a timestamp or text column to ``TIMESTAMP_NTZ``.
 

@@ -112,5 +112,5 @@ def available_months(stored_months: DataFrame, default: str = DEFAULT_MONTH) ->
     """Months with at least one stored row, ascending; ``default`` when none."""
     months = stored_months.select("month").distinct()
     if months.limit(1).count() == 0:
-        return stored_months.sparkSession.createDataFrame([(default,)], "month string")
+        return stored_months.sparkSession.range(1).select(F.lit(default).cast("string").alias("month"))
     return months.orderBy("month")

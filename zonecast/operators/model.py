@@ -164,7 +164,11 @@ def split_counts(spark: SparkSession, model_path: str) -> DataFrame:
         .groupBy(F.col("nodeData.split.featureIndex").alias("feature_index"))
         .agg(F.count(F.lit(1)).alias("splits"))
     )
-    names = spark.createDataFrame(list(enumerate(INPUTS)), "feature_index int, feature string")
+    index = F.col("id").cast("int")
+    names = spark.range(len(INPUTS)).select(
+        index.alias("feature_index"),
+        F.element_at(F.array(*[F.lit(name) for name in INPUTS]), index + 1).alias("feature"),
+    )
     return (
         names.join(F.broadcast(used), on="feature_index", how="left")
         .select("feature", F.coalesce("splits", F.lit(0)).cast("bigint").alias("splits"))

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from zonecast.operators.demand import with_zone_labels
 from zonecast.plans.sql_parts import FEED_CTES, ZONES
 from zonecast.plans.workspace import Workspace
-from zonecast.functions.time import hours_between
+from zonecast.functions.time import hours_between, ntz_literal
 from zonecast.sources.inputs import read_feed, read_feed_stream
 from zonecast.sources.store import path_exists
 from zonecast.streaming import feed as ops
@@ -134,7 +134,10 @@ class FeedSink:
                 latest = previous["latest_received_at"]
         pending_batch = previous["pending_batch"] if previous is not None else None
         still_open = self._emit_final(spark, batch_id, on_time_counts, latest, pending_batch)
-        progress = spark.createDataFrame([(latest, batch_id if still_open else None)], PROGRESS_SCHEMA)
+        progress = spark.range(1).select(
+            ntz_literal(latest).alias("latest_received_at"),
+            F.lit(batch_id if still_open else None).cast("bigint").alias("pending_batch"),
+        )
         _write_batch(progress, self.paths.table("progress"), batch_id)
         checked.unpersist()
         clean.unpersist()
@@ -156,7 +159,7 @@ class FeedSink:
         if latest is None:
             is_final = F.lit(False)
         else:
-            is_final = ops.final_deadline(F.col("datetime_hour")) < F.lit(latest)
+            is_final = ops.final_deadline(F.col("datetime_hour")) < ntz_literal(latest)
         _write_batch(combined.where(is_final), self.paths.table("final"), batch_id)
         open_hours = combined.where(~is_final).persist()
         _write_batch(open_hours, self.paths.table("pending"), batch_id)
