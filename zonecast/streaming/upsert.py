@@ -28,7 +28,8 @@ LEDGER_SCHEMA = "record_id bigint, zone_id int, datetime_hour timestamp_ntz, mon
 
 
 def month_of(ts) -> F.Column:
-    return F.date_format(ts, "yyyy-MM")
+    """``yyyy-MM`` of a wall-clock timestamp, from its calendar fields."""
+    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
 
 
 def clean_feed_for_month(feed: DataFrame, month: str) -> DataFrame:
