@@ -61,6 +61,8 @@ CASES = [
     (upsert.incremental_feature_refresh, upsert.INCREMENTAL_FEATURE_REFRESH_SQL),
     (baseline.zone_demand_profile, baseline.ZONE_DEMAND_PROFILE_SQL),
     (baseline.zone_error_drift, baseline.ZONE_ERROR_DRIFT_SQL),
+    (baseline.baseline_error_by_horizon, baseline.BASELINE_ERROR_BY_HORIZON_SQL),
+    (baseline.zone_hour_coverage, baseline.ZONE_HOUR_COVERAGE_SQL),
     (feed_jobs.feed_lateness_profile, feed_jobs.FEED_LATENESS_PROFILE_SQL),
 ]
 IDS = [fn.__name__ for fn, _ in CASES]
