@@ -31,10 +31,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; rows without an id stay."""
+    """One document of each group of near duplicates, one row of each id; rows without an id stay."""
     copies = near_duplicate_groups(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    return left
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    first = docs.join(copies, "doc_id", "left_anti").withColumn("unnamed_row", unnamed)
+    return first.dropDuplicates(["doc_id", "unnamed_row"]).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
