@@ -89,7 +89,9 @@ def reply_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         above = path.join(level.where("up is not null"), ["tree", "message"]).select(
             "tree", "leaf", "rank", (F.col("from_leaf") + (1 << step)).alias("from_leaf"), F.col("up").alias("message")
         )
-        path = path.unionByName(above)
+        # Written at each step, as the next one reads it twice.
+        path = scratch.keep(path.unionByName(above), f"path{step}")
+        scratch.drop(f"path{step + 1}")
     return path
 
 
