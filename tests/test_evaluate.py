@@ -148,3 +148,23 @@ def test_error_quantiles_by_hour_are_row_errors_within_rank_error(spark):
     for q, value in ((0.5, row["p50_abs_err"]), (0.95, row["p95_abs_err"])):
         ranks = [j + 1 for j, v in enumerate(errors) if v == value]
         assert ranks and min(abs(j - math.ceil(q * n)) for j in ranks) <= max(1, 0.01 * n)
+
+
+def test_report_covers_every_run(spark, scratch_dir):
+    from zonecast.plans.evaluation import evaluate_predictions
+
+    preds = spark.range(200 * 20).selectExpr(
+        "id div 20 as run_id",
+        "cast(id % 20 as int) as zone_id",
+        "timestamp_ntz'2025-03-03 10:00:00' as datetime_hour",
+        "id % 20 + 1 as pickups",
+        "cast(0 as double) as pred",
+    )
+    zones = spark.createDataFrame([], "zone_id int, borough string, zone_name string, service_zone string")
+    evaluate_predictions(spark, preds, zones, scratch_dir)
+    lines = spark.read.text(f"{scratch_dir}/report")
+    found = lines.groupBy("run_id").agg(
+        F.count_if(F.col("value").startswith("zones  ")).alias("top"),
+        F.count_if(F.col("value").startswith("zones_by_relative_error  ")).alias("relative"),
+    )
+    assert {(r.top, r.relative) for r in found.collect()} == {(15, 10)} and found.count() == 200

@@ -22,7 +22,7 @@ def test_evaluate_prediction_file_writes_one_table_per_run(spark, small_dir, scr
     assert written == runs
     first = read_error_csv(spark, f"{out}/errors_by_zone/run_id={runs[0]}", schemas.ERRORS_BY_ZONE).collect()
     assert [r["mae"] for r in first] == sorted((r["mae"] for r in first), reverse=True)
-    assert os.path.exists(f"{out}/report.md")
+    assert os.path.exists(f"{out}/report")
 
 
 def test_reruns_keep_one_copy_of_the_month(spark, small_dir, scratch_dir):

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.time import floor_to_hour
 from zonecast.operators.cleaning import clean_condition
-from zonecast.operators.joins import lookup_join
 
 
 def hourly_demand(clean: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -23,7 +22,7 @@ def hourly_demand(clean: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
 def with_zone_labels(hourly: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``borough`` and ``zone_name``; zones missing from the lookup get nulls."""
     labels = zones.select("zone_id", "borough", "zone_name")
-    return lookup_join(hourly, labels, on="zone_id", how="left")
+    return hourly.join(labels, on="zone_id", how="left")
 
 
 def trip_outcomes(trips: DataFrame, by_month: bool = False) -> DataFrame:

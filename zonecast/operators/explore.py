@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.measures import abs_error, mae, rmse, squared_error, zone_label
 from zonecast.functions.time import to_timestamp_ntz
-from zonecast.operators.joins import lookup_join
 
 SERIES_COLUMNS = ("datetime_hour", "zone_id", "pickups", "pred")
 # Month listed when no predictions are saved yet.
@@ -46,7 +45,7 @@ def predictions_with_zones(preds: DataFrame, zones: DataFrame) -> DataFrame:
     else:
         lookup = zones.select("zone_id", "borough", "zone_name", "service_zone")
     base = preds.drop("borough", "service_zone")
-    return lookup_join(base, lookup, on="zone_id", how="left")
+    return base.join(lookup, on="zone_id", how="left")
 
 
 def zone_catalog(labelled: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ def zone_mae(preds: DataFrame) -> DataFrame:
 
 
 def top_zones(zone_table: DataFrame, k: int = TOP_BASELINE_ZONES) -> DataFrame:
-    ranked = evaluate.top_k(zone_table, k, [F.desc_nulls_last("mae"), F.asc("zone_id")])
+    ranked = evaluate.top_k(zone_table, k, [evaluate.largest("mae"), F.asc("zone_id")])
     return ranked.select(F.col("rank").cast("int").alias("rank"), "zone_id", "mae").orderBy("rank")
 
 
@@ -50,9 +50,8 @@ def run_baseline(ws: Workspace, month: str) -> DataFrame:
     stored = ws.store.read_month(BASELINE_PREDICTIONS, month, schemas.BASELINE_PREDICTIONS)
     metrics = evaluate.overall_metrics(stored, keys=()).first()
     worst = top_zones(zone_mae(stored)).collect()
-    lines = [f"# Baseline report ({month})", "", f"- MAE: {metrics['mae']}", f"- RMSE: {metrics['rmse']}", "",
-             f"## Top {TOP_BASELINE_ZONES} zones by mean absolute error", ""]
-    lines += [f"- zone_id {r['zone_id']}: {r['mae']}" for r in worst]
+    lines = [f"Seasonal baseline, {month}", f"mae {metrics['mae']}", f"rmse {metrics['rmse']}", "", "rank zone mae"]
+    lines += [f"{r['rank']} {r['zone_id']} {r['mae']}" for r in worst]
     write_text(ws.spark, ws.report_path(f"baseline_report_{month}.md"), "\n".join(lines) + "\n")
     markers.write_marker(ws, BASELINE_PREDICTIONS, month, markers.digest("baseline", source_marker))
     log.info("baseline %s: MAE=%s RMSE=%s", month, metrics["mae"], metrics["rmse"])

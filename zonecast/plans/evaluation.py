@@ -18,7 +18,6 @@ from zonecast.plans import sql_parts as sql
 from zonecast.plans.workspace import Workspace
 from zonecast.sources.error_tables import WRITE_OPTIONS, read_error_csv, write_error_csv
 from zonecast.sources.inputs import read_external_predictions
-from zonecast.sources.store import write_text
 
 RUN_KEYS = ("run_id",)
 ZONE_TABLE = "errors_by_zone"
@@ -65,7 +64,7 @@ def evaluate_predictions(
 
     Writes ``errors_by_zone`` (mae descending) and, for groups with valid
     hours, ``errors_by_hour`` under ``out_dir`` as CSV with a header, one file
-    per key value, at full precision; and a Markdown report with the overall
+    per key value, at full precision; and a text report with the overall
     MAE and RMSE, the 15 worst zones, the 10 worst by relative error and the
     15 worst weekday-hours per key value. Returns the computed tables; the
     two error tables (one row per zone or weekday-hour and key) stay cached.
@@ -74,8 +73,8 @@ def evaluate_predictions(
     by_zone = evaluate.errors_by_zone(preds, zones, keys=keys).persist()
     by_hour = evaluate.errors_by_hour(preds, keys=keys).persist()
     overall = evaluate.overall_metrics(preds, keys=keys)
-    order_zone = [F.desc("mae"), F.asc("zone_id")]
-    order_hour = [F.desc("mae"), F.asc("day_of_week"), F.asc("hour")]
+    order_zone = [evaluate.largest("mae"), F.asc("zone_id")]
+    order_hour = [evaluate.largest("mae"), F.asc("day_of_week"), F.asc("hour")]
     if keys:
         _write_per_key(by_zone, f"{out_dir}/{ZONE_TABLE}", keys, order_zone)
         _write_per_key(by_hour, f"{out_dir}/{HOUR_TABLE}", keys, order_hour)
@@ -86,27 +85,30 @@ def evaluate_predictions(
     top = evaluate.report_columns(evaluate.top_zones_by_mae(by_zone, keys=keys), keys=keys)
     relative = evaluate.top_zones_by_relative_error(by_zone, keys=keys)
     worst = evaluate.worst_hours(by_hour, keys=keys)
-    lines = ["# Errors by zone", ""]
-    for title, table in (
-        ("Overall metrics", overall),
-        ("Top zones by MAE", top),
-        ("Zones with highest relative error (MAE / avg_pickups)", relative),
-        ("Worst (day_of_week, hour) segments by MAE", worst),
-    ):
-        order = [*keys, *(["rank"] if "rank" in table.columns else [])]
-        lines += [f"## {title}", "", _markdown(table.orderBy(*order) if order else table), ""]
-    write_text(spark, f"{out_dir}/report.md", "\n".join(lines))
+    tables = {"run": overall, "zones": top, "zones_by_relative_error": relative, "hours": worst}
+    write_report(tables, f"{out_dir}/report", keys)
     preds.unpersist()
     return {"by_zone": by_zone, "by_hour": by_hour, "overall": overall}
 
 
-def _markdown(table: DataFrame, limit: int = 1000) -> str:
-    """A small ranked table as Markdown (the tables are top-k lists)."""
-    rows = table.limit(limit).collect()
-    head = "| " + " | ".join(table.columns) + " |"
-    rule = "| " + " | ".join("---" for _ in table.columns) + " |"
-    body = ["| " + " | ".join("" if v is None else str(v) for v in r) + " |" for r in rows]
-    return "\n".join([head, rule, *body])
+def write_report(tables: dict[str, DataFrame], path: str, keys: tuple[str, ...]) -> None:
+    """Write the ranked tables as text, one file per key value.
+
+    A line is a table's name and a row's named values. The executors write
+    them, so the report covers every run however many there are.
+    """
+    lines = None
+    for place, (name, table) in enumerate(tables.items()):
+        rank = F.col("rank") if "rank" in table.columns else F.lit(0)
+        values = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit(""))) for c in table.columns if c not in keys]
+        part = table.select(
+            *keys, F.lit(place).alias("place"), rank.alias("at"), F.concat_ws("  ", F.lit(name), *values).alias("value")
+        )
+        lines = part if lines is None else lines.unionByName(part)
+    # Without keys there are the few rows of one run's rankings.
+    dealt = lines.repartition(*keys) if keys else lines.coalesce(1)
+    writer = dealt.sortWithinPartitions(*keys, "place", "at").select(*keys, "value").write.mode("overwrite")
+    (writer.partitionBy(*keys) if keys else writer).text(path)
 
 
 def evaluate_prediction_table(spark: SparkSession, predictions_path: str, zones_path: str, out_dir: str) -> dict[str, DataFrame]:

@@ -55,15 +55,13 @@ def warehouse_root(spark: SparkSession, source: str) -> str:
     """Folder holding the stage tables derived from the inputs in ``source``.
 
     ``zonecast.warehouse.dir`` wins when set; otherwise the tables live under
-    the checkpoint folder. Each input folder gets its own subfolder, so jobs
-    over different inputs, or written by another version of this package,
-    never share a table.
+    the checkpoint folder. Each input folder gets its own subfolder, named by
+    its full address on its file system, wherever a job starts.
     """
     base = _conf(spark, WAREHOUSE_CONF) or checkpoint_root(spark) + "/warehouse"
     checkpoint_root(spark)
-    from zonecast import __version__
-
-    key = hashlib.sha1(f"{os.path.abspath(source)}|{__version__}".encode()).hexdigest()[:12]
+    fs, path = _fs_path(spark, source)
+    key = hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/{key}"
 
 
@@ -126,8 +124,14 @@ class StageStore:
         )
 
     def write_month(self, df: DataFrame, table: str, month: str) -> None:
-        """Overwrite month ``month`` of ``table`` with ``df`` (``month`` is set)."""
-        self.write_months(df.withColumn("month", F.lit(month)), table)
+        """Overwrite month ``month`` of ``table`` with ``df`` (``month`` is set).
+
+        A month without rows becomes an empty table that reads as present.
+        """
+        if df.isEmpty():
+            df.drop("month").write.mode("overwrite").parquet(self.month_path(table, month))
+        else:
+            self.write_months(df.withColumn("month", F.lit(month)), table)
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """All months of ``table``; an empty table when nothing was written."""
