@@ -101,10 +101,19 @@ def link_edges(ids: np.ndarray, linked: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(ids[other]), pa.array(ids[lowest[other]])], names=["a", "b"])
 
 
+def _unsettled(edges: DataFrame) -> bool:
+    """Whether some id of the edges from ``a`` down to ``b`` has two ways down, or one from each side."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
+        edges.select(F.col("b").alias("id"), F.lit(0).alias("down"), F.lit(1).alias("up"))
+    )
+    met = ends.groupBy("id").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
+    return met.where("down > 1 or (down = 1 and up = 1)").count() > 0
+
+
 def components(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """The lowest id each id of ``edges`` (``a``, ``b``) is connected with.
 
-    Alternates two steps until nothing changes: every id hands its larger
+    Alternates two steps until all edges lead to a lowest id: every id hands its larger
     neighbours to its lowest one, then its smaller neighbours. Each step joins
     and groups by id with partial aggregation, so hubs cost no task more, and
     the number of rounds grows with the logarithm of a component's size.
@@ -114,8 +123,9 @@ def components(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
         f"{name}0",
     )
-    state = None
-    for turn in range(1, 100):
+    turn = 0
+    while _unsettled(edges):
+        turn += 1
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -125,12 +135,7 @@ def components(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
         down = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(down, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
         after = small.unionByName(down.select("a", F.col("low").alias("b"))).distinct()
-        after = scratch.keep(after, f"{name}{turn}")
-        seen = after.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        edges = scratch.keep(after, f"{name}{turn}")
         scratch.drop(f"{name}{turn - 1}")
-        edges = after
-        if seen == state:
-            break
-        state = seen
     found = edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return found.unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
