@@ -14,8 +14,8 @@ SERIES_COLUMNS = ("datetime_hour", "zone_id", "pickups", "pred")
 DEFAULT_MONTH = "2024-01"
 
 
-def load_series_table(df: DataFrame) -> DataFrame:
-    """A stored prediction table typed for display, ordered by zone and hour.
+def typed_series(df: DataFrame) -> DataFrame:
+    """A stored prediction table typed for display, in no order.
 
     The four columns are required and a missing one is an error naming every
     missing column. The hour is converted strictly: a value that does not
@@ -29,9 +29,13 @@ def load_series_table(df: DataFrame) -> DataFrame:
         to_timestamp_ntz(F.col("datetime_hour"), strict=True).alias("datetime_hour"),
         F.col("pickups").cast("bigint").alias("pickups"),
         F.col("pred").cast("double").alias("pred"),
-    ).orderBy("zone_id", "datetime_hour")
+    )
 
 
+def load_series_table(df: DataFrame) -> DataFrame:
+    """The typed prediction table, ordered by zone and hour."""
+    return typed_series(df).orderBy("zone_id", "datetime_hour")
+
 
 def predictions_with_zones(preds: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``borough`` and ``service_zone`` from the lookup.

@@ -1,4 +1,4 @@
-"""The dashboard's queries over a month's stored baseline predictions.
+"""The dashboard's queries over a month's stored predictions, of the baseline or the model.
 
 The dashboard picks a month among those with saved predictions, loads that
 month's table, and shows one zone's actual and predicted series with headline
@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast import schemas
-from zonecast.operators import explore
-from zonecast.plans import baseline
+from zonecast.operators import evaluate, explore
+from zonecast.operators.model import TreeSettings
+from zonecast.plans import baseline, model
 from zonecast.plans.sql_parts import BASELINE_CTES, MONTH, hourly
 from zonecast.plans.workspace import BASELINE_PREDICTIONS, DEFAULT_MONTH, Workspace
+from zonecast.sources.error_tables import read_error_csv
 
 DEFAULT_ZONE = 161
 
@@ -23,7 +25,7 @@ def stored_series(ws: Workspace, month: str) -> DataFrame:
     """Month ``month``'s stored baseline predictions typed for display."""
     baseline.ensure_baseline(ws, month)
     stored = ws.store.read_month(BASELINE_PREDICTIONS, month, schemas.BASELINE_PREDICTIONS)
-    return explore.load_series_table(stored)
+    return explore.typed_series(stored)
 
 
 # Queries -------------------------------------------------------------------
@@ -31,7 +33,7 @@ def stored_series(ws: Workspace, month: str) -> DataFrame:
 
 def load_series_table(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Month ``month``'s prediction table, checked, typed and ordered by zone and hour."""
-    return stored_series(Workspace(spark, source), month)
+    return stored_series(Workspace(spark, source), month).orderBy("zone_id", "datetime_hour")
 
 
 def zone_series(spark: SparkSession, source: str, month: str = DEFAULT_MONTH, zone_id: int = DEFAULT_ZONE) -> DataFrame:
@@ -60,6 +62,71 @@ def available_months(spark: SparkSession, source: str) -> DataFrame:
     return explore.available_months(ws.store.read(BASELINE_PREDICTIONS, schemas.BASELINE_PREDICTIONS))
 
 
+def model_zone_series(
+    spark: SparkSession,
+    source: str,
+    month: str = DEFAULT_MONTH,
+    zone_id: int = DEFAULT_ZONE,
+    settings: TreeSettings = TreeSettings(),
+) -> DataFrame:
+    """One zone's actual pickups and the boosted trees' forecasts in time order."""
+    return explore.zone_series(explore.typed_series(model.gbt_training_job(spark, source, month, settings)), zone_id)
+
+
+def model_zone_kpis(
+    spark: SparkSession,
+    source: str,
+    month: str = DEFAULT_MONTH,
+    zone_id: int = DEFAULT_ZONE,
+    settings: TreeSettings = TreeSettings(),
+) -> DataFrame:
+    """Overall MAE and RMSE of the boosted trees next to those of one zone."""
+    kpis = explore.zone_kpis(explore.typed_series(model.gbt_training_job(spark, source, month, settings)), zone_id)
+    return kpis.select(F.lit(month).alias("month"), *kpis.columns)
+
+
+def model_months(spark: SparkSession, source: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Months with saved forecasts of the boosted trees, earliest first.
+
+    Months whose features have changed, or that have no model yet, are fitted first.
+    """
+    return explore.available_months(model.gbt_forecast_all_months(spark, source, settings))
+
+
+def saved_rankings(by_zone: DataFrame | None, by_hour: DataFrame | None) -> DataFrame | None:
+    """The worst zones and weekday-hours of saved error tables, either of which may be absent.
+
+    ``ranking`` is ``zones``, ``zones_by_relative_error`` or ``hours``; columns
+    that a ranking has no use for are null. Without any table there is no result.
+    """
+    found = {}
+    if by_zone is not None:
+        found["zones"] = evaluate.top_zones_by_mae(by_zone, keys=())
+        found["zones_by_relative_error"] = evaluate.top_zones_by_relative_error(by_zone, keys=())
+    if by_hour is not None:
+        found["hours"] = evaluate.worst_hours(by_hour, keys=())
+    types = {"rank": "int", "zone_id": "int", "day_of_week": "int", "hour": "int", "n": "bigint", "mae": "double"}
+    ranked = None
+    for name, table in found.items():
+        columns = [(F.col(c) if c in table.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()]
+        part = table.select(F.lit(name).alias("ranking"), *columns)
+        ranked = part if ranked is None else ranked.unionByName(part)
+    return ranked
+
+
+def saved_error_rankings(
+    spark: SparkSession, source: str, month: str = DEFAULT_MONTH, settings: TreeSettings = TreeSettings()
+) -> DataFrame:
+    """Save the boosted trees' error tables of month ``month`` and rank what was saved."""
+    model.model_errors_by_zone(spark, source, month, settings)
+    model.model_errors_by_hour(spark, source, month, settings)
+    ws = Workspace(spark, source)
+    return saved_rankings(
+        read_error_csv(spark, ws.report_path(f"model_errors_by_zone_{month}.csv"), schemas.ERRORS_BY_ZONE),
+        read_error_csv(spark, ws.report_path(f"model_errors_by_hour_{month}.csv"), schemas.ERRORS_BY_HOUR),
+    )
+
+
 # Result SQL (DuckDB) ------------------------------------------------------
 
 _SERIES = f"WITH {hourly(MONTH)}, {BASELINE_CTES}"

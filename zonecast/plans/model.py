@@ -25,6 +25,8 @@ from zonecast.sources.error_tables import write_error_csv
 from zonecast.sources.store import path_exists, read_text, write_text
 
 log = logging.getLogger(__name__)
+# Months fitted at the same time; the others wait their turn.
+FITS_AT_ONCE = 2
 PREDICTION_COLUMNS = ("zone_id", "zone_name", "borough", "datetime_hour", "pickups", "pred")
 
 
@@ -77,8 +79,9 @@ def run_gbt(ws: Workspace, month: str, settings: gbt.TreeSettings = gbt.TreeSett
         gbt.save_model(model, model_dir)
         scored = evaluate.project_predictions(gbt.forecast(model, test))
         ws.store.write_month(scored, MODEL_PREDICTIONS, month)
-        write_text(ws.spark, fp_path, mark)
         write_report(ws, month, rows)
+        # Last, so that a stop before it makes the next run write all of them.
+        write_text(ws.spark, fp_path, mark)
     return ws.store.read_month(MODEL_PREDICTIONS, month, schemas.MODEL_PREDICTIONS)
 
 
@@ -113,8 +116,8 @@ def ensure_gbt(ws: Workspace, month: str, settings: gbt.TreeSettings = gbt.TreeS
     return run_gbt(ws, month, settings)
 
 
-def model_predictions(ws: Workspace, month: str) -> DataFrame:
-    return ensure_gbt(ws, month).drop("month")
+def model_predictions(ws: Workspace, month: str, settings: gbt.TreeSettings = gbt.TreeSettings()) -> DataFrame:
+    return ensure_gbt(ws, month, settings).drop("month")
 
 
 def _labels_path(ws: Workspace, name: str, month: str) -> str:
@@ -147,61 +150,63 @@ def assemble_features(spark: SparkSession, source: str, month: str = DEFAULT_MON
     return gbt.assemble_inputs(features.ensure_features(ws, month))
 
 
-def gbt_training_job(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def gbt_training_job(spark: SparkSession, source: str, month: str = DEFAULT_MONTH, settings: gbt.TreeSettings = gbt.TreeSettings()) -> DataFrame:
     """Train on month ``month``'s features before the holdout, score the holdout."""
-    return model_predictions(Workspace(spark, source), month)
+    return model_predictions(Workspace(spark, source), month, settings)
 
 
-def gbt_forecast_all_months(spark: SparkSession, source: str) -> DataFrame:
+def gbt_forecast_all_months(
+    spark: SparkSession, source: str, settings: gbt.TreeSettings = gbt.TreeSettings()
+) -> DataFrame:
     """One model per monthly file, each fitted and scored on its own month.
 
-    Months are fitted concurrently from a thread pool; each fit is an
+    A few months are fitted at a time, however many there are; each fit is an
     ordinary distributed MLlib job on the shared session.
     """
     ws = Workspace(spark, source)
     months = features.write_all_months_features(ws)
-    with ThreadPoolExecutor(max_workers=max(1, len(months))) as pool:
-        list(pool.map(lambda m: run_gbt(ws, m), sorted(months)))
+    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
+        list(pool.map(lambda m: run_gbt(ws, m, settings), sorted(months)))
     return ws.store.read(MODEL_PREDICTIONS, schemas.MODEL_PREDICTIONS).where(F.col("month").isin(months))
 
 
-def feature_importance(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def feature_importance(spark: SparkSession, source: str, month: str = DEFAULT_MONTH, settings: gbt.TreeSettings = gbt.TreeSettings()) -> DataFrame:
     """Split counts per input of month ``month``'s model, most used first."""
     ws = Workspace(spark, source)
-    ensure_gbt(ws, month)
+    ensure_gbt(ws, month, settings)
     return gbt.split_counts(spark, ws.model_path(month))
 
 
-def save_model(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def save_model(spark: SparkSession, source: str, month: str = DEFAULT_MONTH, settings: gbt.TreeSettings = gbt.TreeSettings()) -> DataFrame:
     """Reload month ``month``'s saved model and score its holdout again."""
     ws = Workspace(spark, source)
-    ensure_gbt(ws, month)
+    ensure_gbt(ws, month, settings)
     rows = ws.store.read_month(FEATURES, month, schemas.FEATURES)
     _, test = holdout(rows)
     reloaded = gbt.load_model(ws.model_path(month))
     return gbt.forecast(reloaded, test).select(*PREDICTION_COLUMNS)
 
 
-def model_errors_by_zone(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def model_errors_by_zone(spark: SparkSession, source: str, month: str = DEFAULT_MONTH, settings: gbt.TreeSettings = gbt.TreeSettings()) -> DataFrame:
     """Per-zone errors of month ``month``'s model predictions, saved as CSV."""
     ws = Workspace(spark, source)
-    table = evaluate.errors_by_zone(model_predictions(ws, month), ws.zones, keys=())
+    table = evaluate.errors_by_zone(model_predictions(ws, month, settings), ws.zones, keys=())
     write_error_csv(table, _labels_path(ws, "model_errors_by_zone", month), [F.desc("mae"), F.asc("zone_id")])
     return table
 
 
-def model_errors_by_hour(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def model_errors_by_hour(spark: SparkSession, source: str, month: str = DEFAULT_MONTH, settings: gbt.TreeSettings = gbt.TreeSettings()) -> DataFrame:
     """Errors of month ``month``'s model predictions per weekday and hour, saved as CSV."""
     ws = Workspace(spark, source)
-    table = evaluate.errors_by_hour(model_predictions(ws, month), keys=())
+    table = evaluate.errors_by_hour(model_predictions(ws, month, settings), keys=())
     write_error_csv(table, _labels_path(ws, "model_errors_by_hour", month), [F.desc("mae"), F.asc("day_of_week"), F.asc("hour")])
     return table
 
 
-def model_vs_baseline_accuracy(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def model_vs_baseline_accuracy(spark: SparkSession, source: str, month: str = DEFAULT_MONTH, settings: gbt.TreeSettings = gbt.TreeSettings()) -> DataFrame:
     """MAE and RMSE of the model and of the baseline, each on its own test rows."""
     ws = Workspace(spark, source)
-    model_rows = model_predictions(ws, month).select("pickups", "pred").withColumn("forecast", F.lit("model"))
+    model_rows = model_predictions(ws, month, settings).select("pickups", "pred").withColumn("forecast", F.lit("model"))
     base_rows = (
         baseline.ensure_baseline(ws, month)
         .where(F.col("pred").isNotNull())
@@ -214,12 +219,12 @@ def model_vs_baseline_accuracy(spark: SparkSession, source: str, month: str = DE
     )
 
 
-def labelled_zone_report_job(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def labelled_zone_report_job(spark: SparkSession, source: str, month: str = DEFAULT_MONTH, settings: gbt.TreeSettings = gbt.TreeSettings()) -> DataFrame:
     """Errors by zone and label of the model predictions, to its own CSV path."""
     ws = Workspace(spark, source)
     return labelled_zone_report(
         spark,
-        model_predictions(ws, month),
+        model_predictions(ws, month, settings),
         _labels_path(ws, "labelled_zone_errors", month),
         ws.report_path(f"labelled_zone_report_{month}.md"),
     )
@@ -247,14 +252,14 @@ def compare_on_common_rows(model_rows: DataFrame, baseline_rows: DataFrame) -> D
     )
 
 
-def model_vs_baseline_same_rows(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
+def model_vs_baseline_same_rows(spark: SparkSession, source: str, month: str = DEFAULT_MONTH, settings: gbt.TreeSettings = gbt.TreeSettings()) -> DataFrame:
     """Model and baseline accuracy on the holdout rows the baseline also predicts.
 
     The 7-day holdout and the last quarter of the rows overlap; on the
     overlap the two forecasts are directly comparable.
     """
     ws = Workspace(spark, source)
-    table = compare_on_common_rows(model_predictions(ws, month), baseline.ensure_baseline(ws, month))
+    table = compare_on_common_rows(model_predictions(ws, month, settings), baseline.ensure_baseline(ws, month))
     return table.select(F.lit(month).alias("month"), *table.columns)
 
 
