@@ -49,3 +49,7 @@ def test_saved_tables_are_ranked_and_may_be_absent(spark, small_dir, forecasts):
     assert {r["ranking"] for r in rows} == {"zones", "zones_by_relative_error", "hours"}
     assert {r["ranking"] for r in dashboard.saved_rankings(by_zone, None).collect()} == {"zones", "zones_by_relative_error"}
     assert dashboard.saved_rankings(None, None) is None
+
+
+def test_every_month_gets_a_model(spark, small_dir):
+    assert [r["month"] for r in dashboard.model_months(spark, small_dir, FEW).collect()] == ["2025-03", "2025-04"]
