@@ -5,8 +5,8 @@ pre-tokens (a run of spaces and the characters up to the next space) whose
 token counts add up. Counts come from two tiers inside each task: a broadcast
 table with the lengths of the corpus's most frequent pre-tokens, and a
 worker's own cache of the others it has met, filled by the library on a miss.
-Pre-tokens are never shuffled: the frequent ones are found with mergeable
-frequency sketches, which affect speed and never a count.
+The texts' pre-tokens are never shuffled: the frequent ones are found with
+frequency sketches of bounded size, which affect speed and never a count.
 """
 
 from __future__ import annotations
@@ -78,16 +78,15 @@ class TokenCounter:
 
 
 def frequent_pretokens(texts: DataFrame, text_col: str, entries: int = FREQUENT_ENTRIES) -> list[str]:
-    """At most ``entries`` frequent pre-tokens of all texts, by merged sketches."""
+    """At most ``entries`` frequent pre-tokens of all texts, by sketches of groups of partitions."""
     pieces = texts.select(
         F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("part"),
         F.explode(F.split(F.col(text_col), " ")).alias("piece"),
     ).where(F.length("piece").between(1, LONGEST_FREQUENT))
     sketches = pieces.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(piece, {entries})").alias("sketch"))
-    found = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {entries})").alias("sketch")).select(
-        F.expr(f"approx_top_k_estimate(sketch, {entries})").alias("top")
-    )
-    return [item["item"] for row in found.collect() for item in row["top"] or []]
+    top = sketches.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {entries})")).alias("top"))
+    found = top.groupBy("top.item").agg(F.sum("top.count").alias("n")).orderBy(F.desc("n"), "item").limit(entries)
+    return [row["item"] for row in found.collect()]
 
 
 def count_tokens(
