@@ -63,6 +63,12 @@ def test_token_counts_equal_the_library(spark):
     assert got == {i: (len((t or "").encode()), len(library.encode(t or ""))) for i, t in enumerate(ODD_TEXTS)}
 
 
+def test_token_counts_with_partitions_without_words(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    spread = documents(spark, ["one two", None, "", "two"]).repartition(20)
+    assert sorted(r.n_tokens > 0 for r in token_counts.count_tokens(spread, path).collect()) == [False, False, True, True]
+
+
 def test_near_duplicates_find_every_link(spark):
     base = made_up(40, words=80)
     near = [t + " extra" for t in base[:10]] + [base[3], base[3], "Ba  ke", "ba ke", "", None]
@@ -157,6 +163,26 @@ def test_trie_probabilities_sum_to_one():
         assert sum(10 ** trie.score(t, np.arange(len(t)))[-1] for t in texts) == pytest.approx(1)
 
 
+def test_probabilities_after_a_word_sum_to_one():
+    # Three frequent words, a text's end and any other word, which is left 0.2.
+    plain = np.log10([0.3, 0.2, 0.2, 0.1, 0.2])
+    totals = np.array([10, 6, 5, 4, 0])
+    followers = ppm_scores.Followers(np.array([0 * 5 + 1, 0 * 5 + 3, 3 * 5 + 0]), np.array([6, 2, 3]), totals, plain)
+    for before in range(3):
+        after = [followers.score(np.array([before, word]))[1] for word in (0, 1, 2, 4)]
+        after.append(followers.score(np.array([before]))[1])
+        assert sum(10 ** np.array(after)) == pytest.approx(1)
+    assert sum(10 ** followers.score(np.array([word]))[0] for word in (0, 1, 2, 4)) < 1
+
+
+def test_known_word_order_scores_better(spark):
+    texts = ["red fox ran home"] * 20 + ["home ran fox red", "red fox ran home"]
+    table = documents(spark, texts).selectExpr("doc_id", "text", "doc_id < 20 as learn")
+    got = {r.doc_id: r for r in ppm_scores.score_texts(table).collect()}
+    assert got[20].base_score == pytest.approx(got[21].base_score)
+    assert got[21].score > got[20].score + 3
+
+
 def test_model_scores_prefer_known_text(spark):
     texts = made_up(60) + [None, "", "zzz qqq", made_up(1)[0]]
     table = documents(spark, texts).selectExpr("doc_id", "text", "doc_id < 60 as learn")
@@ -188,6 +214,7 @@ def test_empty_tables(spark):
     assert near_duplicates.near_duplicate_groups(none).isEmpty()
     assert outlier_rules.reject_outliers(none).isEmpty()
     assert source_mix.mix_sources(none).isEmpty()
+    assert token_counts.count_tokens(none, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).isEmpty()
     assert none.select(compression_quality.quality_scorer(none, labels)(none.text)).isEmpty()
     assert none.select(toxic_spans.toxicity_tagger(none, labels)(none.text)).isEmpty()
     assert ppm_scores.score_texts(none.selectExpr("doc_id", "text", "true as learn")).isEmpty()
