@@ -27,7 +27,8 @@ SPACE_MARK = "\u2581"
 FREQUENT_ENTRIES = 65_536
 LONGEST_FREQUENT = 64
 CACHE_ENTRIES = 500_000
-SKETCH_GROUPS = 64
+# Each group's sketch is summed up with the others, so their number bounds that work.
+SKETCH_GROUPS = 8
 
 _PRETOKEN = re.compile(" ( *[^ ]*)")
 
