@@ -12,7 +12,7 @@ from test_streaming import rec, write_feed_file
 from zonecast import schemas
 from zonecast.plans import features as feature_jobs
 from zonecast.plans import ingest
-from zonecast.plans.workspace import FEATURES, HOURLY, Workspace
+from zonecast.plans.workspace import MERGED_FEATURES, MERGED_HOURLY, Workspace
 from zonecast.sources.inputs import read_feed
 from zonecast.streaming import upsert
 
@@ -58,8 +58,22 @@ def test_refresh_equals_full_rebuild(spark, source):
     feature_jobs.run_features(ws, M)
     upsert.merge_feed(ws, M, read_feed(spark, ws.feed_path))
     refreshed = upsert.refresh_features(ws, M)
-    full = feature_jobs.feature_rows(ws.store.read_month(HOURLY, M, schemas.HOURLY))
+    full = feature_jobs.feature_rows(ws.store.read_month(MERGED_HOURLY, M, schemas.HOURLY))
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
     assert refreshed.where(F.col("zone_id") == 2).count() != 0
     again = upsert.refresh_features(ws, M)
-    assert again.exceptAll(full).count() == 0 and ws.store.read_month(FEATURES, M, schemas.FEATURES).count() == full.count()
+    assert again.exceptAll(full).count() == 0 and ws.store.read_month(MERGED_FEATURES, M, schemas.FEATURES).count() == full.count()
+
+
+def test_merged_counts_outlast_later_jobs(spark, source, monkeypatch):
+    ws = Workspace(spark, source, root=f"{source}/warehouse")
+    ingest.run_hourly_demand(ws, M)
+
+    def no_scan(*_):
+        raise AssertionError("the trip file was read again")
+
+    monkeypatch.setattr(ingest, "month_trips", no_scan)
+    merged = {tuple(r) for r in upsert.merge_feed(ws, M, read_feed(spark, ws.feed_path)).collect()}
+    feature_jobs.ensure_features(ws, M)
+    feature_jobs.run_features(ws, M)
+    assert {tuple(r) for r in ws.store.read_month(MERGED_HOURLY, M, schemas.HOURLY).collect()} == merged

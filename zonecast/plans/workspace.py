@@ -18,6 +18,9 @@ BASELINE_PREDICTIONS = "baseline_predictions"
 MODEL_PREDICTIONS = "model_predictions"
 INGEST_PROFILE = "ingest_profile"
 FEATURE_RETENTION = "feature_retention"
+# Hourly counts and features with merged feed trips, apart from those of the trip files alone.
+MERGED_HOURLY = "hourly_merged"
+MERGED_FEATURES = "features_merged"
 
 
 class Workspace:

@@ -44,6 +44,9 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 TABLES = ("clean", "rejected", "counts", "late", "on_time_counts", "progress", "pending", "final")
 
+# A backlog is split into batches of this many files.
+FILES_PER_BATCH = 200
+
 
 @dataclass(frozen=True)
 class FeedPaths:
@@ -115,9 +118,8 @@ class FeedSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = ops.new_in_batch(batch).persist()
-        checked = ops.with_feed_checks(batch).persist()
-        clean = ops.clean_records(checked).persist()
+        checked = ops.with_feed_checks(ops.new_in_batch(batch)).persist()
+        clean = ops.clean_records(checked)
         on_time = ops.is_on_time(clean)
         _write_batch(clean, self.paths.table("clean"), batch_id)
         _write_batch(ops.rejected_records(checked), self.paths.table("rejected"), batch_id)
@@ -128,7 +130,7 @@ class FeedSink:
 
         before = _latest_before(spark, self.paths.table("progress"), batch_id)
         previous = before[1].first() if before is not None else None
-        latest = batch.agg(F.max("received_at")).first()[0]
+        latest = checked.agg(F.max("received_at")).first()[0]
         if previous is not None and previous["latest_received_at"] is not None:
             if latest is None or previous["latest_received_at"] > latest:
                 latest = previous["latest_received_at"]
@@ -140,8 +142,6 @@ class FeedSink:
         )
         _write_batch(progress, self.paths.table("progress"), batch_id)
         checked.unpersist()
-        clean.unpersist()
-        batch.unpersist()
 
     def _emit_final(self, spark: SparkSession, batch_id: int, on_time_counts: DataFrame, latest, pending_batch) -> bool:
         """Emit zone-hours whose deadline has passed; keep the rest pending.
@@ -169,7 +169,7 @@ class FeedSink:
         return still_open
 
 
-def run_feed_stream(ws: Workspace, feed_path: str | None = None, max_files_per_trigger: int | None = None):
+def run_feed_stream(ws: Workspace, feed_path: str | None = None, max_files_per_trigger: int = FILES_PER_BATCH):
     """Start (or resume from its checkpoint) the feed stream and run it to the end.
 
     Uses the ``availableNow`` trigger: every file present is processed, in

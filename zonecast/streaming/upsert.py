@@ -2,10 +2,11 @@
 
 Merged record ids are kept in a ledger, partitioned by month, together with
 the zone and hour they were counted in. A merge appends only records whose id
-is not in the ledger yet (an anti join), and the month's hourly table is then
-rebuilt as the trip file's counts plus the ledger's counts. The order makes
-the merge safe to repeat: a rerun finds nothing new and rebuilds the same
-table, and a stop between the two steps is repaired by the next run.
+is not in the ledger yet (an anti join), and the month's merged hourly table
+is then built as the stored hourly counts plus the ledger's counts. The order
+makes the merge safe to repeat: a rerun finds nothing new and builds the same
+table, and a stop between the two steps is repaired by the next run. Merged
+months have tables of their own, which jobs over the trip files leave alone.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast import schemas
-from zonecast.operators import cleaning, demand
+from zonecast.operators import demand
 from zonecast.plans import features as feature_jobs
-from zonecast.plans import ingest, markers
+from zonecast.plans import ingest
 from zonecast.plans.sql_parts import FEATURE_COLUMNS, FEATURE_CTES, FEED_CTES, MONTH, hourly
-from zonecast.plans.workspace import DEFAULT_MONTH, FEATURES, HOURLY, Workspace
+from zonecast.plans.workspace import DEFAULT_MONTH, MERGED_FEATURES, MERGED_HOURLY, Workspace
 from zonecast.sources.inputs import read_feed
 from zonecast.sources.store import path_exists
 from zonecast.streaming import feed as ops
@@ -56,7 +57,7 @@ def merge_feed(ws: Workspace, month: str, feed: DataFrame) -> DataFrame:
         .parquet(ws.store.path(LEDGER))
     )
     merged_counts = demand.hourly_demand(ledger(ws, month))
-    trip_counts = demand.hourly_demand(cleaning.clean_trips(ingest.month_trips(ws, month)))
+    trip_counts = ingest.ensure_hourly(ws, month).select("zone_id", "datetime_hour", "pickups")
     combined = (
         trip_counts.unionByName(merged_counts)
         .groupBy("zone_id", "datetime_hour")
@@ -65,10 +66,8 @@ def merge_feed(ws: Workspace, month: str, feed: DataFrame) -> DataFrame:
     labelled = demand.with_zone_labels(combined, ws.zones).select(
         "zone_id", "datetime_hour", "pickups", "borough", "zone_name"
     )
-    ws.store.write_month(labelled, HOURLY, month)
-    merged_inputs = markers.digest("merged", markers.trips_inputs(ws, month), markers.listing(ws, ws.store.path(LEDGER)))
-    markers.write_marker(ws, HOURLY, month, merged_inputs)
-    return ws.store.read_month(HOURLY, month, schemas.HOURLY)
+    ws.store.write_month(labelled, MERGED_HOURLY, month)
+    return ws.store.read_month(MERGED_HOURLY, month, schemas.HOURLY)
 
 
 def touched_zones(ws: Workspace, month: str) -> DataFrame:
@@ -77,24 +76,17 @@ def touched_zones(ws: Workspace, month: str) -> DataFrame:
 
 
 def refresh_features(ws: Workspace, month: str) -> DataFrame:
-    """Recompute month ``month``'s features for zones the merges touched.
+    """Month ``month``'s features over the merged counts.
 
-    Series are per zone, so rebuilding only the touched zones and keeping the
-    stored rows of the others equals a full rebuild. The new month is
-    materialised with ``checkpoint`` (in the session's checkpoint folder)
-    before it overwrites the table it was read from.
+    Series are per zone, so rebuilding only the zones the merges touched and
+    taking the others from the feature table equals a full rebuild.
     """
     zones = touched_zones(ws, month)
-    hourly = ws.store.read_month(HOURLY, month, schemas.HOURLY)
+    hourly = ws.store.read_month(MERGED_HOURLY, month, schemas.HOURLY)
     rebuilt = feature_jobs.feature_rows(hourly.join(zones, on="zone_id", how="left_semi"))
-    if ws.store.has_month(FEATURES, month):
-        kept = ws.store.read_month(FEATURES, month, schemas.FEATURES).join(zones, on="zone_id", how="left_anti")
-    else:
-        kept = feature_jobs.feature_rows(hourly.join(zones, on="zone_id", how="left_anti"))
-    fresh = rebuilt.unionByName(kept).checkpoint(eager=True)
-    ws.store.write_month(fresh.drop("month"), FEATURES, month)
-    markers.write_marker(ws, FEATURES, month, markers.digest("features", markers.read_marker(ws, HOURLY, month) or ""))
-    return ws.store.read_month(FEATURES, month, schemas.FEATURES)
+    kept = feature_jobs.ensure_features(ws, month).join(zones, on="zone_id", how="left_anti")
+    ws.store.write_month(rebuilt.unionByName(kept).drop("month"), MERGED_FEATURES, month)
+    return ws.store.read_month(MERGED_FEATURES, month, schemas.FEATURES)
 
 
 # Queries -------------------------------------------------------------------
@@ -110,13 +102,10 @@ def hourly_demand_upsert(spark: SparkSession, source: str, month: str = DEFAULT_
 def incremental_feature_refresh(spark: SparkSession, source: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Month ``month``'s features refreshed after the feed merge."""
     ws = Workspace(spark, source)
-    ingest.run_hourly_demand(ws, month)
-    feature_jobs.run_features(ws, month)
     merge_feed(ws, month, read_feed(spark, ws.feed_path))
     return refresh_features(ws, month).checkpoint(eager=True)
 
 
-
 # Result SQL (DuckDB) ------------------------------------------------------
 
 _MERGED = f"""WITH {hourly(MONTH)}, {FEED_CTES},
