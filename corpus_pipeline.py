@@ -1,8 +1,10 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode.
 
 Every stage takes the documents its predecessor kept and, but for the last,
-returns documents with the same columns. Stages are written as Parquet and
-read again in between, so a lost executor costs no more than its own tasks.
+returns documents with the same columns; mixing adds ``mix_slot``, which the
+result keeps, since tables read again have no order of their own. Stages are
+written as Parquet and read again in between, so a lost executor costs no more
+than its own tasks.
 """
 
 from __future__ import annotations
@@ -39,13 +41,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents in the order that holds every source at its target weight."""
-    return mix_sources(docs).orderBy("mix_slot", "source", "doc_id").select(*docs.columns)
+    """All documents with the slot that holds every source at its target weight, in that order."""
+    return mix_sources(docs).drop("mix_block").orderBy("mix_slot", "source", "doc_id")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as byte-level BPE token ids."""
-    return encode_texts(docs, default_ranks_path())
+    """Every document as byte-level BPE token ids, with its slot in the mix."""
+    return encode_texts(docs, default_ranks_path(), keep=["mix_slot"])
 
 
 STAGES = [

@@ -15,6 +15,7 @@ import pytest
 import sentencepiece
 import tiktoken
 
+import corpus_pipeline
 from zonecast.llm import (
     byte_bpe,
     chat_format,
@@ -153,6 +154,16 @@ def test_mix_keeps_every_document_and_clashing_columns(spark):
     assert sorted(r.doc_id for r in mixed.collect()) == list(range(50 + len(ODD_TEXTS)))
 
 
+def test_encoded_documents_keep_their_slot_in_the_mix(spark):
+    table = documents(spark, made_up(50) + ODD_TEXTS)
+    slots = {r.doc_id: r.mix_slot for r in source_mix.mix_sources(table).collect()}
+    # Dealt out anew, as when a table of several files is read again.
+    mixed = corpus_pipeline.mix(spark, table, "").repartition(7)
+    encoded = corpus_pipeline.encode(spark, mixed, "")
+    assert encoded.columns == ["doc_id", "mix_slot", "ids", "n_tokens"]
+    assert {r.doc_id: r.mix_slot for r in encoded.collect()} == slots and len(set(slots.values())) > 1
+
+
 def test_trie_probabilities_sum_to_one():
     counts = Counter(b"the cat and the dog thereabouts thereabouts".split() * 3)
     end = np.array([[0, 10, 0, 4], [1, 32 << 8 | 10, 10, 4]])

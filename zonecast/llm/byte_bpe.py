@@ -17,7 +17,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -134,9 +134,9 @@ def decode_ids(ids: bytes | None, vocabulary: list[bytes]) -> bytes:
 
 
 def encode_texts(
-    documents: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Every whole text as token ids: ``id_col``, ``ids`` (packed), ``n_tokens``.
+    """Every whole text as token ids: ``id_col``, columns to ``keep``, ``ids`` (packed), ``n_tokens``.
 
     A null or empty text has no ids. Strings that name special tokens are
     ordinary text. Rows are encoded each on their own, so repeated rows give
@@ -147,12 +147,13 @@ def encode_texts(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(*shared.value)
         for batch in batches:
-            ids = pa.array([encoder.encode(t.as_py()) for t in batch.column(1)], pa.binary())
-            yield pa.record_batch([batch.column(0), ids], names=[id_col, "ids"])
+            *kept, texts = batch.columns
+            ids = pa.array([encoder.encode(t.as_py()) for t in texts], pa.binary())
+            yield pa.record_batch([*kept, ids], names=[id_col, *keep, "ids"])
 
-    texts = documents.select(F.col(id_col), F.col(text_col).alias("text"))
-    id_type = texts.schema[id_col].dataType.simpleString()
-    encoded = texts.mapInArrow(encode, f"`{id_col}` {id_type}, ids binary")
+    texts = documents.select(id_col, *keep, F.col(text_col).alias("text"))
+    types = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in texts.schema[:-1])
+    encoded = texts.mapInArrow(encode, f"{types}ids binary")
     return encoded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("bigint"))
 
 
