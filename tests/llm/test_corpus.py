@@ -174,16 +174,42 @@ def test_trie_probabilities_sum_to_one():
         assert sum(10 ** trie.score(t, np.arange(len(t)))[-1] for t in texts) == pytest.approx(1)
 
 
-def test_probabilities_after_a_word_sum_to_one():
-    # Three frequent words, a text's end and any other word, which is left 0.2.
-    plain = np.log10([0.3, 0.2, 0.2, 0.1, 0.2])
-    totals = np.array([10, 6, 5, 4, 0])
-    followers = ppm_scores.Followers(np.array([0 * 5 + 1, 0 * 5 + 3, 3 * 5 + 0]), np.array([6, 2, 3]), totals, plain)
-    for before in range(3):
-        after = [followers.score(np.array([before, word]))[1] for word in (0, 1, 2, 4)]
-        after.append(followers.score(np.array([before]))[1])
+def test_probabilities_after_a_word_sum_to_one(spark):
+    # Three known words, a text's end and any other word, which is left 0.2.
+    plain = np.log10([0.3, 0.2, 0.2, 0.1, 0.2]).tolist()
+    table = spark.createDataFrame(list(zip(range(5), [10, 6, 5, 4, 0], plain)), "code bigint, n bigint, score double")
+    pairs = [(0, 1, 6), (0, 3, 2), (3, 0, 3)]
+    followers = spark.createDataFrame(
+        [(b * 5 + a, b, a, n, plain[a]) for b, a, n in pairs], "pair bigint, before bigint, after bigint, n bigint, plain double"
+    )
+    words = ppm_scores.with_escapes(followers, table)
+    escape = {r.code: r.escape for r in words.collect()}
+    gain = {r.pair: r.gain for r in ppm_scores.pair_gains(followers, words).collect()}
+    assert len(gain) == 3
+    for before in range(4):
+        after = [plain[word] + escape[before] + gain.get(before * 5 + word, 0) for word in range(5)]
         assert sum(10 ** np.array(after)) == pytest.approx(1)
-    assert sum(10 ** followers.score(np.array([word]))[0] for word in (0, 1, 2, 4)) < 1
+
+
+def test_rare_word_order_counts_in_a_large_corpus(spark):
+    texts = ["red fox ran home"] * 2 + ["home ran fox red", "red fox ran home"]
+    table = documents(spark, texts).selectExpr("doc_id", "text", "doc_id < 2 as learn")
+    other = spark.range(10, 50).selectExpr("id as doc_id", "repeat('la ', 150000) as text", "true as learn")
+    got = {r.doc_id: r for r in ppm_scores.score_texts(table.union(other)).collect()}
+    assert got[3].score > got[2].score + 3
+
+
+def test_dealt_out_trie_spells_like_a_whole_one(spark):
+    known, new = Counter(" ".join(made_up(40)).encode().split()), [b"balokemi", b"zq", b"x", b"kekekekekeke"]
+    rows = [(bytearray(w), known.get(w, 0)) for w in [*known, *new]]
+    table = spark.createDataFrame(rows, "word binary, n bigint")
+    whole = ppm_scores.Trie(*ppm_scores.count_strings(list(known), np.array(list(known.values()))))
+    shared = spark.sparkContext.broadcast(ppm_scores.shared_trie(table, 0))
+    got = {bytes(r.word): r.spelled for r in ppm_scores.spell(table, shared).collect()}
+    assert sorted(got) == sorted(set(new) - set(known))
+    for word, spelled in got.items():
+        text, place, _ = ppm_scores.word_bytes([word])
+        assert spelled == pytest.approx(whole.score(text, place).sum())
 
 
 def test_known_word_order_scores_better(spark):
