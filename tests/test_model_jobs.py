@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from zonecast.operators.model import TreeSettings
-from zonecast.plans import dashboard, features, model
+from zonecast.plans import baseline, dashboard, features, model
 from zonecast.plans.workspace import Workspace
 
 FEW = TreeSettings(trees=3, learning_rate=0.3)
@@ -41,15 +41,61 @@ def test_dashboard_shows_the_forecasts(spark, small_dir, forecasts):
     assert "rangepartitioning" not in kpis._jdf.queryExecution().executedPlan().toString()
 
 
-def test_saved_tables_are_ranked_and_may_be_absent(spark, small_dir, forecasts):
-    rows = dashboard.saved_error_rankings(spark, small_dir, MONTH, FEW).collect()
-    by_zone = model.model_errors_by_zone(spark, small_dir, MONTH, FEW)
-    worst = max(by_zone.collect(), key=lambda r: (round(r["mae"], 9), -r["zone_id"]))
-    assert [r["zone_id"] for r in rows if r["ranking"] == "zones" and r["rank"] == 1] == [worst["zone_id"]]
-    assert {r["ranking"] for r in rows} == {"zones", "zones_by_relative_error", "hours"}
-    assert {r["ranking"] for r in dashboard.saved_rankings(by_zone, None).collect()} == {"zones", "zones_by_relative_error"}
-    assert dashboard.saved_rankings(None, None) is None
-
-
 def test_every_month_gets_a_model(spark, small_dir):
     assert [r["month"] for r in dashboard.model_months(spark, small_dir, FEW).collect()] == ["2025-03", "2025-04"]
+
+
+def test_dashboard_rows_recombine_to_the_month(spark, small_dir, forecasts):
+    rows = [r for r in dashboard.model_dashboard_job(spark, small_dir, FEW).collect() if r["month"] == MONTH]
+    assert sum(r["n"] for r in rows) == len(forecasts)
+    overall = sum(abs(r["pickups"] - r["pred"]) for r in forecasts) / len(forecasts)
+    assert {round(r["overall_mae"], 9) for r in rows} == {round(overall, 9)}
+    assert sum(r["n"] * r["zone_mae"] for r in rows) / len(forecasts) == pytest.approx(overall)
+    own = next(r for r in forecasts if r["zone_id"] == rows[0]["zone_id"])
+    assert rows[0]["label"] == " — ".join(str("nan" if v is None else v) for v in (own["zone_id"], own["borough"], own["zone_name"]))
+
+
+def test_saved_series_needs_its_month_and_columns(spark, small_dir, forecasts):
+    ws = Workspace(spark, small_dir)
+    zone = forecasts[0]["zone_id"]
+    own = sorted(r["datetime_hour"] for r in forecasts if r["zone_id"] == zone)
+    assert [r["datetime_hour"] for r in dashboard.saved_model_series(ws, MONTH, zone).collect()] == own
+    with pytest.raises(FileNotFoundError, match="2031-01"):
+        dashboard.saved_model_series(ws, "2031-01", zone)
+    spark.range(1).withColumnRenamed("id", "zone_id").write.mode("overwrite").parquet(
+        ws.store.month_path("model_predictions", "2031-02")
+    )
+    with pytest.raises(ValueError, match="datetime_hour, pickups, pred"):
+        dashboard.saved_model_series(ws, "2031-02", zone)
+
+
+def test_split_counts_add_up_to_the_inner_nodes(spark, small_dir, forecasts):
+    rows = model.feature_importance(spark, small_dir, MONTH, FEW).collect()
+    trees = model.saved_model(Workspace(spark, small_dir), MONTH).stages[-1]
+    assert len(rows) == 15
+    assert sum(r["splits"] for r in rows) == sum((t.numNodes - 1) // 2 for t in trees.trees)
+    assert [r["splits"] for r in rows] == sorted((r["splits"] for r in rows), reverse=True)
+
+
+def test_reloaded_model_scores_as_before(spark, small_dir, forecasts):
+    again = model.save_model(spark, small_dir, MONTH, FEW).collect()
+    assert sorted((r["zone_id"], r["datetime_hour"], r["pred"]) for r in again) == sorted(
+        (r["zone_id"], r["datetime_hour"], r["pred"]) for r in forecasts
+    )
+
+
+def test_model_and_baseline_are_compared_on_their_rows(spark, small_dir, forecasts):
+    rows = {r["forecast"]: r for r in model.model_vs_baseline_accuracy(spark, small_dir, MONTH, FEW).collect()}
+    assert rows["model"]["test_rows"] == len(forecasts)
+    assert rows["model"]["mae"] == pytest.approx(sum(abs(r["pickups"] - r["pred"]) for r in forecasts) / len(forecasts))
+    predicted = [r for r in baseline.baseline_forecast_job(spark, small_dir, MONTH).collect() if r["pred"] is not None]
+    assert rows["baseline"]["test_rows"] == len(predicted)
+    same = model.model_vs_baseline_same_rows(spark, small_dir, MONTH, FEW).first()
+    keys = {(r["zone_id"], r["datetime_hour"]) for r in predicted}
+    assert same["rows"] == sum((r["zone_id"], r["datetime_hour"]) in keys for r in forecasts)
+
+
+def test_labelled_report_leaves_out_missing_labels(spark, small_dir, forecasts):
+    rows = model.labelled_zone_report_job(spark, small_dir, MONTH, FEW).collect()
+    labelled = {r["zone_id"] for r in forecasts if r["borough"] is not None and r["zone_name"] is not None}
+    assert {r["zone_id"] for r in rows} == labelled

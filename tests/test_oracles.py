@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from zonecast.plans import baseline, dashboard, evaluation, features, ingest, model
+from zonecast.plans import baseline, dashboard, evaluation, features, ingest, model, outlook
 from zonecast.streaming import feed_jobs, upsert
 
 CASES = [
@@ -63,6 +63,9 @@ CASES = [
     (baseline.zone_error_drift, baseline.ZONE_ERROR_DRIFT_SQL),
     (baseline.baseline_error_by_horizon, baseline.BASELINE_ERROR_BY_HORIZON_SQL),
     (baseline.zone_hour_coverage, baseline.ZONE_HOUR_COVERAGE_SQL),
+    (ingest.zone_hour_coverage_all_months, ingest.ZONE_HOUR_COVERAGE_ALL_MONTHS_SQL),
+    (dashboard.saved_error_rankings, dashboard.SAVED_ERROR_RANKINGS_SQL),
+    (outlook.next_month_forecast_job, outlook.NEXT_MONTH_FORECAST_JOB_SQL),
     (feed_jobs.feed_lateness_profile, feed_jobs.FEED_LATENESS_PROFILE_SQL),
 ]
 IDS = [fn.__name__ for fn, _ in CASES]

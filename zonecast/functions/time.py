@@ -85,3 +85,29 @@ def day_of_week(ts: Column) -> Column:
 def hour_of_week(ts: Column) -> Column:
     """Monday 00:00 is 0, Sunday 23:00 is 167."""
     return day_of_week(ts) * F.lit(24) + F.hour(ts)
+
+
+def month_of(ts: Column) -> Column:
+    """``yyyy-MM`` of a wall-clock timestamp, from its calendar fields."""
+    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+
+
+def month_start(month: Column) -> Column:
+    """First hour of a ``yyyy-MM`` month; text that names no month is null."""
+    return F.concat(month, F.lit("-01 00:00:00")).try_cast("timestamp_ntz")
+
+
+def next_month_start(start: Column) -> Column:
+    """First hour of the month after the one that begins at ``start``."""
+    return F.make_timestamp_ntz(
+        F.year(start) + (F.month(start) == 12).cast("int"), F.month(start) % 12 + 1, F.lit(1), F.lit(0), F.lit(0), F.lit(0)
+    )
+
+
+def days_in_month(start: Column) -> Column:
+    return F.dayofmonth(F.last_day(start))
+
+
+def hours_after(ts: Column, hours: Column) -> Column:
+    """``hours`` of wall-clock time after ``ts``."""
+    return ts + F.make_dt_interval(F.lit(0), hours)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.time import floor_to_hour
+from zonecast.functions.time import days_in_month, floor_to_hour, month_of, month_start
 from zonecast.operators.cleaning import clean_condition
 
 
@@ -88,3 +88,24 @@ def ingest_profile(trips: DataFrame, raw_columns: int, by_month: bool = False) -
     the profile is taken over that small table.
     """
     return profile_from_outcomes(trip_outcomes(trips, by_month), raw_columns, by_month)
+
+
+def hour_coverage(hourly: DataFrame, months: list[str]) -> DataFrame:
+    """Hours with a row within each calendar month of ``months``, for every zone seen in any.
+
+    A zone's counts are gathered in one map by month, which then gives a row
+    for each month, silent ones included.
+    """
+    inside = F.when(month_of(F.col("datetime_hour")) == F.col("month"), 1).otherwise(0)
+    by_month = hourly.groupBy("zone_id", "month").agg(F.sum(inside).alias("hours"))
+    zones = by_month.groupBy("zone_id").agg(F.map_from_entries(F.collect_list(F.struct("month", "hours"))).alias("hours"))
+    rows = zones.select("zone_id", "hours", F.explode(F.array(*[F.lit(m) for m in months]).cast("array<string>")).alias("month"))
+    observed = F.coalesce(F.element_at("hours", F.col("month")), F.lit(0))
+    total = days_in_month(month_start(F.col("month"))) * 24
+    return rows.select(
+        "month",
+        "zone_id",
+        observed.cast("bigint").alias("observed_hours"),
+        total.cast("int").alias("month_hours"),
+        (observed / total).alias("coverage"),
+    )

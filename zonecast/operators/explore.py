@@ -98,6 +98,32 @@ def zone_kpis(series: DataFrame, zone_id: int) -> DataFrame:
     )
 
 
+def monthly_zone_errors(preds: DataFrame) -> DataFrame:
+    """Per month and zone: display label, rows, and errors overall and of the zone.
+
+    The overall figures add up the zones' sums, so the predictions are read once.
+    """
+    err = squared_error(F.col("pickups"), F.col("pred")), abs_error(F.col("pickups"), F.col("pred"))
+    zones = preds.groupBy("month", "zone_id").agg(
+        F.first(zone_label(F.col("zone_id"), F.col("borough"), F.col("zone_name"))).alias("label"),
+        F.count(F.lit(1)).alias("n"),
+        F.sum(err[0]).alias("sq"),
+        F.sum(err[1]).alias("abs"),
+    )
+    month = Window.partitionBy("month")
+    rows = F.sum("n").over(month)
+    return zones.select(
+        "month",
+        "zone_id",
+        "label",
+        "n",
+        (F.sum("abs").over(month) / rows).alias("overall_mae"),
+        F.sqrt(F.sum("sq").over(month) / rows).alias("overall_rmse"),
+        (F.col("abs") / F.col("n")).alias("zone_mae"),
+        F.sqrt(F.col("sq") / F.col("n")).alias("zone_rmse"),
+    )
+
+
 def actual_vs_predicted(series: DataFrame) -> DataFrame:
     """Fold ``pickups`` and ``pred`` into (series, value), two rows per hour."""
     wide = series.select(

@@ -78,6 +78,27 @@ def build_features(hourly: DataFrame, series_keys: tuple[str, ...] = ("zone_id",
     return flagged
 
 
+def last_rows(hourly: DataFrame, count: int = WEEKLY, series_keys: tuple[str, ...] = ("zone_id",)) -> DataFrame:
+    """The latest ``count`` rows of each series.
+
+    Planned as a window group limit: tasks drop older rows before the shuffle.
+    """
+    newest_first = Window.partitionBy(*series_keys).orderBy(F.desc("datetime_hour"))
+    return hourly.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= count).drop("age")
+
+
+def continue_features(earlier: DataFrame, later: DataFrame, series_keys: tuple[str, ...] = ("zone_id",)) -> DataFrame:
+    """Features of the ``later`` rows of series that began with the ``earlier`` ones.
+
+    Each series' later rows must follow its earlier ones. No feature looks back
+    over more than 168 rows, so only that many are carried forward; the result
+    equals the later part of features built over both tables together.
+    """
+    carried = last_rows(earlier, series_keys=series_keys).withColumn("is_later", F.lit(False))
+    rows = carried.unionByName(later.withColumn("is_later", F.lit(True)))
+    return build_features(rows, series_keys).where("is_later").drop("is_later")
+
+
 def feature_retention(hourly_rows: DataFrame, feature_rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Rows before and after the warm-up filter, share kept and weekly rows.
 

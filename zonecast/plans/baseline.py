@@ -74,9 +74,8 @@ def write_all_months_baseline(ws: Workspace) -> DataFrame:
     they are at most a quarter of the hourly rows.
     """
     months = ingest.write_all_months_hourly(ws)
-    hourly = ws.store.read(HOURLY, schemas.HOURLY).where(F.col("month").isin(months))
-    scored = scored_rows(hourly, keys=("month",)).persist()
-    ws.store.write_months(scored.select("month", "zone_id", "datetime_hour", "pickups", "pred"), BASELINE_PREDICTIONS)
+    scored = scored_rows(ingest.stored_hourly(ws, months), keys=("month",)).persist()
+    ws.store.write_months(scored.select(*schemas.BASELINE_PREDICTIONS.names), BASELINE_PREDICTIONS, months)
     for month in months:
         marker = markers.digest("baseline", markers.read_marker(ws, HOURLY, month) or "")
         markers.write_marker(ws, BASELINE_PREDICTIONS, month, marker)

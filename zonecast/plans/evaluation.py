@@ -22,6 +22,8 @@ from zonecast.sources.inputs import read_external_predictions
 RUN_KEYS = ("run_id",)
 ZONE_TABLE = "errors_by_zone"
 HOUR_TABLE = "errors_by_hour"
+# Folder of the saved error tables of external forecast runs.
+EXTERNAL = ("evaluation", "external")
 
 
 def external_predictions(ws: Workspace) -> DataFrame:
@@ -155,7 +157,7 @@ def forecast_evaluation_job(spark: SparkSession, source: str) -> DataFrame:
     Returns the per-run zone error table.
     """
     ws = Workspace(spark, source)
-    tables = evaluate_predictions(spark, normalized(ws), ws.zones, ws.path("evaluation", "external"))
+    tables = evaluate_predictions(spark, normalized(ws), ws.zones, ws.path(*EXTERNAL))
     return tables["by_zone"]
 
 

@@ -86,12 +86,13 @@ def all_months_features(spark: SparkSession, source: str) -> DataFrame:
 
 
 def write_all_months_features(ws: Workspace) -> list[str]:
-    """Write every month of the hourly and feature tables; returns the months."""
+    """Bring every month of the hourly and feature tables up to date; returns the months."""
     months = ingest.write_all_months_hourly(ws)
-    hourly = ws.store.read(HOURLY, schemas.HOURLY).where(F.col("month").isin(months))
-    ws.store.write_months(feature_rows(hourly), FEATURES)
-    for month in months:
-        markers.write_marker(ws, FEATURES, month, markers.digest("features", markers.read_marker(ws, HOURLY, month) or ""))
+    expected = {m: markers.digest("features", markers.read_marker(ws, HOURLY, m) or "") for m in months}
+    if outdated := markers.outdated(ws, FEATURES, expected):
+        ws.store.write_months(feature_rows(ingest.stored_hourly(ws, outdated)), FEATURES, outdated)
+        for month in outdated:
+            markers.write_marker(ws, FEATURES, month, expected[month])
     return months
 
 

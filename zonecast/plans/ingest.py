@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast import schemas
-from zonecast.functions.time import floor_to_hour
 from zonecast.operators import cleaning, demand
 from zonecast.plans import markers
 from zonecast.plans.sql_parts import CLEAN_RULE, DURATION, MONTH, ZONES, hourly
@@ -32,18 +31,6 @@ def hourly_for_month(ws: Workspace, month: str) -> DataFrame:
     )
 
 
-def hourly_all_months(ws: Workspace) -> DataFrame:
-    """Hourly rows of every monthly file, counted per file month, with labels."""
-    trips = read_trips(ws.spark, ws.trips_path)
-    clean = trips.where(cleaning.clean_condition(trips)).select(
-        F.col("source_month").alias("month"),
-        F.col("PULocationID").alias("zone_id"),
-        floor_to_hour(F.col("tpep_pickup_datetime")).alias("datetime_hour"),
-    )
-    hourly = demand.with_zone_labels(demand.hourly_demand(clean, keys=("month",)), ws.zones)
-    return hourly.select("month", "zone_id", "datetime_hour", "pickups", "borough", "zone_name")
-
-
 def run_hourly_demand(ws: Workspace, month: str) -> DataFrame:
     """Write month ``month`` of the hourly table and of the ingest profile.
 
@@ -70,19 +57,41 @@ def ensure_hourly(ws: Workspace, month: str) -> DataFrame:
     return run_hourly_demand(ws, month)
 
 
+def trip_months(ws: Workspace) -> list[str]:
+    """The monthly files the trips came in, in order; a scan of that one column."""
+    rows = read_trips(ws.spark, ws.trips_path).select("source_month").where("source_month is not null").distinct().collect()
+    return sorted(r["source_month"] for r in rows)
+
+
 def write_all_months_hourly(ws: Workspace) -> list[str]:
-    """Write every month of the hourly table in one job; returns the months."""
-    hourly = hourly_all_months(ws).persist()
-    try:
-        ws.store.write_months(hourly, HOURLY)
-        months = sorted(r["month"] for r in hourly.select("month").distinct().collect())
-    finally:
-        hourly.unpersist()
-    for month in months:
-        markers.write_marker(ws, HOURLY, month, markers.trips_inputs(ws, month))
+    """Bring every month of the hourly table up to date in one job; returns the months.
+
+    Only months whose trip or zone files have changed are counted again. A
+    month left without a clean trip is stored empty.
+    """
+    months = trip_months(ws)
+    expected = markers.trips_inputs_by_month(ws, months)
+    outdated = markers.outdated(ws, HOURLY, expected)
+    if outdated:
+        trips = read_trips(ws.spark, ws.trips_path).where(F.col("source_month").isin(outdated))
+        outcomes = demand.trip_outcomes(trips, by_month=True).persist()
+        try:
+            hourly = demand.with_zone_labels(demand.hourly_from_outcomes(outcomes, keys=("month",)), ws.zones)
+            ws.store.write_months(hourly.select(*schemas.HOURLY.names), HOURLY, outdated)
+            profile = demand.profile_from_outcomes(outcomes, raw_column_count(ws.spark, ws.trips_path), by_month=True)
+            ws.store.write_months(profile, INGEST_PROFILE, outdated)
+        finally:
+            outcomes.unpersist()
+        for month in outdated:
+            markers.write_marker(ws, HOURLY, month, expected[month])
     return months
 
 
+def stored_hourly(ws: Workspace, months: list[str]) -> DataFrame:
+    """The stored hourly rows of ``months``."""
+    return ws.store.read(HOURLY, schemas.HOURLY).where(F.col("month").isin(months))
+
+
 def profile_for_month(ws: Workspace, month: str) -> DataFrame:
     profile = demand.ingest_profile(month_trips(ws, month), raw_column_count(ws.spark, ws.trips_path))
     return profile.select(F.lit(month).alias("month"), *profile.columns)
@@ -126,8 +135,17 @@ def hourly_demand_job(spark: SparkSession, source: str, month: str = DEFAULT_MON
 def all_months_hourly_demand(spark: SparkSession, source: str) -> DataFrame:
     """Hourly demand of every monthly file, written by month in one job."""
     ws = Workspace(spark, source)
+    return stored_hourly(ws, write_all_months_hourly(ws))
+
+
+def zone_hour_coverage_all_months(spark: SparkSession, source: str) -> DataFrame:
+    """How many hours of each monthly file's month have a clean trip, per zone.
+
+    Zones seen in any month have a row in every month, 0 where they were silent.
+    """
+    ws = Workspace(spark, source)
     months = write_all_months_hourly(ws)
-    return ws.store.read(HOURLY, schemas.HOURLY).where(F.col("month").isin(months))
+    return demand.hour_coverage(stored_hourly(ws, months), months)
 
 
 def stage_month_rewrite(spark: SparkSession, source: str, months: tuple[str, ...] = ("2025-03", "2025-04", "2025-04")) -> DataFrame:
@@ -181,3 +199,12 @@ HOURLY_DEMAND_JOB_SQL = f"WITH {hourly(MONTH)} SELECT * FROM hourly"
 ALL_MONTHS_HOURLY_DEMAND_SQL = f"WITH {hourly(None)} SELECT * FROM hourly"
 
 STAGE_MONTH_REWRITE_SQL = ALL_MONTHS_HOURLY_DEMAND_SQL
+
+ZONE_HOUR_COVERAGE_ALL_MONTHS_SQL = f"""WITH {hourly(None)},
+months AS (
+  SELECT source_month AS month, 24 * date_diff('day', (source_month || '-01')::DATE, (source_month || '-01')::DATE + INTERVAL 1 MONTH) AS hours
+  FROM taxi_trips GROUP BY source_month)
+SELECT m.month, z.zone_id, count(h.zone_id)::BIGINT AS observed_hours, m.hours::INT AS month_hours, count(h.zone_id) / m.hours AS coverage
+FROM months m CROSS JOIN (SELECT DISTINCT zone_id FROM hourly) z
+LEFT JOIN hourly h ON h.month = m.month AND h.zone_id = z.zone_id AND strftime(h.datetime_hour, '%Y-%m') = m.month
+GROUP BY m.month, z.zone_id, m.hours"""

@@ -66,5 +66,21 @@ def trips_inputs(ws: Workspace, month: str) -> str:
     return digest("hourly", month, listing(ws, trips), listing(ws, ws.zones_path))
 
 
+def trips_inputs_by_month(ws: Workspace, months: list[str]) -> dict[str, str]:
+    """:func:`trips_inputs` of many months from one listing of the trip files."""
+    trips, zones = listing(ws, ws.trips_path), listing(ws, ws.zones_path)
+    files = trips.split("\n")
+    found = {}
+    for month in months:
+        own = [f for f in files if f"/source_month={month}/" in f]
+        found[month] = digest("hourly", month, "\n".join(own) or trips, zones)
+    return found
+
+
 def is_current(ws: Workspace, stage: str, month: str, expected: str) -> bool:
     return read_marker(ws, stage, month) == expected and ws.store.has_month(stage, month)
+
+
+def outdated(ws: Workspace, stage: str, expected: dict[str, str]) -> list[str]:
+    """The months of ``expected`` whose stored rows were built from something else."""
+    return [month for month, value in sorted(expected.items()) if not is_current(ws, stage, month, value)]

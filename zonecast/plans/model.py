@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from zonecast.sources.store import path_exists, read_text, write_text
 log = logging.getLogger(__name__)
 # Months fitted at the same time; the others wait their turn.
 FITS_AT_ONCE = 2
+# Ends the fingerprint of a month that had no rows to learn from, so no model.
+UNTRAINED = " untrained"
 PREDICTION_COLUMNS = ("zone_id", "zone_name", "borough", "datetime_hour", "pickups", "pred")
 
 
@@ -51,6 +54,33 @@ def holdout(features_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, test
 
 
+def fit_and_forecast(
+    train: DataFrame, test: DataFrame, settings: gbt.TreeSettings, model_dir: str
+) -> tuple[DataFrame, bool]:
+    """Fit on ``train``, save the model and score ``test``; whether there was a model to fit.
+
+    Without rows to learn from, the forecast is each row's trailing mean of 24 rows.
+    """
+    train = train.persist()
+    try:
+        if train.isEmpty():
+            log.warning("no rows before the holdout to learn from; forecasting trailing means instead of %s", model_dir)
+            return test.withColumn("pred", F.col("roll_mean_24")), False
+        model = gbt.fit_model(train, settings)
+        gbt.save_model(model, model_dir)
+        return gbt.forecast(model, test), True
+    finally:
+        train.unpersist()
+
+
+def saved_model(ws: Workspace, month: str) -> PipelineModel:
+    """Month ``month``'s saved model; an error when it had no rows to learn from."""
+    fp_path = _fingerprint_path(ws, month)
+    if not path_exists(ws.spark, fp_path) or read_text(ws.spark, fp_path).strip().endswith(UNTRAINED):
+        raise FileNotFoundError(f"month {month!r} has no saved model under {ws.root}")
+    return gbt.load_model(ws.model_path(month))
+
+
 def run_gbt(ws: Workspace, month: str, settings: gbt.TreeSettings = gbt.TreeSettings(), reuse: bool = True) -> DataFrame:
     """Fit (or reuse) month ``month``'s model and write its holdout predictions.
 
@@ -58,30 +88,27 @@ def run_gbt(ws: Workspace, month: str, settings: gbt.TreeSettings = gbt.TreeSett
     splits at ``latest hour - 7 days``, fits on the rows before, scores the
     rows from the cutoff on, saves the model under the month, writes the
     month of the model prediction table and a report with MAE, RMSE, the
-    split bounds and sizes, and split counts per input.
+    split bounds and sizes, and split counts per input. A month without rows
+    before its holdout has nothing to learn from: its rows are forecast by
+    their trailing mean of 24 rows, and no model is saved.
     """
     rows = ws.store.read_month(FEATURES, month, schemas.FEATURES)
     mark = fingerprint(rows, settings)
-    model_dir = ws.model_path(month)
     fp_path = _fingerprint_path(ws, month)
     done = (
         reuse
         and path_exists(ws.spark, fp_path)
-        and path_exists(ws.spark, model_dir)
         and ws.store.has_month(MODEL_PREDICTIONS, month)
-        and read_text(ws.spark, fp_path).strip() == mark
+        and read_text(ws.spark, fp_path).strip().removesuffix(UNTRAINED) == mark
     )
     if not done:
         train, test = holdout(rows)
-        train = train.persist()
-        model = gbt.fit_model(train, settings)
-        train.unpersist()
-        gbt.save_model(model, model_dir)
-        scored = evaluate.project_predictions(gbt.forecast(model, test))
-        ws.store.write_month(scored, MODEL_PREDICTIONS, month)
-        write_report(ws, month, rows)
+        scored, trained = fit_and_forecast(train, test, settings, ws.model_path(month))
+        ws.store.write_month(evaluate.project_predictions(scored), MODEL_PREDICTIONS, month)
+        if trained:
+            write_report(ws, month, rows)
         # Last, so that a stop before it makes the next run write all of them.
-        write_text(ws.spark, fp_path, mark)
+        write_text(ws.spark, fp_path, mark if trained else mark + UNTRAINED)
     return ws.store.read_month(MODEL_PREDICTIONS, month, schemas.MODEL_PREDICTIONS)
 
 
@@ -183,8 +210,7 @@ def save_model(spark: SparkSession, source: str, month: str = DEFAULT_MONTH, set
     ensure_gbt(ws, month, settings)
     rows = ws.store.read_month(FEATURES, month, schemas.FEATURES)
     _, test = holdout(rows)
-    reloaded = gbt.load_model(ws.model_path(month))
-    return gbt.forecast(reloaded, test).select(*PREDICTION_COLUMNS)
+    return gbt.forecast(saved_model(ws, month), test).select(*PREDICTION_COLUMNS)
 
 
 def model_errors_by_zone(spark: SparkSession, source: str, month: str = DEFAULT_MONTH, settings: gbt.TreeSettings = gbt.TreeSettings()) -> DataFrame:

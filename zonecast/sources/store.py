@@ -13,7 +13,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,7 +95,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    """A small text file, read through the Hadoop file system."""
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 class StageStore:
@@ -114,24 +120,28 @@ class StageStore:
     def has_month(self, table: str, month: str) -> bool:
         return path_exists(self.spark, self.month_path(table, month))
 
-    def write_months(self, df: DataFrame, table: str) -> None:
-        """Overwrite the months present in ``df``; other months stay as they are."""
+    def write_months(self, df: DataFrame, table: str, months: list[str]) -> None:
+        """Overwrite ``months`` of ``table`` with ``df``; other months stay as they are.
+
+        ``df`` is computed once. The write itself reports which months got
+        rows, and those of ``months`` that got none become empty tables, which
+        read as present.
+        """
+        written = Observation()
         (
-            df.write.mode("overwrite")
+            df.observe(written, F.collect_set("month").alias("months"))
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("month")
             .parquet(self.path(table))
         )
+        for month in sorted(set(months).difference(written.get["months"])):
+            empty = self.spark.createDataFrame([], df.drop("month").schema)
+            empty.write.mode("overwrite").parquet(self.month_path(table, month))
 
     def write_month(self, df: DataFrame, table: str, month: str) -> None:
-        """Overwrite month ``month`` of ``table`` with ``df`` (``month`` is set).
-
-        A month without rows becomes an empty table that reads as present.
-        """
-        if df.isEmpty():
-            df.drop("month").write.mode("overwrite").parquet(self.month_path(table, month))
-        else:
-            self.write_months(df.withColumn("month", F.lit(month)), table)
+        """Overwrite month ``month`` of ``table`` with ``df`` (``month`` is set)."""
+        self.write_months(df.withColumn("month", F.lit(month)), table, [month])
 
     def read(self, table: str, schema: T.StructType) -> DataFrame:
         """All months of ``table``; an empty table when nothing was written."""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast import schemas
+from zonecast.functions.time import month_of
 from zonecast.operators import demand
 from zonecast.plans import features as feature_jobs
 from zonecast.plans import ingest
@@ -28,11 +29,6 @@ LEDGER = "merged_feed_records"
 LEDGER_SCHEMA = "record_id bigint, zone_id int, datetime_hour timestamp_ntz, month string"
 
 
-def month_of(ts) -> F.Column:
-    """``yyyy-MM`` of a wall-clock timestamp, from its calendar fields."""
-    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
-
-
 def clean_feed_for_month(feed: DataFrame, month: str) -> DataFrame:
     """Clean first deliveries whose pickup falls in calendar month ``month``."""
     clean = ops.clean_records(ops.with_feed_checks(ops.first_delivery_static(feed)))
