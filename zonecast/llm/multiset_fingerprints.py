@@ -11,8 +11,6 @@ fingerprints there tells how much text the documents share.
 
 from __future__ import annotations
 
-import base64
-from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
@@ -56,12 +54,12 @@ def _signed_runs(piece: np.ndarray) -> np.ndarray:
     return places[:ALIKE] - places[ALIKE:]
 
 
-def written(vector: np.ndarray) -> str:
-    return base64.b64encode(vector.astype("<u4").tobytes()).decode()
+def written(vector: np.ndarray) -> bytes:
+    return vector.astype("<u4").tobytes()
 
 
-def read(fingerprint: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(fingerprint), "<u4")
+def read(fingerprint: bytes) -> np.ndarray:
+    return np.frombuffer(fingerprint, "<u4")
 
 
 def likeness_of(a: np.ndarray, b: np.ndarray) -> float:
@@ -77,32 +75,25 @@ def likeness_of(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.clip(1 - (apart**2).sum() / sizes, 0, 1)) if sizes else 0.0
 
 
-@F.arrow_udf(T.StringType())
-def _fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
-        yield pa.array([written(vector_of(t.as_py() or b"")) for t in texts], pa.string())
+@F.arrow_udf(T.BinaryType())
+def _fingerprint(texts: pa.Array) -> pa.Array:
+    return pa.array([written(vector_of(t.as_py() or b"")) for t in texts], pa.binary())
 
 
-@F.arrow_udf(T.StringType())
-def _revised(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for fingerprints, deleted, inserted in batches:
-        yield pa.array(
-            [
-                written(read(f.as_py()) - vector_of(d.as_py() or b"") + vector_of(i.as_py() or b""))
-                for f, d, i in zip(fingerprints, deleted, inserted)
-            ],
-            pa.string(),
-        )
+@F.arrow_udf(T.BinaryType())
+def _revised(fingerprints: pa.Array, deleted: pa.Array, inserted: pa.Array) -> pa.Array:
+    changes = zip(fingerprints, deleted, inserted)
+    vectors = (read(f.as_py()) - vector_of(d.as_py() or b"") + vector_of(i.as_py() or b"") for f, d, i in changes)
+    return pa.array(map(written, vectors), pa.binary())
 
 
 @F.arrow_udf(T.DoubleType())
-def _likeness(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for first, second in batches:
-        yield pa.array([likeness_of(read(a.as_py()), read(b.as_py())) for a, b in zip(first, second)], pa.float64())
+def _likeness(first: pa.Array, second: pa.Array) -> pa.Array:
+    return pa.array([likeness_of(read(a.as_py()), read(b.as_py())) for a, b in zip(first, second)], pa.float64())
 
 
 def fingerprint(text: Column) -> Column:
-    """A text's fingerprint, in base64. A null text is an empty one; an empty text is one empty paragraph."""
+    """A text's fingerprint, as bytes. A null text is an empty one; an empty text is one empty paragraph."""
     return _fingerprint(text.cast("binary"))
 
 
