@@ -6,14 +6,17 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 import pytest
 import sentencepiece
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from zonecast.llm import (
@@ -21,6 +24,7 @@ from zonecast.llm import (
     chat_format,
     compression_quality,
     embedding_duplicates,
+    labelled,
     near_duplicates,
     outlier_rules,
     ppm_scores,
@@ -245,6 +249,83 @@ def test_classifiers_on_held_out_rows(spark):
     assert texts[150][spans[0].start :][: spans[0].length] == "blockhead"
 
 
+def test_labelled_sample_is_chosen_by_id(spark):
+    texts = {i: f"text {i} " + "x" * (i % 50) for i in range(400)} | {7: None}
+    table = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    marks = [(i, i % 2) for i in range(0, 400, 2)] + [(8, 1), (10, None), (9999, 1)]
+    labels = spark.createDataFrame(marks, "doc_id bigint, toxic int")
+    order = {r[0]: r[1] for r in table.select("doc_id", F.xxhash64("doc_id")).collect()}
+    # Document 8 has two labels that contradict each other.
+    fit = [i for i in range(0, 400, 2) if i != 8 and crc32(str(i).encode()) % 5 and len(texts[i] or "") <= 40]
+    expected = [(texts[i] or "").encode() for i in sorted(fit, key=order.get)[:60]]
+    found, kinds = labelled.training_sample(table.unionByName(table), labels, "toxic", 60, 40)
+    assert found == expected and kinds.tolist() == [0.0] * 60
+
+
+def test_toxic_words_late_in_the_sample_are_learned():
+    clean = [t.encode() for t in made_up(1500, 3)]
+    early, late = ([(t + f" {word} {t[:9]}").encode() for t in made_up(60, seed)] for seed, word in ((4, "grumblix"), (5, "snarfety")))
+    texts, toxic = clean + early + late, np.array([0] * 1500 + [1] * 120, float)
+    tagger = toxic_spans.Tagger(*toxic_spans.fit_field(texts, toxic))
+    scores = [m.max() for m in tagger.marginals([b"ba ke snarfety lo", b"mi grumblix", b"ba ke lo mi " * 40])]
+    assert scores[0] > 0.5 and scores[1] > 0.5 and scores[2] < 0.1
+
+
+def test_marginals_equal_those_of_all_tag_sequences():
+    moves, odds = np.array([[1.3, 0.4], [0.7, 2.1]]), np.array([0.2, 3.0, 0.5, 1.7, 0.1])
+    total, toxic = 0.0, np.zeros(5)
+    for tags in itertools.product((0, 1), repeat=5):
+        weight = np.prod([o**t for o, t in zip(odds, tags)]) * np.prod([moves[a, b] for a, b in zip(tags, tags[1:])])
+        total += weight
+        toxic += weight * np.array(tags)
+    chain = toxic_spans.Chain(moves)
+    assert np.allclose(chain.marginals(np.tile(odds, 2), np.array([5, 5])), np.tile(toxic / total, 2))
+
+
+def test_plain_texts_of_any_length_add_up():
+    chain, plain = toxic_spans.Chain(np.array([[1.1, 0.6], [0.5, 1.9]])), 0.02
+    total = lambda n: chain.marginals(np.full(n, plain), np.array([n])).sum()
+    lengths = [1, 3, 3, 90, 260, 700]
+    assert sum(total(n) for n in lengths) == pytest.approx(sum(c * total(n) for n, c in toxic_spans.by_length(lengths, 80).items()))
+
+
+def test_dictionaries_see_the_end_of_long_texts():
+    pieces = compression_quality.pieces_of(b"a" * 29_000 + b"junk at the end")
+    assert len(pieces) == compression_quality.PIECES and pieces[-1].endswith(b"junk at the end")
+    assert b"".join(compression_quality.pieces_of(b"ab" * 3000)) == b"ab" * 3000
+
+
+def test_classifiers_score_odd_texts(spark):
+    table = documents(spark, ODD_TEXTS + made_up(40))
+    labels = table.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"), (F.col("doc_id") % 3 > 0).cast("int").alias("quality"))
+    tag, score = toxic_spans.toxicity_tagger(table, labels), compression_quality.quality_scorer(table, labels)
+    rows = {r["doc_id"]: r for r in table.select("doc_id", tag(F.col("text")).alias("t"), score(F.col("text")).alias("q")).collect()}
+    assert len(rows) == len(ODD_TEXTS) + 40
+    assert all(0 <= r["t"]["score"] <= 1 and 0 <= r["q"] <= 1 for r in rows.values())
+    assert rows[0]["t"]["score"] == rows[1]["t"]["score"] == 0 and rows[0]["q"] == rows[1]["q"]
+
+
+def test_pipeline_with_nulls_repeated_ids_and_extra_columns(spark, tmp_path):
+    texts = made_up(60, 9)
+    rows = [(i, t, "en", "web", len(t), i, i) for i, t in enumerate(texts)]
+    rows += [(3, texts[3], "en", "web", 1, 0, 0), (None, texts[4], None, None, None, 0, 0), (100, texts[5], "en", None, 1, 0, 0)]
+    rows += [(101, None, "en", "web", None, 0, 0), (102, "", "en", "web", 0, 0, 0)]
+    columns = "doc_id bigint, text string, lang string, source string, n_chars int, mix_block int, unnamed_row int"
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/documents.parquet")
+    # Every label is good and clean, so that only copies go.
+    spark.range(60).selectExpr("id as doc_id", "1 as quality", "0 as toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ids = Counter(r["doc_id"] for r in found)
+    assert ids == Counter([*range(60), None, 101, 102])
+    assert all(r["mix_slot"] is not None for r in found)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        assert {r["doc_id"]: r["unnamed_row"] for r in kept.collect()}[7] == 7
+    assert {r["mix_block"] for r in corpus_pipeline.mix(spark, docs, "").collect()} == set(range(60))
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")

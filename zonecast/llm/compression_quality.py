@@ -21,6 +21,9 @@ from zonecast.llm.labelled import fit_logistic, fold, probability, training_samp
 from zonecast.llm.working import read_table
 
 DICTIONARY_BYTES = 65_536
+# Bytes of a piece of training text, and pieces taken of a long text, evenly from start to end.
+PIECE = 1_024
+PIECES = 8
 BLOCK = 512
 LEVEL = 3
 # The most labelled rows, and bytes of each, that the classifier learns from.
@@ -29,9 +32,17 @@ LONGEST_TRAINING_TEXT = 30_000
 GOOD_ENOUGH = 0.3
 
 
+def pieces_of(text: bytes) -> list[bytes]:
+    """A text cut into pieces, or ``PIECES`` of them that reach from its start to its end."""
+    if len(text) <= PIECE * PIECES:
+        return [text[i : i + PIECE] for i in range(0, len(text), PIECE)]
+    step = (len(text) - PIECE) / (PIECES - 1)
+    return [text[int(i * step) : int(i * step) + PIECE] for i in range(PIECES)]
+
+
 def build_dictionary(texts: list[bytes]) -> bytes:
     """A zstandard dictionary of the texts; few texts serve as they are."""
-    samples = [text[i : i + 1024] for text in texts for i in range(0, min(len(text), 8192), 1024)]
+    samples = [piece for text in texts for piece in pieces_of(text)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:

@@ -20,7 +20,10 @@ def training_sample(
     The rows with the lowest id hashes are taken, so the sample does not
     depend on file order. Texts over ``longest`` bytes are left out of the
     sample, which bounds it at ``rows * longest`` bytes; documents whose labels
-    are null or contradict each other are left out too.
+    are null or contradict each other are left out too. Rows that share an id
+    give their first text in order. Null texts are empty ones.
+
+    The sample is chosen by id alone; only the texts chosen leave their scan.
     """
     known = (
         labels.where(F.col(label).isin(0, 1))
@@ -29,14 +32,18 @@ def training_sample(
         .where("low = high")
         .select("doc_id", F.col("low").alias("label"))
     )
+    texts = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text")).where(
+        (fold() != 0) & (F.octet_length("text") <= longest)
+    )
+    place = F.xxhash64("doc_id").alias("place")
+    chosen = texts.select("doc_id").distinct().join(known, "doc_id").orderBy(place, "doc_id").limit(rows)
     sample = (
-        documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
-        .where((fold() != 0) & (F.octet_length("text") <= longest))
-        .join(known, "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "text")
-        .select("text", "label")
-        .limit(rows)
+        texts.join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.min("text").alias("text"))
+        .select(place, "doc_id", "text", "label")
         .toArrow()
+        .sort_by([("place", "ascending"), ("doc_id", "ascending")])
     )
     return sample["text"].to_pylist(), np.array(sample["label"].to_pylist(), float)
 

@@ -26,15 +26,18 @@ from zonecast.llm.working import PretokenCache, read_table, words_of
 # The most labelled rows, and bytes of each, that the field learns from.
 TRAINING_ROWS = 8_000
 LONGEST_TRAINING_TEXT = 30_000
-# Documents of each kind whose tokens fit the field's weights.
-FITTED_DOCUMENTS = 150
 FIT_STEPS = 30
+STEP = 0.2
 # A form marks toxic words if at least this part of its documents is toxic, and
 # chance would produce such a form with a probability under exp(-CERTAINTY).
 MIN_TOXIC_PART = 0.9
 CERTAINTY = 3.0
 PREFIXES = (4, 5)
 CACHE_ENTRIES = 400_000
+# Words after which a text without a marked one goes on evenly.
+EVEN_WORDS = 256
+# Change in a text's probability that counts as none.
+SETTLED = 1e-12
 
 SIGNS = b".,;:!?*#$%&|<>()[]{}\"'`~^_=+/\\-"
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -46,19 +49,26 @@ def forms(word: bytes) -> list[str]:
     return [core, *(core[:n] + "-" for n in PREFIXES if len(core) > n)]
 
 
-def marking_forms(documents: list[list[bytes]], toxic: np.ndarray) -> list[str]:
+def numbered(texts: list[bytes]) -> tuple[list[np.ndarray], list[bytes]]:
+    """Texts as arrays of word numbers, far smaller than lists of words, and the words."""
+    numbers: dict[bytes, int] = {}
+    documents = [np.array([numbers.setdefault(w, len(numbers)) for w in words_of(text)], np.int32) for text in texts]
+    return documents, list(numbers)
+
+
+def marking_forms(documents: list[np.ndarray], words: list[bytes], toxic: np.ndarray) -> list[str]:
     """Forms that set toxic documents apart from clean ones.
 
     A form counts if toxic documents hold it far beyond their share, by a
     likelihood ratio that chance alone would not reach among so many forms.
     """
-    holders = Counter(), Counter()
-    for words, kind in zip(documents, toxic):
-        holders[int(kind)].update(set(words))
+    holders = np.zeros((2, len(words)), int)
+    for document, kind in zip(documents, toxic):
+        holders[int(kind), np.unique(document)] += 1
     counts = Counter(), Counter()
     for kind in (0, 1):
-        for word, n in holders[kind].items():
-            counts[kind].update(dict.fromkeys(forms(word), n))
+        for i in np.flatnonzero(holders[kind]):
+            counts[kind].update(dict.fromkeys(forms(words[i]), int(holders[kind, i])))
     share = (toxic.sum() + 1) / (len(toxic) + 2)
     chance = np.log(len(counts[0]) + len(counts[1]) + 1) + CERTAINTY
 
@@ -73,11 +83,12 @@ def marking_forms(documents: list[list[bytes]], toxic: np.ndarray) -> list[str]:
     # Copies of one toxic document repeat its harmless words too, always after
     # the same word; only different surroundings count as evidence.
     surroundings: dict[str, set] = {f: set() for f in candidates}
-    marked = {w: found for w in holders[1] if (found := candidates.intersection(forms(w)))}
-    for words, kind in zip(documents, toxic):
-        for before, word in zip([b"", *words], words) if kind else ():
-            for form in marked.get(word, ()):
-                surroundings[form].add(before)
+    marked = {int(i): found for i in np.flatnonzero(holders[1]) if (found := candidates.intersection(forms(words[i])))}
+    is_marked = np.isin(np.arange(len(words)), list(marked))
+    for document in (d for d, kind in zip(documents, toxic) if kind):
+        for at in np.flatnonzero(is_marked[document]):
+            for form in marked[int(document[at])]:
+                surroundings[form].add(int(document[at - 1]) if at else None)
     return sorted(f for f in candidates if stands_out(f, len(surroundings[f])))
 
 
@@ -114,46 +125,72 @@ class Chain:
         return before * after / (1 + before * after)
 
 
-def fit_field(documents: list[list[bytes]], toxic: np.ndarray) -> tuple[dict[str, float], float, np.ndarray]:
+def by_length(lengths: list[int], even: int = EVEN_WORDS) -> dict[int, int]:
+    """How often to count a text of each length so that sums over its words come out as over ``lengths``.
+
+    Beyond ``even`` words each further one adds the same to any sum, so longer
+    texts are a line through the sums of two lengths.
+    """
+    counts = Counter(min(n, even) for n in lengths)
+    further = sum(n - even for n in lengths if n > even)
+    if further:
+        counts[even] -= further
+        counts[even + 1] += further
+    return dict(counts)
+
+
+def fit_field(texts: list[bytes], toxic: np.ndarray) -> tuple[dict[str, float], float, np.ndarray]:
     """Weights of forms, the weight of any word, and the weights of moves.
 
-    Gradient ascent on the conditional likelihood of the labelled tokens.
+    Gradient ascent on the conditional likelihood of all labelled tokens.
+    Documents without a marking form differ in length alone, so those of equal
+    length are computed once and counted as often as they occur.
     """
-    marks = {f: i for i, f in enumerate(marking_forms(documents, toxic))}
-    chosen = [i for kind in (0, 1) for i in np.flatnonzero(toxic == kind)[:FITTED_DOCUMENTS] if documents[i]]
-    lengths = np.array([len(documents[i]) for i in chosen], int)
-    words = [w for i in chosen for w in documents[i]]
-    pairs = np.array(
-        [(at, marks[f]) for at, w in enumerate(words) for f in forms(w) if f in marks], int
-    ).reshape(-1, 2)
-    tags = np.zeros(len(words))
+    documents, words = numbered(texts)
+    names = marking_forms(documents, words, toxic)
+    marks = {f: i for i, f in enumerate(names)}
+    held = {i: found for i, w in enumerate(words) if (found := [marks[f] for f in forms(w) if f in marks])}
+    is_marked = np.isin(np.arange(len(words)), list(held))
+    places = [np.flatnonzero(is_marked[d]) for d in documents]
+    plain = by_length([len(d) for d, at in zip(documents, places) if len(d) and not len(at)])
+    chosen = [i for i, at in enumerate(places) if len(at)]
+    lengths = np.array([len(documents[i]) for i in chosen] + list(plain), int)
+    if not chosen:
+        return {}, -CERTAINTY * 4, np.ones((2, 2))
+    times = np.repeat(np.array([1] * len(chosen) + list(plain.values()), float), lengths)
+    starts = np.cumsum(lengths) - lengths
+    pairs = np.array([(start + at, f) for i, start in zip(chosen, starts) for at in places[i] for f in held[int(documents[i][at])]], int)
+    tags = np.zeros(len(times))
     tags[pairs[:, 0]] = 1
-    tags *= np.repeat(toxic[chosen], lengths)
-
-    weights, bias, moves = np.full(len(marks), 4.0), -4.0, np.zeros((2, 2))
-    inner = np.ones(len(words), bool)
-    inner[np.cumsum(lengths) - lengths] = False
+    tags *= np.repeat(np.append(toxic[chosen], np.zeros(len(plain))), lengths)
+
+    # Start from each form's own odds, shared among the forms of a word.
+    bias = float(np.log((tags.sum() + 1) / times.sum()))
+    found, seen = (np.bincount(pairs[:, 1], v, len(marks)) for v in (tags[pairs[:, 0]], None))
+    shared = np.bincount(pairs[:, 1], np.bincount(pairs[:, 0])[pairs[:, 0]], len(marks)) / seen
+    weights, moves = (np.log((found + 0.5) / (seen - found + 0.5)) - bias) / shared, np.zeros((2, 2))
+    inner = np.ones(len(times), bool)
+    inner[starts] = False
     here = np.flatnonzero(inner)
-    was, now = tags[here - 1], tags[here]
-    seen = np.array([[((1 - was) * (1 - now)).sum(), ((1 - was) * now).sum()], [(was * (1 - now)).sum(), (was * now).sum()]])
-    found = np.bincount(pairs[:, 1], tags[pairs[:, 0]], minlength=len(marks))
+    was, now, often = tags[here - 1], tags[here], times[here]
+    moved = np.array([[(a * b * often).sum() for b in (1 - now, now)] for a in (1 - was, was)])
     speed = [np.full(len(marks), 1e-6), 1e-6, np.full((2, 2), 1e-6)]
-    for _ in range(FIT_STEPS if len(words) else 0):
-        log_odds = bias + np.bincount(pairs[:, 0], weights[pairs[:, 1]], minlength=len(words))
+    for _ in range(FIT_STEPS):
+        log_odds = bias + np.bincount(pairs[:, 0], weights[pairs[:, 1]], minlength=len(times))
         odds, potentials = np.exp(np.clip(log_odds, -30, 30)), np.exp(moves)
         before, after, _starts = Chain(potentials).run(odds, lengths)
         p = before * after / (1 + before * after)
         last, coming = before[here - 1], odds[here] * after[here]
         joint = np.array([np.full_like(last, potentials[0, 0]), potentials[0, 1] * coming, potentials[1, 0] * last, potentials[1, 1] * last * coming])
-        expected = (joint / joint.sum(0)).sum(1).reshape(2, 2)
+        expected = (joint * (often / joint.sum(0))).sum(1).reshape(2, 2)
         gradients = [
             found - np.bincount(pairs[:, 1], p[pairs[:, 0]], minlength=len(marks)) - 0.1 * weights,
-            (tags - p).sum() - 0.1 * bias,
-            seen - expected - moves,
+            ((tags - p) * times).sum() - 0.1 * bias,
+            moved - expected - moves,
         ]
         speed = [s + g * g for s, g in zip(speed, gradients)]
         weights, bias, moves = (
-            value + 0.5 * g / np.sqrt(s) for value, g, s in zip((weights, bias, moves), gradients, speed)
+            value + STEP * g / np.sqrt(s) for value, g, s in zip((weights, bias, moves), gradients, speed)
         )
     return {f: float(weights[i]) for f, i in marks.items()}, float(bias), np.exp(moves)
 
@@ -179,7 +216,7 @@ class Tagger:
         marked = np.array([bool(np.any(o != self._plain)) for o in odds], bool)
         out = [np.zeros(0)] * len(texts)
         for i in np.flatnonzero(~marked & (lengths > 0)):
-            out[i] = np.full(lengths[i], self._background(min(int(lengths[i]), 64)))
+            out[i] = np.full(lengths[i], self._background(int(lengths[i])))
         chosen = np.flatnonzero(marked)
         if len(chosen):
             p = self._chain.marginals(np.concatenate([odds[i] for i in chosen]), lengths[chosen])
@@ -188,11 +225,16 @@ class Tagger:
         return out
 
     def _background(self, length: int) -> float:
+        """The highest marginal of a text of ``length`` words without any marked one.
+
+        It settles as texts get longer; past that length it stays the same.
+        """
         if not hasattr(self, "_by_length"):
-            self._by_length = [
-                float(self._chain.marginals(np.full(n, self._plain), np.array([n])).max()) for n in range(1, 65)
-            ]
-        return self._by_length[length - 1]
+            self._by_length = [0.0]
+            while len(self._by_length) < 3 or abs(self._by_length[-1] - self._by_length[-2]) > SETTLED:
+                n = len(self._by_length)
+                self._by_length.append(float(self._chain.marginals(np.full(n, self._plain), np.array([n])).max()))
+        return self._by_length[min(length, len(self._by_length) - 1)]
 
 
 def toxic_places(text: bytes, marginals: np.ndarray) -> list[dict[str, int]]:
@@ -213,7 +255,7 @@ def toxicity_tagger(documents: DataFrame, labels: DataFrame) -> Callable[[Column
     texts score 0 and have no spans.
     """
     texts, toxic = training_sample(documents, labels, "toxic", TRAINING_ROWS, LONGEST_TRAINING_TEXT)
-    shared = documents.sparkSession.sparkContext.broadcast(fit_field([words_of(t) for t in texts], toxic))
+    shared = documents.sparkSession.sparkContext.broadcast(fit_field(texts, toxic))
     spans = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))
 
     @F.arrow_udf("score double, spans array<struct<start:int,length:int>>")
