@@ -21,13 +21,13 @@ from zonecast.llm.working import Scratch, read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts, each row judged by its text; a null text is an empty one."""
     score = quality_scorer(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(score(F.col("text")) >= GOOD_ENOUGH)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a toxic span."""
+    """Documents without a toxic span, each row judged by its text; null and empty texts stay."""
     tag = toxicity_tagger(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(tag(F.col("text"))["score"] < 0.5)
 
@@ -35,18 +35,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, one row of each id; rows without an id stay."""
     copies = near_duplicate_groups(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    first = docs.join(copies, "doc_id", "left_anti").withColumn("unnamed_row", unnamed)
-    return first.dropDuplicates(["doc_id", "unnamed_row"]).select(*docs.columns)
+    # Longer than any column, so that none has this name.
+    unnamed = "_".join(["row", *docs.columns])
+    numbers = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    first = docs.join(copies, "doc_id", "left_anti").withColumn(unnamed, numbers)
+    return first.dropDuplicates(["doc_id", unnamed]).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with the slot that holds every source at its target weight, in that order."""
-    return mix_sources(docs).drop("mix_block").orderBy("mix_slot", "source", "doc_id")
+    """All documents, repeated rows too, with the slot that holds every source at its target weight.
+
+    Readers sort by ``mix_slot``; the table itself is in no order. A document
+    column called ``mix_block`` stays as it is.
+    """
+    aside = "_".join(["own", *docs.columns])
+    mixed = mix_sources(docs.withColumnRenamed("mix_block", aside)).drop("mix_block")
+    return mixed.withColumnRenamed(aside, "mix_block")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as byte-level BPE token ids, with its slot in the mix."""
+    """Every row as byte-level BPE token ids, none for a null text, with its slot in the mix."""
     return encode_texts(docs, default_ranks_path(), keep=["mix_slot"])
 
 
