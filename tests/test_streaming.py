@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tables import write_zones
 from zonecast.plans.workspace import Workspace
+from zonecast.sources.keyed_table import KeyedCounts
 from zonecast.streaming import feed_jobs
 
 FEED_TYPES = {
@@ -128,3 +130,30 @@ def test_final_emission_ignores_the_session_time_zone(spark, feed_source):
     final = {(r["zone_id"], r["datetime_hour"]) for r in feed_jobs.read_table(ws, paths, "final", feed_jobs.COUNTS_SCHEMA).collect()}
     assert (1, datetime(2025, 4, 10, 8)) in final
     assert (1, datetime(2025, 4, 10, 10)) not in final
+
+
+def test_a_replayed_batch_changes_nothing(spark, feed_source):
+    ws = Workspace(spark, feed_source, root=f"{feed_source}/replayed")
+    paths = feed_jobs.run_feed_stream(ws)
+    batch = feed_jobs.ops.first_delivery_stream(feed_jobs.read_feed(spark, ws.feed_path))
+    counts = feed_jobs.keyed_counts(spark, paths)
+    before, state = sorted(feed_jobs.running_counts(ws, paths).collect()), counts.committed()
+    feed_jobs.FeedSink(spark, paths)(batch, state["update"])
+    assert counts.committed() == state
+    assert sorted(feed_jobs.running_counts(ws, paths).collect()) == before
+
+
+def test_counts_are_updated_by_key(spark, scratch_dir):
+    hours = [T0 + timedelta(hours=h) for h in range(0, 24 * 40, 30)]
+    table = KeyedCounts(spark, f"{scratch_dir}/counts", feed_jobs.COUNTS_SCHEMA, "pickups", F.to_date("datetime_hour"))
+    expected: Counter = Counter()
+    for update in range(6):
+        rows = [(zone, hour, zone + update) for zone in (1, 2) for hour in hours[update * 3 : update * 3 + 9]]
+        table.add(spark.createDataFrame(rows, feed_jobs.COUNTS_SCHEMA), update, {"n": update})
+        table.add(spark.createDataFrame(rows, feed_jobs.COUNTS_SCHEMA), update, {"n": -1})
+        expected.update({(zone, hour): n for zone, hour, n in rows})
+        found = table.read().collect()
+        assert {(r["zone_id"], r["datetime_hour"]): r["pickups"] for r in found} == expected and len(found) == len(expected)
+    assert table.committed()["note"] == {"n": 5}
+    table.add(spark.createDataFrame([], feed_jobs.COUNTS_SCHEMA), 9, {})
+    assert table.read().count() == len(expected) and table.committed()["update"] == 9

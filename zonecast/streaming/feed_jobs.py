@@ -7,18 +7,17 @@ micro-batch's new records to a sink that writes, for that batch:
 
 - ``clean``: clean records with parsed times, duration and pickup hour;
 - ``rejected``: the quarantine, raw time texts kept, with the failed rule;
-- ``counts``: clean records counted per zone and hour (running counts are
-  the sum over batches);
+- ``counts``: running counts per zone and hour, a table updated by key;
 - ``late``: clean records that arrived after their hour was final;
 - ``on_time_counts``: on-time records counted per zone and hour;
-- ``progress``: the latest arrival time seen up to the batch;
 - ``pending``: on-time counts of zone-hours not final yet, after the batch;
 - ``final``: zone-hours that became final in the batch, emitted once.
 
-Every table is partitioned by ``batch_id`` and a batch overwrites only its
-own partition, so a batch replayed after a failure replaces its earlier
-attempt: the sink is idempotent and, with the query checkpoint, the output is
-exactly once. A zone-hour is final once the feed has delivered a record more
+Every table but the counts is partitioned by ``batch_id`` and a batch
+overwrites only its own partition, so a batch replayed after a failure replaces
+its earlier attempt. The counts come last: their commit record says that the
+batch is complete and carries the little that the next one needs to know. With
+the query checkpoint, the output is exactly once. A zone-hour is final once the feed has delivered a record more
 than 24 hours after the hour ends: the feed arrives in ``received_at`` order,
 so no later record can still be on time for it.
 """
@@ -26,6 +25,7 @@ so no later record can still be on time for it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ from zonecast.plans.sql_parts import FEED_CTES, ZONES
 from zonecast.plans.workspace import Workspace
 from zonecast.functions.time import hours_between, ntz_literal
 from zonecast.sources.inputs import read_feed, read_feed_stream
+from zonecast.sources.keyed_table import KeyedCounts
 from zonecast.sources.store import path_exists
 from zonecast.streaming import feed as ops
 
@@ -42,7 +43,7 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 IN_MEMORY_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-TABLES = ("clean", "rejected", "counts", "late", "on_time_counts", "progress", "pending", "final")
+TABLES = ("clean", "rejected", "counts", "late", "on_time_counts", "pending", "final")
 
 # A backlog is split into batches of this many files.
 FILES_PER_BATCH = 200
@@ -74,73 +75,45 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _latest_before(spark: SparkSession, path: str, batch_id: int) -> tuple[int, DataFrame] | None:
-    """The latest batch before ``batch_id`` written to ``path``, and its partition.
-
-    Only that one partition is read, so the cost does not grow with the
-    number of batches the stream has processed.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    earlier = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            number = int(name.split("=", 1)[1])
-            if number < batch_id:
-                earlier.append(number)
-    if not earlier:
-        return None
-    latest = max(earlier)
-    return latest, spark.read.parquet(f"{path}/batch_id={latest}")
-
-
-PROGRESS_SCHEMA = "latest_received_at timestamp_ntz, pending_batch bigint"
+def keyed_counts(spark: SparkSession, paths: FeedPaths) -> KeyedCounts:
+    """The running counts. A day's hours share a bucket, since most records of a batch are of few days."""
+    day = F.to_date("datetime_hour")
+    return KeyedCounts(spark, paths.table("counts"), COUNTS_SCHEMA, "pickups", day)
 
 
 class FeedSink:
     """``foreachBatch`` sink writing every feed table for one micro-batch.
 
-    Besides the per-batch tables it carries two small pieces of state from
-    batch to batch: the on-time counts of hours that are not final yet
-    (``pending``, at most 25 hours of zone-hours) and a ``progress`` row with
-    the latest arrival time seen and the batch whose ``pending`` partition is
-    current (null when no hour is open). The progress row is written last, so
-    it points only at complete state; each batch reads one progress partition
-    and at most one pending partition.
+    The on-time counts of hours that are not final yet go from batch to batch
+    (``pending``, at most 25 hours of zone-hours). The commit record of the
+    running counts, written last, names the latest arrival time seen and the
+    batch whose ``pending`` partition is current (null when no hour is open),
+    so a batch reads one small file and at most one pending partition.
     """
 
-    def __init__(self, paths: FeedPaths):
+    def __init__(self, spark: SparkSession, paths: FeedPaths):
         self.paths = paths
+        self.counts = keyed_counts(spark, paths)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        before = self.counts.committed()
+        if before["update"] is not None and batch_id <= before["update"]:
+            return
         checked = ops.with_feed_checks(ops.new_in_batch(batch)).persist()
         clean = ops.clean_records(checked)
         on_time = ops.is_on_time(clean)
         _write_batch(clean, self.paths.table("clean"), batch_id)
         _write_batch(ops.rejected_records(checked), self.paths.table("rejected"), batch_id)
-        _write_batch(ops.zone_hour_counts(clean), self.paths.table("counts"), batch_id)
         _write_batch(ops.late_records(clean), self.paths.table("late"), batch_id)
         on_time_counts = ops.zone_hour_counts(clean.where(on_time))
         _write_batch(on_time_counts, self.paths.table("on_time_counts"), batch_id)
 
-        before = _latest_before(spark, self.paths.table("progress"), batch_id)
-        previous = before[1].first() if before is not None else None
-        latest = checked.agg(F.max("received_at")).first()[0]
-        if previous is not None and previous["latest_received_at"] is not None:
-            if latest is None or previous["latest_received_at"] > latest:
-                latest = previous["latest_received_at"]
-        pending_batch = previous["pending_batch"] if previous is not None else None
-        still_open = self._emit_final(spark, batch_id, on_time_counts, latest, pending_batch)
-        progress = spark.range(1).select(
-            ntz_literal(latest).alias("latest_received_at"),
-            F.lit(batch_id if still_open else None).cast("bigint").alias("pending_batch"),
-        )
-        _write_batch(progress, self.paths.table("progress"), batch_id)
+        seen = [checked.agg(F.max("received_at")).first()[0], before["note"].get("latest_received_at")]
+        latest = max((t if isinstance(t, datetime) else datetime.fromisoformat(t) for t in seen if t), default=None)
+        still_open = self._emit_final(spark, batch_id, on_time_counts, latest, before["note"].get("pending_batch"))
+        note = {"latest_received_at": latest and latest.isoformat(), "pending_batch": batch_id if still_open else None}
+        self.counts.add(ops.zone_hour_counts(clean), batch_id, note)
         checked.unpersist()
 
     def _emit_final(self, spark: SparkSession, batch_id: int, on_time_counts: DataFrame, latest, pending_batch) -> bool:
@@ -182,7 +155,7 @@ def run_feed_stream(ws: Workspace, feed_path: str | None = None, max_files_per_t
     stream = ops.first_delivery_stream(read_feed_stream(spark, feed_path or ws.feed_path, max_files_per_trigger))
     writer = (
         stream.writeStream.outputMode("update")
-        .foreachBatch(FeedSink(paths))
+        .foreachBatch(FeedSink(spark, paths))
         .option("checkpointLocation", paths.checkpoint)
         .trigger(availableNow=True)
     )
@@ -223,8 +196,7 @@ LATE_SCHEMA = "record_id bigint, zone_id int, datetime_hour timestamp_ntz, recei
 
 def open_hours(ws: Workspace, paths: FeedPaths) -> DataFrame | None:
     """On-time counts of the zone-hours not final yet, or ``None`` when none is open."""
-    last = _latest_before(ws.spark, paths.table("progress"), 2**62)
-    pending_batch = last[1].first()["pending_batch"] if last is not None else None
+    pending_batch = keyed_counts(ws.spark, paths).committed()["note"].get("pending_batch")
     if pending_batch is None:
         return None
     return ws.spark.read.parquet(f"{paths.table('pending')}/batch_id={pending_batch}")
@@ -242,8 +214,8 @@ def final_counts(ws: Workspace, paths: FeedPaths) -> DataFrame:
 
 
 def running_counts(ws: Workspace, paths: FeedPaths) -> DataFrame:
-    counts = read_table(ws, paths, "counts", COUNTS_SCHEMA)
-    return counts.groupBy("zone_id", "datetime_hour").agg(F.sum("pickups").cast("bigint").alias("pickups"))
+    """Clean records so far per zone and hour, one row each."""
+    return keyed_counts(ws.spark, paths).read()
 
 
 # Queries -------------------------------------------------------------------
