@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same
 from zonecast.plans import baseline, dashboard, evaluation, features, ingest, model, outlook
-from zonecast.streaming import feed_jobs, upsert
+from zonecast.streaming import feed_jobs, live_features, upsert
 
 CASES = [
     (ingest.zone_lookup, ingest.ZONE_LOOKUP_SQL),
@@ -66,6 +66,7 @@ CASES = [
     (ingest.zone_hour_coverage_all_months, ingest.ZONE_HOUR_COVERAGE_ALL_MONTHS_SQL),
     (dashboard.saved_error_rankings, dashboard.SAVED_ERROR_RANKINGS_SQL),
     (outlook.next_month_forecast_job, outlook.NEXT_MONTH_FORECAST_JOB_SQL),
+    (live_features.live_feature_job, live_features.LIVE_FEATURE_JOB_SQL),
     (feed_jobs.feed_lateness_profile, feed_jobs.FEED_LATENESS_PROFILE_SQL),
 ]
 IDS = [fn.__name__ for fn, _ in CASES]
