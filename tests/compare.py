@@ -30,7 +30,9 @@ def _norm(value):
             return "nan"
         if math.isinf(value):
             return "inf" if value > 0 else "-inf"
-        return round(value, 6) + 0.0
+        # Sums in another order differ in the last bits; the shift keeps short
+        # decimals that end in 5 off the edge where those would decide.
+        return round(value + 1e-10, 6) + 0.0
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None).isoformat(sep=" ")
     if hasattr(value, "item"):

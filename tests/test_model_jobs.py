@@ -99,3 +99,16 @@ def test_labelled_report_leaves_out_missing_labels(spark, small_dir, forecasts):
     rows = model.labelled_zone_report_job(spark, small_dir, MONTH, FEW).collect()
     labelled = {r["zone_id"] for r in forecasts if r["borough"] is not None and r["zone_name"] is not None}
     assert {r["zone_id"] for r in rows} == labelled
+
+
+def test_older_model_is_compared_on_the_same_rows(spark, small_dir, forecasts):
+    rows = model.previous_model_job(spark, small_dir, FEW).collect()
+    own = {(r["zone_id"], r["datetime_hour"]): r["pred"] for r in forecasts}
+    assert {(r["month"], r["previous_month"]) for r in rows} == {(MONTH, "2025-03")}
+    assert {(r["zone_id"], r["datetime_hour"]): r["own_pred"] for r in rows} == own and len(rows) == len(own)
+    ws = Workspace(spark, small_dir)
+    _, test = model.holdout(features.ensure_features(ws, MONTH))
+    older = model.gbt.forecast(model.saved_model(ws, "2025-03"), test).collect()
+    assert {(r["zone_id"], r["datetime_hour"]): r["pred"] for r in older} == {
+        (r["zone_id"], r["datetime_hour"]): r["previous_pred"] for r in rows
+    }

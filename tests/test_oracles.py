@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from zonecast.plans import baseline, dashboard, evaluation, features, ingest, model, outlook
+from zonecast.plans import baseline, dashboard, evaluation, features, history, ingest, model, outlook
 from zonecast.streaming import feed_jobs, live_features, upsert
 
 CASES = [
@@ -65,6 +65,8 @@ CASES = [
     (baseline.zone_hour_coverage, baseline.ZONE_HOUR_COVERAGE_SQL),
     (ingest.zone_hour_coverage_all_months, ingest.ZONE_HOUR_COVERAGE_ALL_MONTHS_SQL),
     (dashboard.saved_error_rankings, dashboard.SAVED_ERROR_RANKINGS_SQL),
+    (history.rolling_backtest_job, history.ROLLING_BACKTEST_JOB_SQL),
+    (evaluation.borough_forecast_report, evaluation.BOROUGH_FORECAST_REPORT_SQL),
     (outlook.next_month_forecast_job, outlook.NEXT_MONTH_FORECAST_JOB_SQL),
     (live_features.live_feature_job, live_features.LIVE_FEATURE_JOB_SQL),
     (feed_jobs.feed_lateness_profile, feed_jobs.FEED_LATENESS_PROFILE_SQL),

@@ -76,3 +76,29 @@ def baseline_metrics(scored: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame
         rmse(sq).alias("rmse"),
     ]
     return scored.groupBy(*keys).agg(*measures) if keys else scored.agg(*measures)
+
+
+def rolling_forecast(series: DataFrame) -> DataFrame:
+    """Each zone-hour forecast from its zone's rows on earlier calendar days.
+
+    The mean over the same hour of the week comes first, then the mean over all
+    earlier rows (``is_fallback``), then null. Rows of one hour of the week are
+    never of the same day, so that mean needs no look at the date. Both windows
+    share one shuffle by zone.
+    """
+    day = F.datediff(F.to_date("datetime_hour"), F.lit("1970-01-01").cast("date"))
+    earlier_days = Window.partitionBy("zone_id").orderBy("day_number").rangeBetween(Window.unboundedPreceding, -1)
+    same_slot = Window.partitionBy("zone_id", "hour_of_week").orderBy("datetime_hour").rowsBetween(Window.unboundedPreceding, -1)
+    means = (
+        with_hour_of_week(series)
+        .withColumn("day_number", day)
+        .withColumn("zone_mean", F.avg("pickups").over(earlier_days))
+        .withColumn("slot_mean", F.avg("pickups").over(same_slot))
+    )
+    return means.select(
+        "zone_id",
+        "datetime_hour",
+        "pickups",
+        F.coalesce("slot_mean", "zone_mean").alias("pred"),
+        (F.col("slot_mean").isNull() & F.col("zone_mean").isNotNull()).alias("is_fallback"),
+    )

@@ -191,6 +191,12 @@ def error_quantiles_by_hour(spark: SparkSession, source: str) -> DataFrame:
     return evaluate.error_quantiles_by_hour(normalized(Workspace(spark, source)))
 
 
+def borough_forecast_report(spark: SparkSession, source: str) -> DataFrame:
+    """How good each run's hourly forecasts are for whole boroughs and for the city."""
+    ws = Workspace(spark, source)
+    return evaluate.errors_by_area(normalized(ws), ws.zones)
+
+
 ROUNDTRIP_SCHEMA = schemas.with_leading(schemas.ERRORS_BY_ZONE, T.StructField("run_id", T.LongType()))
 
 
@@ -253,6 +259,18 @@ FORECAST_EVALUATION_JOB_SQL = f"{_EVAL}, {sql.zone_errors('norm', 'run_id')} SEL
 
 ERROR_CSV_ROUNDTRIP_SQL = FORECAST_EVALUATION_JOB_SQL
 
+BOROUGH_FORECAST_REPORT_SQL = f"""{_EVAL},
+labelled AS (
+  SELECT n.*, z.borough FROM (SELECT DISTINCT * FROM norm WHERE datetime_hour IS NOT NULL) n LEFT JOIN zones z USING (zone_id)),
+areas AS (
+  SELECT run_id, 'borough' AS level, borough, datetime_hour, sum(pickups) AS pickups, sum(pred) AS pred FROM labelled GROUP BY ALL
+  UNION ALL
+  SELECT run_id, 'city', NULL, datetime_hour, sum(pickups), sum(pred) FROM labelled GROUP BY run_id, datetime_hour)
+SELECT run_id, level, borough, count(*)::BIGINT AS n, avg(abs(pickups - pred)) AS mae,
+       sqrt(avg((pickups - pred) * (pickups - pred))) AS rmse, avg(pickups) AS avg_pickups,
+       CASE WHEN avg(pickups) = 0 THEN 'inf'::DOUBLE ELSE avg(abs(pickups - pred)) / avg(pickups) END AS mae_perc_of_avg
+FROM areas GROUP BY run_id, level, borough"""
+
 _TOP_ZONES = f"""{_EVAL}, {sql.zone_errors('norm', 'run_id')},
 top AS (
   SELECT * FROM (

@@ -18,16 +18,18 @@ from pyspark.sql import types as T
 
 from zonecast import schemas
 from zonecast.functions.time import month_of, ntz_literal
+from zonecast.operators import baseline as base
 from zonecast.operators import evaluate, features, splits
 from zonecast.operators import model as gbt
 from zonecast.operators.demand import with_zone_labels
 from zonecast.plans import ingest, model
-from zonecast.plans.sql_parts import FEATURE_CTES, hourly
+from zonecast.plans.sql_parts import CALENDAR, FEATURE_CTES, hourly
 from zonecast.plans.workspace import Workspace
 from zonecast.sources.store import path_exists, read_text, write_text
 
 HISTORY_FEATURES = "history_features"
 HISTORY_PREDICTIONS = "history_predictions"
+ROLLING_FORECASTS = "rolling_forecasts"
 # What each stored calendar month of the history was built from.
 DIGESTS = "history_digests"
 FEATURE_SCHEMA = T.StructType([f for f in schemas.FEATURES.fields if f.name not in ("borough", "zone_name")])
@@ -116,6 +118,19 @@ def full_history_training_job(
     return run_full_history(Workspace(spark, source), settings)
 
 
+def rolling_backtest_job(spark: SparkSession, source: str) -> DataFrame:
+    """The seasonal baseline as in daily service: refitted every midnight, scored day by day.
+
+    Every zone and hour of the joined history is forecast from earlier days
+    only, so later trips never change a day's result.
+    """
+    ws = Workspace(spark, source)
+    history = joined_history(ingest.stored_hourly(ws, ingest.write_all_months_hourly(ws)))
+    path = ws.path(ROLLING_FORECASTS)
+    base.rolling_forecast(history.drop("month")).write.mode("overwrite").parquet(path)
+    return base.baseline_metrics(spark.read.parquet(path).withColumn("day", F.to_date("datetime_hour")), keys=("day",))
+
+
 # Result SQL (DuckDB) ------------------------------------------------------
 
 # Feature rows of the joined history; the fitted model's forecasts have no SQL.
@@ -125,3 +140,17 @@ hourly AS (
   FROM by_file GROUP BY ALL),
 {FEATURE_CTES}
 SELECT strftime(datetime_hour, '%Y-%m') AS month, {", ".join(FEATURE_SCHEMA.names[1:])} FROM features"""
+
+ROLLING_BACKTEST_JOB_SQL = f"""WITH {hourly(None)},
+history AS (
+  SELECT zone_id, datetime_hour, datetime_hour::DATE AS day, {CALENDAR}, sum(pickups)::BIGINT AS pickups FROM hourly
+  GROUP BY zone_id, datetime_hour),
+means AS (
+  SELECT h.day, h.zone_id, h.datetime_hour, h.pickups, avg(e.pickups) AS zone_mean,
+         avg(e.pickups) FILTER (WHERE e.hour_of_week = h.hour_of_week) AS slot_mean
+  FROM history h LEFT JOIN history e ON e.zone_id = h.zone_id AND e.day < h.day GROUP BY ALL),
+scored AS (SELECT *, coalesce(slot_mean, zone_mean) AS pred FROM means)
+SELECT day, count(*)::BIGINT AS test_rows, count(pred)::BIGINT AS predicted_rows,
+       count(*) FILTER (WHERE slot_mean IS NULL AND pred IS NOT NULL)::BIGINT AS fallback_rows,
+       avg(abs(pickups - pred)) AS mae, sqrt(avg((pickups - pred) * (pickups - pred))) AS rmse
+FROM scored GROUP BY day"""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from zonecast import schemas
 from zonecast.operators import evaluate, splits
 from zonecast.operators import model as gbt
-from zonecast.plans import baseline, features
+from zonecast.plans import baseline, features, ingest
 from zonecast.plans.sql_parts import FEATURE_CTES, MONTH, hourly
 from zonecast.plans.workspace import DEFAULT_MONTH, FEATURES, MODEL_PREDICTIONS, Workspace
 from zonecast.sources.error_tables import write_error_csv
@@ -30,6 +30,9 @@ log = logging.getLogger(__name__)
 FITS_AT_ONCE = 2
 # Ends the fingerprint of a month that had no rows to learn from, so no model.
 UNTRAINED = " untrained"
+PREVIOUS_SCHEMA = (
+    "month string, previous_month string, zone_id int, datetime_hour timestamp_ntz, pickups bigint, own_pred double, previous_pred double"
+)
 PREDICTION_COLUMNS = ("zone_id", "zone_name", "borough", "datetime_hour", "pickups", "pred")
 
 
@@ -73,10 +76,15 @@ def fit_and_forecast(
         train.unpersist()
 
 
-def saved_model(ws: Workspace, month: str) -> PipelineModel:
-    """Month ``month``'s saved model; an error when it had no rows to learn from."""
+def has_model(ws: Workspace, month: str) -> bool:
+    """Whether month ``month`` was fitted, which takes rows to learn from."""
     fp_path = _fingerprint_path(ws, month)
-    if not path_exists(ws.spark, fp_path) or read_text(ws.spark, fp_path).strip().endswith(UNTRAINED):
+    return path_exists(ws.spark, fp_path) and not read_text(ws.spark, fp_path).strip().endswith(UNTRAINED)
+
+
+def saved_model(ws: Workspace, month: str) -> PipelineModel:
+    """Month ``month``'s saved model; an error when there is none."""
+    if not has_model(ws, month):
         raise FileNotFoundError(f"month {month!r} has no saved model under {ws.root}")
     return gbt.load_model(ws.model_path(month))
 
@@ -197,6 +205,34 @@ def gbt_forecast_all_months(
     return ws.store.read(MODEL_PREDICTIONS, schemas.MODEL_PREDICTIONS).where(F.col("month").isin(months))
 
 
+def previous_model_job(spark: SparkSession, source: str, settings: gbt.TreeSettings = gbt.TreeSettings()) -> DataFrame:
+    """Does an older model still hold? Each month's holdout as the latest earlier month's saved model sees it.
+
+    Both models get the month's own features and are scored on the same rows;
+    a report has their errors per month. The first month with a model is not
+    compared.
+    """
+    ws = Workspace(spark, source)
+    gbt_forecast_all_months(spark, source, settings)
+    fitted = [m for m in ingest.trip_months(ws) if has_model(ws, m)]
+    compared = spark.createDataFrame([], PREVIOUS_SCHEMA)
+    for month in ingest.trip_months(ws):
+        if earlier := [m for m in fitted if m < month]:
+            _, test = holdout(ws.store.read_month(FEATURES, month, schemas.FEATURES))
+            older = gbt.forecast(saved_model(ws, earlier[-1]), test).select("zone_id", "datetime_hour", F.col("pred").alias("previous_pred"))
+            own = ws.store.read_month(MODEL_PREDICTIONS, month, schemas.MODEL_PREDICTIONS).withColumnRenamed("pred", "own_pred")
+            rows = own.join(older, ["zone_id", "datetime_hour"]).withColumn("previous_month", F.lit(earlier[-1]))
+            compared = compared.unionByName(rows.select(*compared.columns))
+    compared.write.mode("overwrite").parquet(ws.path("previous_model_forecasts"))
+    compared = spark.read.parquet(ws.path("previous_model_forecasts"))
+    lines = []
+    for name in ("own_pred", "previous_pred"):
+        errors = evaluate.overall_metrics(compared.withColumn("pred", F.col(name)), keys=("month",)).orderBy("month").collect()
+        lines += [f"{r['month']}  {name}  mae={r['mae']}  rmse={r['rmse']}" for r in errors]
+    write_text(spark, ws.report_path("previous_models.txt"), "\n".join(lines) + "\n")
+    return compared
+
+
 def feature_importance(spark: SparkSession, source: str, month: str = DEFAULT_MONTH, settings: gbt.TreeSettings = gbt.TreeSettings()) -> DataFrame:
     """Split counts per input of month ``month``'s model, most used first."""
     ws = Workspace(spark, source)
