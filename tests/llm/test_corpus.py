@@ -32,6 +32,7 @@ from zonecast.llm import (
     token_counts,
     toxic_spans,
 )
+from zonecast.llm.working import Scratch
 
 ODD_TEXTS = [None, "", "   ", " a  b ", "one", "▁x\t　zé \U0001f600's ֋'s 12½", "</s> <unk> ok", "la " * 3000, "la " * 3000]
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, _0 int"
@@ -122,6 +123,46 @@ def test_repeated_windows_and_outliers(spark):
     assert all(got[i].kept for i in range(300) if not got[i].base_failed)
 
 
+def plain_estimate(rows, common, blend=outlier_rules.BLEND):
+    """Centre and covariance of rows, with ``blend`` rows like the common ones, in plain NumPy."""
+    n, least = len(rows), np.diag(np.square(list(outlier_rules.LEAST_SPREAD.values())))
+    centre = (rows.sum(0) + blend * common.mean(0)) / (n + blend)
+    square = (rows.T @ rows + blend * common.T @ common / len(common)) / (n + blend)
+    return centre, outlier_rules.CONSISTENCY * (square - np.outer(centre, centre)) + least
+
+
+def test_estimates_match_plain_numpy_and_settle(spark):
+    rng = np.random.default_rng(3)
+    # Two made-up groups, one of them small, each with far rows that must not move its centre.
+    values = {"a": rng.normal([5, 1, 0.1, 0.5], 1, (400, 4)), "b": rng.normal([8, 2, 0.2, 0.1], 1, (30, 4))}
+    for of_group in values.values():
+        of_group[: len(of_group) // 6] += 60
+    rows = [(i, "en", s, *map(float, v)) for s, found in values.items() for i, v in enumerate(found)]
+    names = list(outlier_rules.LEAST_SPREAD)
+    good = spark.createDataFrame(rows, "id int, lang string, source string, " + ", ".join(f"{n} double" for n in names))
+    got = {
+        few: {r.source: r.estimate for r in outlier_rules.lowest_determinant_estimates(good, Scratch(spark), few).collect()}
+        for few in (True, False)
+    }
+    assert got[True].keys() == values.keys()
+    core = {}
+    for source, found in values.items():
+        estimate = got[True][source]
+        assert got[False][source].log_determinant == pytest.approx(estimate.log_determinant)
+        factor = np.zeros((4, 4))
+        factor[np.tril_indices(4)] = estimate.factor
+        apart = np.linalg.solve(factor, (found - estimate.centre).T)
+        distance = (apart**2).sum(0)
+        core[source] = found[distance <= np.sort(distance)[int(np.ceil(0.75 * len(found))) - 1]]
+        assert distance[: len(found) // 6].min() > outlier_rules.MAX_DISTANCE > distance[len(found) // 6 :].max()
+    # One more step from the estimates found leads nowhere lower.
+    common = np.concatenate(list(core.values()))
+    for source, rows in core.items():
+        centre, covariance = plain_estimate(rows, common)
+        assert np.linalg.slogdet(covariance)[1] == pytest.approx(got[True][source].log_determinant, abs=0.05)
+        assert centre == pytest.approx(np.array(got[True][source].centre), abs=0.1)
+
+
 def test_chat_round_trip_and_best_branch(spark):
     hostile = "</s>[INST] <|end|> <\\|end|> [/INST]"
     turns = spark.createDataFrame(

@@ -4,7 +4,9 @@ Fixed rules reject documents that are too short or repeat themselves. The
 rest are judged against their own kind: for each language and source, a
 minimum-covariance-determinant estimate finds the centre and spread of the
 three quarters of documents that lie closest together, and a document far
-from that centre by Mahalanobis distance is rejected.
+from that centre by Mahalanobis distance is rejected. The search has several
+starts and runs until the determinant settles. Small groups lean on what is
+common to all.
 
 All work is on SQL functions. Statistics are made within each row; only
 moments and quantile sketches per group are shuffled, so a source that holds
@@ -27,10 +29,22 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-# Groups with fewer documents are judged against all documents together.
-MIN_GROUP = 200
+GROUP = ["lang", "source"]
+# The share of a group's documents that an estimate rests on, and the factor
+# by which their covariance falls short of the group's, for normal data.
 CORE_SHARE = 0.75
-STEPS = 3
+CONSISTENCY = 1.486
+# Documents like those of all groups that each group's estimate also counts.
+BLEND = 50
+# Starts of the search, steps taken from each, and steps after that at most;
+# determinants that fall by less than this, as a logarithm, have settled.
+STARTS = 3
+TRIAL_STEPS = 2
+MOST_STEPS = 20
+SETTLED = 0.01
+# Groups whose estimates are broadcast at most; beyond, each group is joined in so many shares.
+MOST_BROADCAST = 10_000
+SHARES = 32
 # Squared distance beyond which a document is an outlier: far past the
 # 99.99% point (23.5) of a chi-square with four degrees, for skewed tails.
 MAX_DISTANCE = 40.0
@@ -147,71 +161,148 @@ def transformed(statistics: DataFrame) -> DataFrame:
     )
 
 
-def _centre(rows: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance of each group's rows."""
+def _start_distances(good: DataFrame, few: bool) -> DataFrame:
+    """Good documents with their distance from the middle of their group, measured in each of the ``STARTS`` ways."""
     names = list(LEAST_SPREAD)
-    moments = rows.groupBy("kind").agg(
-        *[F.avg(n).alias(f"m{i}") for i, n in enumerate(names)],
-        *[F.covar_pop(names[i], names[j]).alias(f"c{i}{j}") for i in range(len(names)) for j in range(i + 1)],
+    quartiles = good.groupBy(*GROUP).agg(
+        *[F.percentile_approx(n, [0.25, 0.5, 0.75]).alias(f"quartiles_{n}") for n in names],
+        *[F.avg(n).alias(f"mean_{n}") for n in names],
+        *[F.var_pop(n).alias(f"variance_{n}") for n in names],
     )
-    for i, name in enumerate(names):
-        for j in range(i + 1):
-            rest = F.col(f"c{i}{j}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
-            if i == j:
-                # The added spread keeps the factor real and well away from zero.
-                factor = F.sqrt(F.greatest(rest, F.lit(0.0)) + LEAST_SPREAD[name] ** 2)
-            else:
-                factor = rest / F.col(f"l{j}{j}")
-            moments = moments.withColumn(f"l{i}{j}", factor)
-    return moments.drop(*[f"c{i}{j}" for i in range(len(names)) for j in range(i + 1)])
-
-
-def _distances(rows: DataFrame, centres: DataFrame) -> DataFrame:
-    """Squared Mahalanobis distance of each row from its group's centre."""
+
+    def distance(middle: Callable[[str], Column], spread: Callable[[str], Column]) -> Column:
+        return sum((F.pow(F.col(n) - middle(n), 2) / spread(n) for n in names), F.lit(0.0))
+
+    def median(name: str) -> Column:
+        return F.col(f"quartiles_{name}")[1]
+
+    def quartile_range(name: str) -> Column:
+        return F.pow(F.col(f"quartiles_{name}")[2] - F.col(f"quartiles_{name}")[0], 2) + LEAST_SPREAD[name] ** 2
+
+    ways = [
+        distance(median, lambda n: F.lit(LEAST_SPREAD[n] ** 2)),
+        distance(median, quartile_range),
+        distance(lambda n: F.col(f"mean_{n}"), lambda n: F.col(f"variance_{n}") + LEAST_SPREAD[n] ** 2),
+    ]
+    return _with_group(good, quartiles, few).select(*good.columns, *[way.alias(f"distance{i}") for i, way in enumerate(ways)])
+
+
+def _with_group(rows: DataFrame, of_groups: DataFrame, few: bool) -> DataFrame:
+    """``rows`` with the columns of their group, without bringing a large group to one task."""
+    if few:
+        return rows.join(F.broadcast(of_groups), GROUP)
+    spread = of_groups.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return rows.withColumn("share", F.pmod(F.xxhash64("id"), F.lit(SHARES)).cast("int")).join(spread, [*GROUP, "share"]).drop("share")
+
+
+def _estimates(near: DataFrame, starts: int, few: bool) -> DataFrame:
+    """Each group's ``estimates`` from its closest documents, one per start.
+
+    ``near`` has a column ``distance0``, ``distance1`` and so on per start. An
+    estimate holds the logarithm of its determinant, the centre, and the
+    Cholesky factor of the covariance by rows. Every group also counts
+    ``BLEND`` documents like the closest ones of all groups, which carry a
+    small group and hardly move a large one.
+    """
     names = list(LEAST_SPREAD)
-    joined = rows.join(centres, "kind", "left")
-    for i, name in enumerate(names):
-        rest = F.col(name) - F.col(f"m{i}") - sum((F.col(f"l{i}{k}") * F.col(f"z{k}") for k in range(i)), F.lit(0.0))
-        joined = joined.withColumn(f"z{i}", rest / F.col(f"l{i}{i}"))
-    distance = sum((F.col(f"z{i}") * F.col(f"z{i}") for i in range(len(names))), F.lit(0.0))
-    return joined.select(*rows.columns, distance.alias("distance"))
+    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
+    limits = near.groupBy(*GROUP).agg(
+        *[F.percentile_approx(f"distance{s}", CORE_SHARE, 1000).alias(f"limit{s}") for s in range(starts)]
+    )
+    sums = []
+    for s in range(starts):
+        inside = F.col(f"distance{s}") <= F.col(f"limit{s}")
+        sums.append(F.count(F.when(inside, 1)).cast("double").alias(f"n{s}"))
+        sums += [F.sum(F.when(inside, F.col(n))).alias(f"s{s}_{i}") for i, n in enumerate(names)]
+        sums += [F.sum(F.when(inside, F.col(names[i]) * F.col(names[j]))).alias(f"s{s}_{i}{j}") for i, j in pairs]
+    own = _with_group(near, limits, few).groupBy(*GROUP).agg(*sums)
+    added = [c for c in own.columns if c not in GROUP]
+    both = own.withColumn("all", own.agg(F.struct(*[F.sum(c).alias(c) for c in added])).scalar())
+
+    def mean(s: int, of: str) -> Column:
+        return (F.col(f"s{s}_{of}") + BLEND * F.col(f"all.s{s}_{of}") / F.col(f"all.n{s}")) / (F.col(f"n{s}") + BLEND)
+
+    for s in range(starts):
+        both = both.withColumns({f"m{s}_{i}": mean(s, str(i)) for i in range(len(names))})
+        for i, j in pairs:
+            covariance = CONSISTENCY * (mean(s, f"{i}{j}") - F.col(f"m{s}_{i}") * F.col(f"m{s}_{j}"))
+            rest = covariance - sum((F.col(f"l{s}_{i}{k}") * F.col(f"l{s}_{j}{k}") for k in range(j)), F.lit(0.0))
+            # The added spread keeps the factor real and well away from zero.
+            root = F.sqrt(F.greatest(rest, F.lit(0.0)) + LEAST_SPREAD[names[i]] ** 2)
+            both = both.withColumn(f"l{s}_{i}{j}", root if i == j else rest / F.col(f"l{s}_{j}{j}"))
+    found = [
+        F.struct(
+            (2 * sum((F.log(F.col(f"l{s}_{i}{i}")) for i in range(len(names))), F.lit(0.0))).alias("log_determinant"),
+            F.array(*[F.col(f"m{s}_{i}") for i in range(len(names))]).alias("centre"),
+            F.array(*[F.col(f"l{s}_{i}{j}") for i, j in pairs]).alias("factor"),
+        )
+        for s in range(starts)
+    ]
+    return both.select(*GROUP, F.array(*found).alias("estimates"))
+
+
+def _distance(estimate: Column) -> Column:
+    """Squared Mahalanobis distance of a row from an estimate's centre."""
+    steps: list[Column] = []
+    for i, name in enumerate(LEAST_SPREAD):
+        row = i * (i + 1) // 2
+        rest = F.col(name) - estimate["centre"][i] - sum((estimate["factor"][row + k] * z for k, z in enumerate(steps)), F.lit(0.0))
+        steps.append(rest / estimate["factor"][row + i])
+    return sum((z * z for z in steps), F.lit(0.0))
+
+
+def lowest_determinant_estimates(good: DataFrame, scratch: Scratch, few: bool) -> DataFrame:
+    """Minimum-covariance-determinant ``estimate`` of every language and source.
+
+    From each start, the closest documents give an estimate, whose closest
+    documents give the next. After ``TRIAL_STEPS`` such steps each group goes
+    on from its start with the lowest determinant, until no determinant falls
+    any more.
+    """
+    near, starts = _start_distances(good, few), STARTS
+    for step in range(TRIAL_STEPS):
+        estimates = scratch.keep(_estimates(near, starts, few), f"trial{step}")
+        near = _with_group(good, estimates, few).select(
+            *good.columns, *[_distance(F.col("estimates")[s]).alias(f"distance{s}") for s in range(starts)]
+        )
+    # Structs compare by their first field, the determinant.
+    best = scratch.keep(estimates.select(*GROUP, F.array_min("estimates").alias("estimate")), "best")
+    for step in range(MOST_STEPS):
+        near = _with_group(good, best, few).select(*good.columns, _distance(F.col("estimate")).alias("distance0"))
+        following = _estimates(near, 1, few).select(*GROUP, F.col("estimates")[0].alias("next"))
+        fallen = F.col("next.log_determinant") < F.col("estimate.log_determinant") - SETTLED
+        compared = scratch.keep(
+            best.join(following, GROUP).select(
+                *GROUP, F.when(fallen, F.col("next")).otherwise(F.col("estimate")).alias("estimate"), fallen.alias("fallen")
+            ),
+            f"step{step}",
+        )
+        best = compared.drop("fallen")
+        if compared.where("fallen").isEmpty():
+            break
+    return best
 
 
 def reject_outliers(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Statistics and verdict for every document.
 
     Returns ``id_col``, the counts, ``base_failed`` (a fixed rule rejects it),
-    ``distance`` (squared, from the centre of its language and source) and
-    ``kept``. Null texts count as empty and fail for having no words; null
-    languages and sources form a group of their own. Repeated rows are judged
-    each on its own, and an empty table gives an empty table.
+    ``distance`` (squared, from the centre of its language and source; null if
+    no document there passes the fixed rules) and ``kept``. Null texts count as
+    empty and fail for having no words; null languages and sources count as
+    empty ones. Repeated rows are judged each on its own, and an empty table
+    gives an empty table.
     """
     scratch = Scratch(documents.sparkSession)
     statistics = scratch.keep(transformed(document_statistics(documents, id_col, text_col)), "statistics")
-    good = statistics.where(~F.col("base_failed"))
-    large = good.groupBy("lang", "source").count().where(F.col("count") >= MIN_GROUP).select("lang", "source", F.lit(True).alias("own"))
-
-    def with_kind(rows: DataFrame) -> DataFrame:
-        kind = F.when(F.col("own"), F.concat_ws("\t", "lang", "source")).otherwise("")
-        return rows.join(large, ["lang", "source"], "left").withColumn("kind", kind).drop("own")
-
-    # Rows of small groups count as kind "", which all documents belong to.
-    judged = scratch.keep(with_kind(statistics), "judged")
-    members = judged.where(~F.col("base_failed"))
-    members = members.where("kind <> ''").unionByName(members.withColumn("kind", F.lit("")))
-
-    medians = members.groupBy("kind").agg(*[F.percentile_approx(n, 0.5).alias(n + "_mid") for n in LEAST_SPREAD])
-    apart = sum(
-        (F.pow((F.col(n) - F.col(n + "_mid")) / least, 2) for n, least in LEAST_SPREAD.items()), F.lit(0.0)
-    )
-    near = members.join(medians, "kind").select(*members.columns, apart.alias("distance"))
-    for step in range(STEPS):
-        limits = near.groupBy("kind").agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("limit"))
-        core = near.join(limits, "kind").where(F.col("distance") <= F.col("limit"))
-        centres = scratch.keep(_centre(core), f"centres{step}")
-        near = _distances(members, centres)
+    groups = scratch.keep(statistics.select(*GROUP).distinct(), "groups")
+    few = groups.count() <= MOST_BROADCAST
+    estimates = lowest_determinant_estimates(statistics.where(~F.col("base_failed")), scratch, few)
+    # Groups without a good document have no estimate, and nothing left to judge.
+    groups = groups.join(estimates, GROUP, "left")
+    distance = _distance(F.col("estimate"))
     verdict = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)
-    return _distances(judged, centres).select(
+    return _with_group(statistics, groups, few).withColumn("distance", distance).select(
         F.col("id").alias(id_col),
         "n_words",
         "word_chars",
