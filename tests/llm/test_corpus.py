@@ -115,6 +115,22 @@ def test_embedding_links(spark):
     assert got == {i: links.get(i, 0) for i, _, _ in rows}
 
 
+def test_embeddings_of_other_lengths_never_link(spark):
+    rows = [(1, [1.0, 2.0], 0), (2, [1.0, 2.0, 0.0], 0), (3, [1.0, 2.01], 0), (4, [1.0, 2.0, 0.01], 0), (5, [3.0], 0), (6, [], 0)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int").coalesce(1)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_duplicates.similar_embeddings(table).collect()}
+    assert got == {1: (1, 1), 2: (1, 2), 3: (1, 1), 4: (1, 2), 5: (0, 5), 6: (0, 6)}
+
+
+def test_turns_without_an_id_are_one_conversation(spark):
+    # Made-up turns; two are equal.
+    turns = [(None, 0, "user", "hi"), (None, 1, "assistant", "yes"), (None, 1, "assistant", "yes"), (7, 0, "user", "hi")]
+    table = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
+    got = {r.conv_id: r for r in chat_format.conversation_digests(table).collect()}
+    assert (got[None].n_turns, got[None].loss_chars, got[7].n_turns) == (3, 6, 1)
+    assert got[None].loss_sha256 == hashlib.sha256(b"yesyes").hexdigest()
+
+
 def test_repeated_windows_and_outliers(spark):
     texts = made_up(300, words=40) + ["a b c d e f a b c d e x", "\n".join(["same line here"] * 3), None, "### $$$ " * 30]
     got = {r.doc_id: r for r in outlier_rules.reject_outliers(documents(spark, texts)).collect()}
@@ -199,6 +215,19 @@ def test_mix_keeps_every_document_and_clashing_columns(spark):
     assert sorted(r.doc_id for r in mixed.collect()) == list(range(50 + len(ODD_TEXTS)))
 
 
+def test_mix_puts_weight_zero_last_and_keeps_null_apart(spark):
+    rows = [(i, "x" * 100, [None, "", "a", "b"][i % 4]) for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = source_mix.mix_sources(table, {"a": 3, "": 1, None: 1, "b": 0}, block_chars=100).collect()
+    slots = {s: sorted(r.mix_slot for r in got if r.source == s) for s in (None, "", "a", "b")}
+    assert len({r.mix_slot for r in got}) == len(got) == 80
+    assert min(slots["b"]) > max(slots["a"] + slots[""] + slots[None])
+    # Five slots hold three blocks of one source and one each of two others.
+    assert [sum(slot < 25 for slot in slots[s]) for s in ("a", "", None)] == [15, 5, 5]
+    with pytest.raises(ValueError):
+        source_mix.mix_sources(table, {"a": -1})
+
+
 def test_encoded_documents_keep_their_slot_in_the_mix(spark):
     table = documents(spark, made_up(50) + ODD_TEXTS)
     slots = {r.doc_id: r.mix_slot for r in source_mix.mix_sources(table).collect()}

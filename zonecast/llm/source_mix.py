@@ -70,10 +70,12 @@ def phases(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple[int,
     """Stretches of the schedule between the ends of sources.
 
     Each is its first slot, its number of cycles, the parts of the sources
-    still running, and the first block of each.
+    still running, and the first block of each. Sources of weight 0 follow,
+    in equal parts, once all others have run out.
     """
     done, slot, found = dict.fromkeys(blocks, 0), 0, []
-    while running := {s: weights[s] for s in blocks if done[s] < blocks[s]}:
+    while left := [s for s in blocks if done[s] < blocks[s]]:
+        running = {s: weights[s] for s in left if weights[s] > 0} or dict.fromkeys(left, 1.0)
         parts = whole_parts(running)
         cycle = sum(parts.values())
         # Whole cycles until the first source has run out.
@@ -85,25 +87,29 @@ def phases(blocks: dict[str, int], weights: dict[str, float]) -> list[tuple[int,
     return found
 
 
-def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """All documents with their place in the mix: ``mix_block`` and ``mix_slot`` are added.
 
     ``documents`` has ``doc_id``, ``text`` and ``source``. ``weights`` gives a
     target per source; sources without one, and all by default, get the
-    ``TEMPERATURE`` power of their size. Reading documents by ``mix_slot``
-    keeps each source within one block of its target while all last. Null
-    sources are one source of their own, texts count with their whole length
+    ``TEMPERATURE`` power of their size. Documents of a source with weight 0
+    come after all others. Reading documents by ``mix_slot`` keeps each source
+    within one block of its target while all last. Null sources are one source
+    of their own (``None`` in ``weights``), texts count with their whole length
     and at least one character, repeated rows each take their place, columns
     already called like the added ones are replaced, and an empty table gives
     an empty table.
     """
+    if weights and not all(0 <= w < float("inf") for w in weights.values()):
+        raise ValueError("weights must be finite and not negative")
     spark = documents.sparkSession
     scratch = Scratch(spark)
     kept = [c for c in documents.columns if c.lower() not in ("mix_block", "mix_slot")]
     # Columns travel under plain numbers, so that none clashes with those used here.
     rows = documents.select(
         *[documents[c].alias(f"_{i}") for i, c in enumerate(kept)],
-        F.coalesce(documents["source"].cast("string"), F.lit("")).alias("source"),
+        # Marked, so that null and the empty name stay apart.
+        F.coalesce(F.concat(F.lit("="), documents["source"].cast("string")), F.lit("")).alias("source"),
         F.greatest(F.coalesce(F.char_length(documents["text"]), F.lit(0)), F.lit(1)).cast("bigint").alias("size"),
         F.xxhash64(documents["doc_id"]).alias("order"),
         F.pmod(F.xxhash64(documents["doc_id"], F.lit(1)), F.lit(STRANDS)).cast("int").alias("strand"),
@@ -118,7 +124,8 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
         "strands",
     )
     totals = {r["source"]: r["total"] for r in strands.groupBy("source").agg(F.sum("total").alias("total")).collect()}
-    targets = {s: float((weights or {}).get(s) or n**TEMPERATURE) for s, n in totals.items()}
+    given = {"" if s is None else f"={s}": float(w) for s, w in (weights or {}).items()}
+    targets = {s: given.get(s, float(n) ** TEMPERATURE) for s, n in totals.items()}
     blocks = {s: -(-n // block_chars) for s, n in totals.items()}
 
     # At most one cycle per source: a table whose size the corpus does not change.
