@@ -51,7 +51,8 @@ def nearest_axes(rows: np.ndarray, seed: int, count: int) -> tuple[np.ndarray, n
 
 def buckets(rows: np.ndarray) -> np.ndarray:
     """Bucket numbers of each unit row: ``TABLES * (1 + PROBES)`` of them."""
-    width = 1 << max(1, rows.shape[1] - 1).bit_length()
+    # At least as wide as the axes each turn has to name.
+    width = 1 << max(PROBES, rows.shape[1] - 1).bit_length()
     padded = np.zeros((len(rows), width))
     padded[:, : rows.shape[1]] = rows
     found = []
@@ -67,13 +68,23 @@ def buckets(rows: np.ndarray) -> np.ndarray:
     return np.concatenate(found, 1).astype(np.int64)
 
 
+def unit_rows(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of length one, filled up with zeros to a matrix, and their numbers of components."""
+    values, lengths = lists_to_matrix(column)
+    vectors = np.zeros((len(lengths), int(lengths.max())))
+    vectors[np.arange(vectors.shape[1]) < lengths[:, None]] = values
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True), lengths
+
+
 def _bucket_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            rows = np.array(batch.column(2).to_pylist(), np.float64)
-            rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+            vectors, lengths = unit_rows(pa.chunked_array([batch.column(2)]))
+            codes = np.zeros((len(vectors), TABLES * (1 + PROBES)), np.int64)
+            for length in np.unique(lengths):
+                codes[lengths == length] = buckets(vectors[lengths == length, :length])
             # A bucket belongs to one label.
-            codes = buckets(rows) ^ (np.array(batch.column(1).to_pylist(), np.int64)[:, None] << 40)
+            codes ^= np.array(batch.column(1).to_pylist(), np.int64)[:, None] << 40
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(list(codes), pa.list_(pa.int64()))], names=[*batch.schema.names, "buckets"]
             )
@@ -84,10 +95,8 @@ def verified_links(rows: pa.Table, answered: np.ndarray) -> pa.RecordBatch:
 
     Both come as rows ``a``, ``b``, ``links``: a count has no ``b``.
     """
-    values, lengths = lists_to_matrix(rows["embedding"])
-    vectors = values.reshape(len(lengths), -1).astype(np.float64)
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (vectors @ vectors.T >= MIN_COSINE) & answered
+    vectors, lengths = unit_rows(rows["embedding"])
+    linked = (vectors @ vectors.T >= MIN_COSINE) & (lengths[:, None] == lengths) & answered
     keys, lengths = lists_to_matrix(rows["buckets"])
     keys = keys.reshape(len(lengths), -1)
     here = rows["bucket"][0].as_py()
@@ -115,8 +124,8 @@ def verified_links(rows: pa.Table, answered: np.ndarray) -> pa.RecordBatch:
 def similar_embeddings(embeddings: DataFrame) -> DataFrame:
     """One row per vector: ``vec_id``, ``n_links``, ``component_id``, ``kept``.
 
-    ``embeddings`` has ``vec_id``, ``embedding`` (arrays of one length) and
-    ``label``. ``n_links`` counts the other ids linked directly,
+    ``embeddings`` has ``vec_id``, ``embedding`` and ``label``. Vectors of
+    different lengths never link. ``n_links`` counts the other ids linked directly,
     ``component_id`` is the lowest id reachable. Vectors that are null, zero,
     or hold null or non-finite components, and those without a label, link
     with nothing. Rows that repeat a vector's id and values count once, and an
