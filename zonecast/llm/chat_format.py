@@ -161,13 +161,15 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
     A conversation's turns are a reply tree in which each turn answers the one
     before, so its one path is the whole conversation. The digests are taken
-    from the formatted text alone.
+    from the formatted text alone. Turns without a ``conv_id`` are one
+    conversation of their own; equal turns each count.
     """
     by_turn = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     scratch = Scratch(conversations.sparkSession)
     messages = scratch.keep(
         conversations.select(
-            F.col("conv_id").alias("tree"), F.row_number().over(by_turn).alias("message"), "role", "text"
+            # In a struct, a null id equals itself when rows are joined.
+            F.struct("conv_id").alias("tree"), F.row_number().over(by_turn).alias("message"), "role", "text"
         ),
         "messages",
     )
@@ -189,7 +191,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))
     )
     return formatted.select(
-        F.col("tree").alias("conv_id"),
+        "tree.conv_id",
         F.size(read).cast("bigint").alias("n_turns"),
         F.sha2(F.array_join(read, ""), 256).alias("turns_sha256"),
         F.char_length(learned).cast("bigint").alias("loss_chars"),
