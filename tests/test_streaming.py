@@ -157,3 +157,24 @@ def test_counts_are_updated_by_key(spark, scratch_dir):
     assert table.committed()["note"] == {"n": 5}
     table.add(spark.createDataFrame([], feed_jobs.COUNTS_SCHEMA), 9, {})
     assert table.read().count() == len(expected) and table.committed()["update"] == 9
+
+
+def test_later_tables_come_from_the_stored_clean_records(spark, feed_source, monkeypatch):
+    read_from = []
+    late_records = feed_jobs.ops.late_records
+    monkeypatch.setattr(feed_jobs.ops, "late_records", lambda clean: read_from.extend(clean.inputFiles()) or late_records(clean))
+    ws = Workspace(spark, feed_source, root=f"{feed_source}/stored")
+    clean = feed_jobs.run_feed_stream(ws).table("clean")
+    assert read_from and all(f"{clean}/batch_id=0/" in path for path in read_from)
+
+
+def test_a_batch_without_clean_records_is_taken_in(spark, scratch_dir):
+    # Made-up deliveries: only a broken record, then a good one.
+    write_zones(scratch_dir)
+    write_feed_file(f"{scratch_dir}/trip_feed.parquet", "part-0.parquet", [FIRST_FILE[3]])
+    ws = Workspace(spark, scratch_dir, root=f"{scratch_dir}/warehouse")
+    paths = feed_jobs.run_feed_stream(ws)
+    assert feed_jobs.keyed_counts(spark, paths).committed()["note"]["latest_received_at"] == FIRST_FILE[3][1].isoformat()
+    write_feed_file(f"{scratch_dir}/trip_feed.parquet", "part-1.parquet", [FIRST_FILE[0]])
+    feed_jobs.run_feed_stream(ws)
+    assert [r["pickups"] for r in feed_jobs.running_counts(ws, paths).collect()] == [1]
