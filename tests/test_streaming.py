@@ -178,3 +178,12 @@ def test_a_batch_without_clean_records_is_taken_in(spark, scratch_dir):
     write_feed_file(f"{scratch_dir}/trip_feed.parquet", "part-1.parquet", [FIRST_FILE[0]])
     feed_jobs.run_feed_stream(ws)
     assert [r["pickups"] for r in feed_jobs.running_counts(ws, paths).collect()] == [1]
+
+
+def test_state_has_a_bounded_number_of_partitions(spark, feed_source, monkeypatch):
+    monkeypatch.setattr(feed_jobs, "STATE_PARTITIONS", 3)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    ws = Workspace(spark, feed_source, root=f"{feed_source}/bounded")
+    paths = feed_jobs.run_feed_stream(ws)
+    assert sorted(name for name in os.listdir(f"{paths.checkpoint}/state/0") if name.isdigit()) == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
