@@ -13,6 +13,7 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
@@ -286,6 +287,25 @@ def test_dealt_out_trie_spells_like_a_whole_one(spark):
         assert spelled == pytest.approx(whole.score(text, place).sum())
 
 
+def test_many_words_are_taken_apart_in_small_pieces(spark):
+    most = 0
+
+    def watched(words, *others, count=ppm_scores.count_strings):
+        nonlocal most
+        most = max(most, len(words))
+        return count(words, *others)
+
+    batch = pa.record_batch([pa.array([b"w%d" % i for i in range(10_000)]), pa.array([1] * 10_000)], names=["word", "n"])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ppm_scores, "count_strings", watched)
+        found = list(ppm_scores.strings_in_parts([batch] * 25, range(3), 4))
+    assert most <= 50_000
+    # Each byte of a word and the space after it count once.
+    assert sum(n for b in found for level, n in zip(*ppm_scores.gathered(pa.Table.from_batches([b]), "level", "n")) if level == 0) == sum(
+        25 * (len(w.as_py()) + 1) for w in batch["word"]
+    )
+
+
 def test_known_word_order_scores_better(spark):
     texts = ["red fox ran home"] * 20 + ["home ran fox red", "red fox ran home"]
     table = documents(spark, texts).selectExpr("doc_id", "text", "doc_id < 20 as learn")
