@@ -9,6 +9,7 @@ import hashlib
 import itertools
 import os
 import random
+import tracemalloc
 from collections import Counter
 from zlib import crc32
 
@@ -306,6 +307,29 @@ def test_many_words_are_taken_apart_in_small_pieces(spark):
     )
 
 
+def test_many_words_become_numbers_in_little_memory():
+    words = [b"w%d" % i for i in range(100_000)]
+    tracemalloc.start()
+    try:
+        codes = ppm_scores.word_codes(words)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 16_000_000
+    some = range(0, len(words), 9_999)
+    assert [codes[i] for i in some] == [ppm_scores.word_codes([words[i]])[0] for i in some]
+
+
+def test_words_in_a_row_are_counted_with_the_ends_of_texts():
+    texts = ["a b A b", "", " b\ta ", "a b"]
+    words = [b"\n", *(w for t in texts for w in [*t.lower().encode().split(), b"\n"])]
+    expected = Counter(tuple(ppm_scores.word_codes([a, b]).tolist()) for a, b in itertools.pairwise(words))
+    found = pa.Table.from_batches([ppm_scores.pairs_in_parts(pa.array(texts), 3)])
+    before, after, n = (c.tolist() for c in ppm_scores.gathered(found, "before", "after", "n"))
+    assert len(n) == len(expected)
+    assert dict(zip(zip(before, after), n)) == expected
+
+
 def test_known_word_order_scores_better(spark):
     texts = ["red fox ran home"] * 20 + ["home ran fox red", "red fox ran home"]
     table = documents(spark, texts).selectExpr("doc_id", "text", "doc_id < 20 as learn")
